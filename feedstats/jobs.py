@@ -14,7 +14,11 @@ from pyspark.sql import functions as F
 from feedstats.functions.text import entity_spans as spans_of
 from feedstats.operators import posts as P
 from feedstats.operators import reports as R
+from feedstats.operators import selection as S
 from feedstats.plans.post_report import post_report as run_post_report
+from feedstats.session import new_output_dir
+from feedstats.sources import feed as FL
+from feedstats.sources import search as SP
 from feedstats.sources.tables import load, table_path
 
 # Parameters of the standard reports.
@@ -22,6 +26,15 @@ TOP = 20
 AUTHORS_PER_WORD = 5
 SLICE_HOURS = 6
 
+# Parameters of the standard selections.
+TRACKED_PHRASES = ("kalomira", "big news")
+FOLLOWED_IDS = (1100000000, 1100007919)
+BOXES = ((-10.0, -20.0, 30.0, 40.0), (45.0, 100.0, 60.0, 150.0))  # south, west, north, east
+LANGUAGES = ("fr", "de")
+SAMPLE_FRACTION = 0.1
+SEARCH_PHRASE = "kalomira"
+SEARCH_COUNT = 250
+
 
 def _posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load(spark, tables_dir, "posts")
@@ -152,3 +165,89 @@ def hashtag_trends_per_slice(spark, tables_dir):
 def post_report(spark, tables_dir):
     """The five-part batch report over the post archive."""
     return run_post_report(spark, table_path(tables_dir, "posts"))
+
+
+# -- feed lines and search pages -------------------------------------------------------------
+
+def _lines(spark, tables_dir):
+    return load(spark, tables_dir, "feed_lines")
+
+
+def keep_complete_posts(spark, tables_dir):
+    """Feed lines that look like complete posts."""
+    return FL.keep_complete_posts(_lines(spark, tables_dir)).select("seq", "value")
+
+
+def classify_messages(spark, tables_dir):
+    """Every feed line labelled by message kind, with its control code."""
+    return FL.classify_messages(_lines(spark, tables_dir)).select("seq", "kind", "code")
+
+
+def parse_feed_posts(spark, tables_dir):
+    """Post lines parsed into the declared schema; invalid lines go to a quarantine folder."""
+    valid, quarantine = FL.parse_feed_posts(_lines(spark, tables_dir))
+    quarantine.write.mode("error").parquet(new_output_dir(spark, "feed-quarantine"))
+    p = F.col("post")
+    hashtags = p["entities"]["hashtags"]
+    return valid.select(
+        "seq", p["id"].alias("id"), p["created_at"].alias("created_at"), p["text"].alias("text"),
+        p["lang"].alias("lang"), p["user"]["id"].alias("user_id"),
+        p["user"]["screen_name"].alias("screen_name"), p["retweeted_status"]["id"].alias("retweeted_id"),
+        F.when(hashtags.isNull(), F.lit(0)).otherwise(F.size(hashtags)).cast("int").alias("hashtags"),
+    )
+
+
+def repair_archive(spark, tables_dir):
+    """Complete post lines rewritten to a new archive, with kept and dropped counts."""
+    return FL.repair_archive(_lines(spark, tables_dir), new_output_dir(spark, "repaired-archive"))
+
+
+def unnest_search_pages(spark, tables_dir):
+    """One row per status of the saved search pages; the posts are archived as well."""
+    pages = load(spark, tables_dir, "search_pages")
+    SP.search_posts_archive(pages).write.mode("error").parquet(new_output_dir(spark, "search-archive"))
+    s = F.col("status")
+    return SP.unnest_search_pages(pages).select(
+        "path", F.col("page").cast("int"), F.col("position").cast("int"), s["id"].alias("id"),
+        s["created_at"].alias("created_at"), s["text"].alias("text"), s["lang"].alias("lang"),
+        s["user"]["screen_name"].alias("screen_name"),
+    )
+
+
+def search_cursors(spark, tables_dir):
+    """Resume page and max_id of every saved search."""
+    return SP.search_cursors(load(spark, tables_dir, "search_pages"))
+
+
+# -- selection -------------------------------------------------------------------------------
+
+def match_terms(spark, tables_dir):
+    """Posts matching a tracked phrase."""
+    return S.match_terms(_posts(spark, tables_dir), TRACKED_PHRASES).select("id", _screen_name(), "phrase")
+
+
+def match_authors(spark, tables_dir):
+    """Posts by followed author ids."""
+    return S.match_authors(_posts(spark, tables_dir), FOLLOWED_IDS).select(
+        "id", F.col("user")["id"].alias("user_id"), _screen_name()
+    )
+
+
+def match_area(spark, tables_dir):
+    """Posts whose point lies in a tracked bounding box."""
+    return S.match_area(_posts(spark, tables_dir), BOXES).select("id", "longitude", "latitude")
+
+
+def match_language(spark, tables_dir):
+    """Posts in the tracked languages."""
+    return S.match_language(_posts(spark, tables_dir), LANGUAGES).select("id", "lang")
+
+
+def sample_posts(spark, tables_dir):
+    """A repeatable 10% sample of posts chosen by id."""
+    return S.sample_posts(_posts(spark, tables_dir), SAMPLE_FRACTION).select("id", _screen_name())
+
+
+def search_posts(spark, tables_dir):
+    """The first 250 distinct ids matching the search term, newest first, in pages of 100."""
+    return S.search_posts(_posts(spark, tables_dir), [SEARCH_PHRASE], SEARCH_COUNT)
