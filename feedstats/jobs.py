@@ -12,12 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedstats.functions.text import entity_spans as spans_of
+from feedstats.operators import metrics as M
 from feedstats.operators import posts as P
 from feedstats.operators import reports as R
 from feedstats.operators import selection as S
 from feedstats.plans.post_report import post_report as run_post_report
 from feedstats.session import new_output_dir
 from feedstats.sources import feed as FL
+from feedstats.sources import metric_tables as MT
 from feedstats.sources import search as SP
 from feedstats.sources.tables import load, table_path
 
@@ -35,6 +37,10 @@ SAMPLE_FRACTION = 0.1
 SEARCH_PHRASE = "kalomira"
 SEARCH_COUNT = 250
 
+# Parameters of the standard metric views.
+SERIES_PATTERN = "^heap\\.total\\."
+SERIES_TAGS = {"job": "sessionize"}
+
 
 def _posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load(spark, tables_dir, "posts")
@@ -251,3 +257,96 @@ def sample_posts(spark, tables_dir):
 def search_posts(spark, tables_dir):
     """The first 250 distinct ids matching the search term, newest first, in pages of 100."""
     return S.search_posts(_posts(spark, tables_dir), [SEARCH_PHRASE], SEARCH_COUNT)
+
+
+# -- metrics ---------------------------------------------------------------------------------
+
+def _points(spark, tables_dir):
+    return load(spark, tables_dir, "metric_points")
+
+
+def expand_gauge_batches(spark, tables_dir):
+    """Gauge batches as tagged metric points, also written partitioned by date."""
+    points = M.expand_gauge_batches(load(spark, tables_dir, "gauge_batches"))
+    out = new_output_dir(spark, "gauge-points")
+    MT.write_metric_table(points, out)
+    return MT.read_metric_table(spark, out).select("ts", "metric", "flat_metric", "value", "pid", "hostname")
+
+
+def tag_from_prefix(spark, tables_dir):
+    """Run tags of every distinct metric prefix."""
+    return M.tag_from_prefix(load(spark, tables_dir, "gauge_batches"), M.DEFAULT_MAPPING)
+
+
+def tag_processes(spark, tables_dir):
+    """pid and host of every distinct process name."""
+    return M.tag_processes(load(spark, tables_dir, "gauge_batches"))
+
+
+def select_series(spark, tables_dir):
+    """heap.total series of the sessionize job, with the prefix stripped."""
+    sel = M.select_series(_points(spark, tables_dir), SERIES_PATTERN, SERIES_TAGS)
+    return sel.select("series", "ts", "value", M.tag("jvmName").alias("jvm_name"))
+
+
+def tag_values(spark, tables_dir):
+    """Distinct JVM names among stack-trace metrics."""
+    return M.tag_values(_points(spark, tables_dir), "jvmName", "cpu.trace.")
+
+
+def scope_starts(spark, tables_dir):
+    """First measurement time per JVM, per host and overall."""
+    return M.scope_starts(_points(spark, tables_dir))
+
+
+def label_scopes(spark, tables_dir):
+    """Export label of every profile scope."""
+    return M.label_scopes(M.scope_starts(_points(spark, tables_dir)))
+
+
+def run_catalog(spark, tables_dir):
+    """Distinct JVMs under each user, job, flow, stage and phase."""
+    return M.run_catalog(_points(spark, tables_dir))
+
+
+def metric_panels(spark, tables_dir):
+    """Memory series arranged into dashboard panels."""
+    return M.metric_panels(_points(spark, tables_dir))
+
+
+def forward_fill(spark, tables_dir):
+    """Every point with its series' last known value carried forward."""
+    return M.forward_fill(_points(spark, tables_dir))
+
+
+def gc_runtime(spark, tables_dir):
+    """GC time since the previous snapshot per JVM and collector."""
+    return M.gc_runtime(load(spark, tables_dir, "memory_snapshots"))
+
+
+def cpu_usage(spark, tables_dir):
+    """JVM CPU usage between consecutive snapshots."""
+    return M.cpu_usage(load(spark, tables_dir, "cpu_snapshots"))
+
+
+def unpivot_snapshots(spark, tables_dir):
+    """Memory and CPU snapshots as named gauges."""
+    return M.unpivot_snapshots(load(spark, tables_dir, "memory_snapshots"), load(spark, tables_dir, "cpu_snapshots"))
+
+
+def snapshot_gauge_points(spark, tables_dir):
+    """Gauges, GC runtime and CPU usage of the snapshots, written as a metric table."""
+    points = M.snapshot_points(load(spark, tables_dir, "memory_snapshots"), load(spark, tables_dir, "cpu_snapshots"))
+    out = new_output_dir(spark, "snapshot-points")
+    MT.write_metric_table(points, out)
+    return MT.read_metric_table(spark, out).select("jvm", "ts", "metric", "value")
+
+
+def export_series(spark, tables_dir):
+    """heap.total rows per JVM, host and overall, also written as time;value files."""
+    points = _points(spark, tables_dir).filter(
+        F.col("metric").startswith("heap.total.") & F.col("value").isNotNull()
+    )
+    rows = M.series_scopes(points)
+    MT.write_series_files(rows, new_output_dir(spark, "series-export"))
+    return rows.select("label", "metric", "ts", "value")
