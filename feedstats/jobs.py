@@ -8,14 +8,20 @@ checkpoint folder and return what they wrote.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedstats.functions.text import entity_spans as spans_of
+from feedstats.operators import frames as FR
 from feedstats.operators import metrics as M
 from feedstats.operators import posts as P
 from feedstats.operators import reports as R
+from feedstats.operators import samples as SM
 from feedstats.operators import selection as S
+from feedstats.operators import traces as TR
+from feedstats.plans.export import folded_profiles
 from feedstats.plans.post_report import post_report as run_post_report
 from feedstats.session import new_output_dir
 from feedstats.sources import feed as FL
@@ -41,6 +47,18 @@ SEARCH_COUNT = 250
 SERIES_PATTERN = "^heap\\.total\\."
 SERIES_TAGS = {"job": "sessionize"}
 
+# Parameters of the standard profile views.
+ALLOWED_PACKAGES = ("com.quillon",)
+DENIED_PACKAGES = ("java.io",)
+TRACE_DEPTHS = (1, 30)
+PEAK_RANGE = ("2026-03-08 00:00:00", "2026-03-15 00:00:00")  # UTC, end excluded
+EXCLUDED_STACKS = ("java.lang.Thread.sleep", "", "jdk.internal.misc.Unsafe.park")
+EXPORT_EXCLUDED = ("java.lang.Thread.sleep",)
+DASHBOARD_JVM = "4711@edge-gw-01"
+SEARCH_PATTERN = "FileInputStream"
+TREE_PATTERN = ".*TreeWalker\\.visit"
+FOCUS_PATH = ("com.quillon.etl.Main.main",)
+
 
 def _posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load(spark, tables_dir, "posts")
@@ -350,3 +368,181 @@ def export_series(spark, tables_dir):
     rows = M.series_scopes(points)
     MT.write_series_files(rows, new_output_dir(spark, "series-export"))
     return rows.select("label", "metric", "ts", "value")
+
+
+# -- stack samples ---------------------------------------------------------------------------
+
+def _samples(spark, tables_dir):
+    return load(spark, tables_dir, "stack_samples")
+
+
+def _sample_rows(df):
+    return df.select("jvm", "ts", "thread", F.size("frames").cast("int").alias("depth"))
+
+
+def runnable_samples(spark, tables_dir):
+    """Running threads with a stack, other than the sampler's."""
+    return _sample_rows(SM.runnable_samples(_samples(spark, tables_dir)))
+
+
+def filter_packages(spark, tables_dir):
+    """Stacks touching an allowed package and no denied one."""
+    return _sample_rows(SM.filter_packages(_samples(spark, tables_dir), ALLOWED_PACKAGES, DENIED_PACKAGES))
+
+
+def encode_traces(spark, tables_dir):
+    """Every sampled stack as a trace metric name."""
+    return SM.with_trace(_samples(spark, tables_dir)).select("jvm", "ts", "thread", "trace")
+
+
+def trace_counts(spark, tables_dir):
+    """Kept samples per JVM, one-second interval and stack."""
+    return SM.trace_counts(_samples(spark, tables_dir))
+
+
+def trace_stats(spark, tables_dir):
+    """Distinct stacks and summed key length per JVM and interval."""
+    return SM.trace_stats(SM.trace_counts(_samples(spark, tables_dir)))
+
+
+def depth_bounds(spark, tables_dir):
+    """Least and greatest stack depth per JVM."""
+    return SM.depth_bounds(_samples(spark, tables_dir))
+
+
+def sample_trace_points(spark, tables_dir):
+    """The profiler's trace, depth-bound and size points, written as a metric table."""
+    points = SM.sample_trace_points(_samples(spark, tables_dir))
+    out = new_output_dir(spark, "trace-points")
+    MT.write_metric_table(points, out)
+    return MT.read_metric_table(spark, out).select("jvm", "ts", "metric", "value")
+
+
+# -- stored trace points ---------------------------------------------------------------------
+
+def select_traces(spark, tables_dir):
+    """Trace points of depth 1 to 30 without depth markers."""
+    sel = TR.select_traces(_points(spark, tables_dir), min_depth=TRACE_DEPTHS[0], max_depth=TRACE_DEPTHS[1])
+    return sel.select("metric", "ts", "value", "depth", M.tag("jvmName").alias("jvm_name"))
+
+
+def decode_traces(spark, tables_dir):
+    """Root-first folded stack of every trace metric name."""
+    return TR.decode_traces(_points(spark, tables_dir))
+
+
+def fold_stacks(spark, tables_dir):
+    """Total samples per decoded stack."""
+    return TR.fold_stacks(_points(spark, tables_dir))
+
+
+def fold_stacks_by_scope(spark, tables_dir):
+    """Stack totals per JVM, per host and overall."""
+    return TR.fold_stacks_by_scope(_points(spark, tables_dir))
+
+
+def peak_stacks(spark, tables_dir):
+    """Greatest value of each trace metric within one week."""
+    return TR.peak_stacks(_points(spark, tables_dir), *_peak_range())
+
+
+def _peak_range():
+    return tuple(dt.datetime.fromisoformat(t).replace(tzinfo=dt.timezone.utc) for t in PEAK_RANGE)
+
+
+def peak_stack_tree(spark, tables_dir):
+    """Peak values per plain dotted stack."""
+    return TR.peak_stack_tree(TR.peak_stacks(_points(spark, tables_dir), *_peak_range()))
+
+
+def exclude_stacks(spark, tables_dir):
+    """Folded stacks without those containing a denied substring."""
+    return TR.exclude_stacks(TR.fold_stacks(_points(spark, tables_dir)), EXCLUDED_STACKS)
+
+
+def dashboard_flame_data(spark, tables_dir):
+    """Summed stacks of one JVM, as the dashboard requests them."""
+    points = _points(spark, tables_dir).filter(F.coalesce(M.tag("jvmName") == DASHBOARD_JVM, F.lit(False)))
+    return TR.fold_stacks(points)
+
+
+def write_folded_stacks(spark, tables_dir):
+    """Folded stacks per JVM written as sorted 'stack count' files, one per JVM."""
+    by_scope = TR.fold_stacks_by_scope(_points(spark, tables_dir)).filter(F.col("scope") == "jvm")
+    label = F.concat(F.coalesce("hostname", F.lit("None")), F.lit("_"), F.coalesce("pid", F.lit("None")))
+    rows = TR.count_lines(by_scope.withColumn("label", label)).select("label", "stack", "count")
+    FR.write_folded(rows, new_output_dir(spark, "folded-jvm"))
+    return rows
+
+
+def export_folded_profiles(spark, tables_dir):
+    """Folded profiles per JVM, host and overall, named by scope and first time, written out."""
+    rows = folded_profiles(_points(spark, tables_dir), EXPORT_EXCLUDED)
+    FR.write_folded(rows, new_output_dir(spark, "folded-export"))
+    return rows
+
+
+# -- folded profiles -------------------------------------------------------------------------
+
+def _stacks(spark, tables_dir):
+    stacks, _ = FR.read_folded_stacks(load(spark, tables_dir, "folded_lines"))
+    return stacks
+
+
+def read_folded_stacks(spark, tables_dir):
+    """Valid folded lines as frame arrays; invalid-line counts per profile are written out."""
+    stacks, invalid = FR.read_folded_stacks(load(spark, tables_dir, "folded_lines"))
+    invalid.write.mode("error").parquet(new_output_dir(spark, "folded-invalid"))
+    return stacks
+
+
+def frame_totals(spark, tables_dir):
+    """Inclusive samples of every frame path."""
+    return FR.frame_totals(_stacks(spark, tables_dir))
+
+
+def frame_intervals(spark, tables_dir):
+    """Start and end of every frame path."""
+    return FR.frame_intervals(_stacks(spark, tables_dir))
+
+
+def frame_shares(spark, tables_dir):
+    """Percent of the profile total per frame path, pruned below the minimum width."""
+    return FR.frame_shares(FR.frame_totals(_stacks(spark, tables_dir)))
+
+
+def flame_graph_frames(spark, tables_dir):
+    """Flame-graph frame table of each profile; invalid-line counts are written out."""
+    stacks, invalid = FR.read_folded_stacks(load(spark, tables_dir, "folded_lines"))
+    invalid.write.mode("error").parquet(new_output_dir(spark, "flame-invalid"))
+    return FR.flame_graph_frames(stacks)
+
+
+def diff_frames(spark, tables_dir):
+    """Differential frame table of two-count profiles."""
+    return FR.diff_frames(_stacks(spark, tables_dir))
+
+
+def matched_share(spark, tables_dir):
+    """Share of samples under frames matching the search pattern."""
+    return FR.matched_share(_stacks(spark, tables_dir), SEARCH_PATTERN)
+
+
+def call_tree(spark, tables_dir):
+    """Distinct call paths of stacks matching the tree pattern."""
+    return FR.call_tree(_stacks(spark, tables_dir), TREE_PATTERN)
+
+
+def focus_subtree(spark, tables_dir):
+    """Zoom on one frame with shares relative to it."""
+    return FR.focus_subtree(FR.frame_totals(_stacks(spark, tables_dir)), FOCUS_PATH)
+
+
+def callers_frame_totals(spark, tables_dir):
+    """Frame totals of the reversed stacks."""
+    return FR.callers_frame_totals(_stacks(spark, tables_dir))
+
+
+def annotate_frames(spark, tables_dir):
+    """Frame paths with the display attributes of their last frame."""
+    return FR.annotate_frames(FR.frame_totals(_stacks(spark, tables_dir)), load(spark, tables_dir, "frame_attrs"))
