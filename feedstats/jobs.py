@@ -27,7 +27,12 @@ from feedstats.session import new_output_dir
 from feedstats.sources import feed as FL
 from feedstats.sources import metric_tables as MT
 from feedstats.sources import search as SP
+from feedstats.sources.posts import POST_SCHEMA_DDL
 from feedstats.sources.tables import load, table_path
+from feedstats.streaming import capture as CAP
+from feedstats.streaming import profiles as SPR
+from feedstats.streaming import words as SW
+from feedstats.streaming.sources import read_stream, run_available
 
 # Parameters of the standard reports.
 TOP = 20
@@ -59,6 +64,11 @@ SEARCH_PATTERN = "FileInputStream"
 TREE_PATTERN = ".*TreeWalker\\.visit"
 FOCUS_PATH = ("com.quillon.etl.Main.main",)
 
+# Parameters of the capture and the estimates.
+CAPTURE_LANGUAGES = ("en",)
+TOP_WORDS_ERROR = 0.001
+DISTINCT_AUTHORS_RSD = 0.01
+
 
 def _posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load(spark, tables_dir, "posts")
@@ -546,3 +556,63 @@ def callers_frame_totals(spark, tables_dir):
 def annotate_frames(spark, tables_dir):
     """Frame paths with the display attributes of their last frame."""
     return FR.annotate_frames(FR.frame_totals(_stacks(spark, tables_dir)), load(spark, tables_dir, "frame_attrs"))
+
+
+# -- streams ---------------------------------------------------------------------------------
+
+def capture_stream(spark, tables_dir):
+    """Archive the selected complete posts of the feed, exactly once, and return the archive."""
+    base = new_output_dir(spark, "capture")
+    lines = read_stream(spark, table_path(tables_dir, "feed_lines"))
+    query = CAP.capture_stream(
+        lines, f"{base}/archive", f"{base}/checkpoint",
+        phrases=TRACKED_PHRASES, follow=FOLLOWED_IDS, languages=CAPTURE_LANGUAGES,
+    )
+    run_available(query)
+    return CAP.read_archive(spark, f"{base}/archive")
+
+
+def capture_progress(spark, tables_dir):
+    """Running figures of the capture after the whole feed has been read."""
+    base = new_output_dir(spark, "capture-progress")
+    lines = read_stream(spark, table_path(tables_dir, "feed_lines"))
+    run_available(CAP.capture_progress(lines, f"{base}/figures", f"{base}/checkpoint"))
+    return CAP.latest_progress(spark, f"{base}/figures")
+
+
+def stream_trace_counts(spark, tables_dir):
+    """Per-second trace counts from the sample stream, with the shutdown flush."""
+    base = new_output_dir(spark, "trace-stream")
+    samples = read_stream(spark, table_path(tables_dir, "stack_samples"))
+    query = SPR.stream_trace_counts(samples, f"{base}/counts", f"{base}/checkpoint")
+    SPR.run_trace_counts(spark, query, f"{base}/counts", f"{base}/checkpoint")
+    return SPR.read_trace_counts(spark, f"{base}/counts")
+
+
+def stream_counter_rates(spark, tables_dir):
+    """CPU usage and GC runtime computed from the snapshot streams."""
+    base = new_output_dir(spark, "counter-rates")
+    cpu = read_stream(spark, table_path(tables_dir, "cpu_snapshots"))
+    memory = read_stream(spark, table_path(tables_dir, "memory_snapshots"))
+    run_available(SPR.stream_counter_rates(cpu, memory, f"{base}/rates", f"{base}/checkpoint"))
+    return spark.read.parquet(f"{base}/rates").select("kind", "jvm", "collector", "ts", "value")
+
+
+def stream_words_by_slice(spark, tables_dir):
+    """Word counts per 6-hour slice kept up to date from the post stream."""
+    base = new_output_dir(spark, "slice-words")
+    posts = read_stream(spark, table_path(tables_dir, "posts"), schema=POST_SCHEMA_DDL)
+    run_available(SW.stream_words_by_slice(posts, f"{base}/changes", f"{base}/checkpoint", SLICE_HOURS))
+    return SW.current_words_by_slice(spark, f"{base}/changes")
+
+
+# -- estimates -------------------------------------------------------------------------------
+
+def approx_top_words(spark, tables_dir):
+    """The 20 most frequent words from a bounded-memory frequent-items sketch."""
+    return R.approx_top_words(_posts(spark, tables_dir), TOP, TOP_WORDS_ERROR)
+
+
+def approx_distinct_authors_per_slice(spark, tables_dir):
+    """Estimated distinct authors per 6-hour slice (HyperLogLog++)."""
+    return R.approx_distinct_authors_per_slice(_posts(spark, tables_dir), SLICE_HOURS, DISTINCT_AUTHORS_RSD)
