@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 ENTITY_LISTS = ("hashtags", "media", "urls", "user_mentions")
 
 # Whitespace as Java's \s sees it once line feeds are gone: space, tab, VT, FF, CR.
-_EDGE_WS = "[ \\t\\x0B\\f\\r]+"
+_EDGE_WS = " \t\x0b\x0c\r"
 # Characters Java's String.trim removes: every code point up to U+0020.
-_TRIM = "^[\\x00-\\x20]+|[\\x00-\\x20]+$"
+_TRIM = "".join(chr(i) for i in range(0x21))
 # A word: ASCII letters, digits and '_', with apostrophes allowed between them.
 WORD_PATTERN = "(\\w[\\w']*\\w|\\w)"
 # The ellipsis the feed appends to cut texts; never a token.
@@ -62,34 +62,27 @@ def _cut(acc: Column, span: Column) -> Column:
     """Apply one span to the accumulator ``struct(text, tokens)``."""
     text = acc["text"]
     tokens = acc["tokens"]
-
-    def placed(p):
-        # p: the span slid left so that it ends inside the text.
-        s1, e1, n = p["s1"], p["e1"], p["n"]
-        valid = s1.isNotNull() & e1.isNotNull() & (s1 >= 0) & (e1 >= s1)
-        word = F.substring(text, s1 + 1, e1 - s1)
-        lead = F.length(F.regexp_extract(word, "^" + _EDGE_WS, 0))
-        trail = F.length(F.regexp_extract(word, _EDGE_WS + "$", 0))
-        shift = F.when(lead > 0, lead).when(trail > 0, -trail).otherwise(F.lit(0))
-        return F.struct(
-            valid.alias("valid"), (s1 + shift).alias("s2"), (e1 + shift).alias("e2"), n.alias("n")
-        )
+    n = F.length(text)
+    slide = F.greatest(span["end"] - n, F.lit(0))
+    s1 = span["start"] - slide
+    e1 = span["end"] - slide
+    valid = s1.isNotNull() & e1.isNotNull() & (s1 >= 0) & (e1 >= s1)
+    word = F.substring(text, s1 + 1, e1 - s1)
+    lead = F.length(word) - F.length(F.ltrim(word, F.lit(_EDGE_WS)))
+    trail = F.length(word) - F.length(F.rtrim(word, F.lit(_EDGE_WS)))
+    shift = F.when(lead > 0, lead).when(trail > 0, -trail).otherwise(F.lit(0))
+    placed = F.struct(valid.alias("valid"), (s1 + shift).alias("s2"), (e1 + shift).alias("e2"), n.alias("n"))
 
     def emitted(q):
         s2, e2, n = q["s2"], q["e2"], q["n"]
         ok = F.coalesce(q["valid"], F.lit(False)) & (s2 >= 0) & (e2 <= n)
-        token = F.regexp_replace(F.substring(text, s2 + 1, e2 - s2), _TRIM, "")
+        token = F.trim(F.substring(text, s2 + 1, e2 - s2), F.lit(_TRIM))
         rest = F.concat(F.substring(text, 1, s2), F.substring(text, e2 + 1, n))
         return F.when(
             ok, F.struct(rest.alias("text"), F.concat(tokens, F.array(token)).alias("tokens"))
         ).otherwise(acc)
 
-    n = F.length(text)
-    slide = F.greatest(span["end"] - n, F.lit(0))
-    first = F.struct(
-        (span["start"] - slide).alias("s1"), (span["end"] - slide).alias("e1"), n.alias("n")
-    )
-    return let(let(first, placed), emitted)
+    return let(placed, emitted)
 
 
 def tokenize(text: Column, spans: Column) -> Column:
@@ -102,8 +95,11 @@ def tokenize(text: Column, spans: Column) -> Column:
     start = F.struct(
         clean_text(text).alias("text"), F.array().cast("array<string>").alias("tokens")
     )
-    folded = F.aggregate(_ordered_spans(F.coalesce(spans, F.array())), start, _cut)
-    words = F.regexp_extract_all(folded["text"], F.lit(WORD_PATTERN), 1)
-    every = F.concat(folded["tokens"], words)
-    kept = F.filter(every, lambda t: (F.length(t) > 0) & (t != F.lit(ELLIPSIS)))
+
+    def finish(acc: Column) -> Column:
+        words = F.regexp_extract_all(acc["text"], F.lit(WORD_PATTERN), 1)
+        every = F.concat(acc["tokens"], words)
+        return F.filter(every, lambda t: (F.length(t) > 0) & (t != F.lit(ELLIPSIS)))
+
+    kept = F.aggregate(_ordered_spans(F.coalesce(spans, F.array())), start, _cut, finish)
     return F.when(text.isNull() | (F.length(text) == 0), F.array().cast("array<string>")).otherwise(kept)

@@ -59,15 +59,40 @@ def with_tokens(df: DataFrame, column: str = "tokens") -> DataFrame:
     return df.withColumn(column, tokenize(F.col(CONTENT)["text"], content_spans()))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a batch input read as fewer partitions than the cluster has cores.
+
+    A small file with one row group is scanned by one task; tokenizing is costly per row,
+    so such inputs are redistributed first. Large inputs already have many partitions and
+    are left alone (no extra shuffle).
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def post_tokens(df: DataFrame, ignore_retweets: bool = False) -> DataFrame:
     """Posts ready for word reports: malformed rows dropped, retweets resolved, tokenized."""
-    return df.transform(drop_malformed).transform(drop_retweets, ignore_retweets).transform(with_tokens)
+    cleaned = df.transform(drop_malformed).transform(drop_retweets, ignore_retweets)
+    return spread(cleaned).transform(with_tokens)
+
+
+def explode_tokens(df: DataFrame, keep: list, column: str = "tokens", alias: str = "word") -> DataFrame:
+    """One row per token, keeping the ``keep`` columns.
+
+    ``explode_outer`` plus a null filter rather than ``explode``: for ``explode`` the
+    optimizer infers a non-empty-array filter and pushes it below the repartition in
+    ``spread``, which would tokenize every post twice.
+    """
+    return df.select(*keep, F.explode_outer(column).alias(alias)).filter(F.col(alias).isNotNull())
 
 
 def tokenize_posts(df: DataFrame, keep: tuple[str, ...] = ("id",)) -> DataFrame:
     """One row per token: the ``keep`` columns, ``position`` (emission order) and ``token``."""
     tokens = post_tokens(df)
-    return tokens.select(*keep, F.posexplode("tokens").alias("position", "token"))
+    rows = tokens.select(*keep, F.posexplode_outer("tokens").alias("position", "token"))
+    return rows.filter(F.col("token").isNotNull())
 
 
 def assign_time_slices(df: DataFrame, hours: int = 6, column: str = "time_slice") -> DataFrame:

@@ -18,6 +18,7 @@ from feedstats.operators.posts import (
     assign_time_slices,
     drop_malformed,
     drop_retweets,
+    explode_tokens,
     post_tokens,
 )
 
@@ -61,7 +62,7 @@ def token_rows(posts: DataFrame, ignore_retweets: bool = False, hours: int | Non
     if hours is not None:
         tokens = assign_time_slices(tokens, hours)
         cols.append("time_slice")
-    return tokens.select(*cols, F.explode("tokens").alias("word"))
+    return explode_tokens(tokens, cols)
 
 
 def word_counts(posts: DataFrame, ignore_retweets: bool = False) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedstats.operators import reports as R
-from feedstats.operators.posts import assign_time_slices, post_tokens
+from feedstats.operators.posts import assign_time_slices, explode_tokens, post_tokens
 from feedstats.session import new_output_dir
 from feedstats.sources.posts import read_posts, register_posts
 
@@ -30,11 +30,7 @@ def shared_tokens(posts: DataFrame, hours: int) -> DataFrame:
     """Token occurrences per (word, author, slice), combined map-side before the shuffle."""
     tokens = assign_time_slices(post_tokens(posts), hours)
     return (
-        tokens.select(
-            F.col("user")["screen_name"].alias("screen_name"),
-            "time_slice",
-            F.explode("tokens").alias("word"),
-        )
+        explode_tokens(tokens, [F.col("user")["screen_name"].alias("screen_name"), "time_slice"])
         .groupBy("word", "screen_name", "time_slice")
         .agg(F.count(F.lit(1)).alias("count"))
     )

@@ -22,7 +22,7 @@ def slice_pairs(posts: DataFrame, hours: int = SLICE_HOURS) -> DataFrame:
     """One row per token and one per post (null word), with the post's slice."""
     tokens = assign_time_slices(post_tokens(posts), hours).filter(F.col("time_slice").isNotNull())
     words = F.concat(F.array(F.lit(None).cast("string")), F.col("tokens"))
-    return tokens.select("time_slice", F.explode(words).alias("word"))
+    return tokens.select("time_slice", F.explode_outer(words).alias("word"))
 
 
 def stream_words_by_slice(
