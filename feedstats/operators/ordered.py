@@ -57,6 +57,7 @@ def previous_row(
     within = Window.partitionBy(*keys, "_b").orderBy("_o").rowsBetween(Window.unboundedPreceding, -1)
     staged = staged.withColumn("_in", F.last("_p", ignorenulls=True).over(within))
 
+    # Summarised from the windowed rows, which are already partitioned by (keys, bucket).
     summary = staged.groupBy(*keys, "_b").agg(F.max("_p").alias("_last"))
     earlier = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     summary = summary.withColumn("_carry", F.last("_last", ignorenulls=True).over(earlier)).drop("_last")
