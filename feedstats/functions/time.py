@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from feedstats.functions.text import let
+
 # English month abbreviations used by the feed's dates, in calendar order.
 MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
 
@@ -24,19 +26,19 @@ def wall_clock(created_at: Column) -> Column:
     """``timestamp_ntz`` of the wall-clock time in ``created_at``; null if unparsable."""
     month_of = F.create_map(*[x for i, m in enumerate(MONTHS) for x in (F.lit(m), F.lit(i + 1))])
 
-    def part(i):
-        return F.regexp_extract(created_at, _CREATED_AT, i)
+    def parsed(parts: Column) -> Column:
+        clock = F.split(F.get(parts, 3), ":")
+        stamp = F.try_make_timestamp_ntz(
+            F.get(parts, 5).cast("int"),
+            F.try_element_at(month_of, F.get(parts, 1)),
+            F.get(parts, 2).cast("int"),
+            F.get(clock, 0).cast("int"),
+            F.get(clock, 1).cast("int"),
+            F.get(clock, 2).cast("int"),
+        )
+        return F.when(created_at.rlike(_CREATED_AT), stamp)
 
-    matched = created_at.rlike(_CREATED_AT)
-    stamp = F.try_make_timestamp_ntz(
-        part(6).cast("int"),
-        F.try_element_at(month_of, part(1)),
-        part(2).cast("int"),
-        part(3).cast("int"),
-        part(4).cast("int"),
-        part(5).cast("int"),
-    )
-    return F.when(matched, stamp)
+    return let(F.split(created_at, " "), parsed)
 
 
 def time_slice(created_at: Column, hours: int) -> Column:
@@ -46,13 +48,16 @@ def time_slice(created_at: Column, hours: int) -> Column:
     later minus one minute, so the day's last slice may run past midnight.
     """
     check_hours(hours)
-    stamp = wall_clock(created_at)
-    day = F.date_trunc("day", stamp)
-    start_hour = F.hour(stamp) - F.pmod(F.hour(stamp), F.lit(hours))
-    start = day + F.make_dt_interval(F.lit(0), start_hour)
-    end = start + F.make_dt_interval(F.lit(0), F.lit(hours), F.lit(-1))
-    label = F.concat_ws(" - ", F.date_format(start, _LABEL_FORMAT), F.date_format(end, _LABEL_FORMAT))
-    return F.when(stamp.isNotNull(), label)
+
+    def label(stamp: Column) -> Column:
+        start = F.date_trunc("day", stamp) + F.make_dt_interval(
+            F.lit(0), F.hour(stamp) - F.pmod(F.hour(stamp), F.lit(hours))
+        )
+        end = start + F.make_dt_interval(F.lit(0), F.lit(hours), F.lit(-1))
+        text = F.concat_ws(" - ", F.date_format(start, _LABEL_FORMAT), F.date_format(end, _LABEL_FORMAT))
+        return F.when(stamp.isNotNull(), text)
+
+    return let(wall_clock(created_at), label)
 
 
 def check_hours(hours: int) -> None:
