@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from feedstats.functions.text import tokenize
 from feedstats.functions.text import entity_spans as spans_of
+from feedstats.functions.text import let, tokenize
 from feedstats.operators.selection import first_matching_phrase, in_boxes, terms
 from feedstats.sources.feed import describe_message, is_complete_post, message_code, message_kind, strip_cr
 from feedstats.sources.posts import POST_SCHEMA_DDL
@@ -68,20 +68,27 @@ def selection(
 
 
 def capture_rows(lines: DataFrame, **select) -> DataFrame:
-    """Labelled lines to archive: selected complete posts plus every non-post line's label."""
+    """Labelled lines to archive: selected complete posts plus every non-post line's label.
+
+    Each post line is parsed once into a column; the selection reads that column.
+    """
     kind = message_kind(F.col("value"))
-    post = _parsed(F.col("value"), POST_SCHEMA_DDL)
-    keep_post = (kind == "post") & is_complete_post(F.col("value")) & _is_object(post) & selection(post, **select)
-    rows = lines.select("seq", "value", kind.alias("kind"), post.alias("post")).withColumn(
-        "keep", F.when(F.col("kind") == "post", keep_post).otherwise(F.lit(True))
+    is_post = (kind == "post") & is_complete_post(F.col("value"))
+    labelled = lines.select(
+        "seq", "value", kind.alias("kind"),
+        F.when(is_post, _parsed(F.col("value"), POST_SCHEMA_DDL)).alias("post"),
     )
-    return rows.filter("keep").select(
+    post = F.col("post")
+    # Bound once: the optimizer may push this filter below the parse and inline it.
+    chosen = let(post, lambda p: F.coalesce(_is_object(p), F.lit(False)) & selection(p, **select))
+    keep = F.when(F.col("kind") == "post", chosen)
+    return labelled.filter(keep.otherwise(F.lit(True))).select(
         "seq",
         "kind",
         message_code(F.col("value"), F.col("kind")).alias("code"),
-        F.when(F.col("kind") == "post", F.col("post")["id"]).alias("id"),
-        F.when(F.col("kind") == "post", F.col("post")["user"]["screen_name"]).alias("screen_name"),
-        F.when(F.col("kind") == "post", F.col("post")["created_at"]).alias("created_at"),
+        post["id"].alias("id"),
+        post["user"]["screen_name"].alias("screen_name"),
+        post["created_at"].alias("created_at"),
         F.regexp_replace(F.col("value"), "\\r", "").alias("value"),
     )
 
@@ -131,7 +138,7 @@ def progress_figures(lines: DataFrame, seed_posts: int = 0) -> DataFrame:
     kind = message_kind(value)
     passing = is_complete_post(value)
     author = _parsed(value, "user struct<screen_name: string>")
-    author_name = F.when(_is_object(author), author["user"]["screen_name"])
+    author_name = let(author, lambda a: F.when(_is_object(a), a["user"]["screen_name"]))
     control = describe_message(kind, message_code(value, kind))
     figures = lines.agg(
         F.count_if(passing).alias("posts"),
