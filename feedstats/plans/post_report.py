@@ -2,8 +2,8 @@
 
 Steps: read the archive with the declared schema, register it as the ``posts`` view,
 tokenize once into a pre-aggregated ``(word, screen_name, time_slice, count)`` table that
-is checkpointed to the shared folder (lineage cut, survives executor loss), derive the five
-rankings from it, and write each one while timing it.
+is written to the shared folder (computed once, lineage cut, survives executor loss),
+derive the five rankings from it, and write each one while timing it.
 
 Every ranking is bounded (top 20, 20 x 5, 20 per slice), so nothing unbounded reaches one
 task: per-group limits run before their shuffle, and the authors of a word are ranked only
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedstats.operators import reports as R
-from feedstats.operators.posts import assign_time_slices, explode_tokens, post_tokens
+from feedstats.operators.posts import assign_time_slices, post_tokens
 from feedstats.session import new_output_dir
 from feedstats.sources.posts import read_posts, register_posts
 
@@ -27,10 +27,17 @@ REPORT_COLUMNS = "report string, group string, group_total bigint, item string,
 
 
 def shared_tokens(posts: DataFrame, hours: int) -> DataFrame:
-    """Token occurrences per (word, author, slice), combined map-side before the shuffle."""
+    """Occurrences per (word, author, slice), combined map-side before the shuffle.
+
+    Each post also adds one row with a null word, so the same table carries the number of
+    posts per author and slice (posts without tokens included).
+    """
     tokens = assign_time_slices(post_tokens(posts), hours)
+    words = F.concat(F.array(F.lit(None).cast("string")), F.col("tokens"))
     return (
-        explode_tokens(tokens, [F.col("user")["screen_name"].alias("screen_name"), "time_slice"])
+        tokens.select(
+            F.col("user")["screen_name"].alias("screen_name"), "time_slice", F.explode_outer(words).alias("word")
+        )
         .groupBy("word", "screen_name", "time_slice")
         .agg(F.count(F.lit(1)).alias("count"))
     )
@@ -54,12 +61,13 @@ def build_reports(
     tokens: DataFrame,
     top: int = 20,
     authors_per_word: int = 5,
-    hours: int = 6,
 ) -> dict[str, DataFrame]:
     """The five rankings as DataFrames in the common report layout."""
     posts.createOrReplaceTempView("posts")
     authors = R.ranked(spark.sql(R.ACTIVE_AUTHORS_SQL), "total_count", "screen_name", top)
 
+    post_rows = tokens.filter(F.col("word").isNull())
+    tokens = tokens.filter(F.col("word").isNotNull())
     words_all = tokens.groupBy("word").agg(F.sum("count").alias("count"))
     words = R.ranked(words_all, "count", "word", top)
     hashtags = R.ranked(words_all.filter(F.col("word").startswith("#")), "count", "word", top)
@@ -80,9 +88,12 @@ def build_reports(
         .groupBy("time_slice", "word")
         .agg(F.sum("count").alias("count"))
     )
-    slices = R.top_words_per_slice(
-        R.attach_slice_totals(slice_words, R.posts_per_slice(posts, hours)), top
+    slice_totals = (
+        post_rows.filter(F.col("time_slice").isNotNull())
+        .groupBy("time_slice")
+        .agg(F.sum("count").alias("total_tweets"))
     )
+    slices = R.top_words_per_slice(R.attach_slice_totals(slice_words, slice_totals), top)
     return {
         "authors": _rows(authors, "authors", None, None, "screen_name", "total_count"),
         "words": _rows(words, "words", None, None, "word"),
@@ -110,7 +121,8 @@ def post_report(
     log(f"posts schema: {len(schema.fields)} top-level fields")
 
     started = time.perf_counter()
-    tokens = shared_tokens(posts, 6).checkpoint(eager=True)
+    shared_tokens(posts, 6).write.mode("error").parquet(f"{out_dir}-tokens")
+    tokens = spark.read.parquet(f"{out_dir}-tokens")
     log(f"tokens: {time.perf_counter() - started:.3f} s")
 
     for name, df in build_reports(spark, posts, tokens).items():
