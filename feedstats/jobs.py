@@ -163,12 +163,14 @@ def words_by_slice(spark, tables_dir):
 
 def top_words_per_slice(spark, tables_dir):
     """The 20 most frequent words of each 6-hour slice."""
-    return R.top_words_per_slice(words_by_slice(spark, tables_dir), TOP)
+    posts = _posts(spark, tables_dir)
+    counts = R.slice_word_counts(posts, SLICE_HOURS)
+    return R.top_words_per_slice(counts, TOP, R.posts_per_slice(posts, SLICE_HOURS))
 
 
 def top_authors_per_word(spark, tables_dir):
     """The five authors using each word most."""
-    return R.top_authors_per_word(words_by_author(spark, tables_dir), AUTHORS_PER_WORD)
+    return R.top_authors_per_word(R.word_author_counts(_posts(spark, tables_dir)), AUTHORS_PER_WORD)
 
 
 def top_words(spark, tables_dir):
@@ -193,7 +195,9 @@ def nest_rankings(spark, tables_dir):
 
 def hashtag_trends_per_slice(spark, tables_dir):
     """The 10 most frequent hashtags of each 6-hour slice."""
-    return R.hashtag_trends_per_slice(words_by_slice(spark, tables_dir), 10)
+    posts = _posts(spark, tables_dir)
+    counts = R.slice_word_counts(posts, SLICE_HOURS)
+    return R.hashtag_trends_per_slice(counts, 10, R.posts_per_slice(posts, SLICE_HOURS))
 
 
 def post_report(spark, tables_dir):

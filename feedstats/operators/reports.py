@@ -86,20 +86,33 @@ def attach_word_totals(pairs: DataFrame) -> DataFrame:
     return pairs.join(totals, "word")
 
 
-def words_by_author(posts: DataFrame, ignore_retweets: bool = False) -> DataFrame:
-    """``(word, screen_name, count, total)``; a null author is its own group."""
-    pairs = (
+def word_author_counts(posts: DataFrame, ignore_retweets: bool = False) -> DataFrame:
+    """``(word, screen_name, count)``; a null author is its own group."""
+    return (
         token_rows(posts, ignore_retweets)
         .groupBy("word", "screen_name")
         .agg(F.count(F.lit(1)).alias("count"))
     )
-    return attach_word_totals(pairs).select("word", "screen_name", "count", "total")
 
 
-def top_authors_per_word(word_authors: DataFrame, k: int = 5) -> DataFrame:
-    """First ``k`` authors of each word by count, then name (nulls last); totals before the cut."""
-    ranked = top_per_group(word_authors, ["word"], by_count("count", "screen_name"), k)
-    return ranked.select("word", "total", F.col("rank").cast("int"), "screen_name", "count")
+def words_by_author(posts: DataFrame, ignore_retweets: bool = False) -> DataFrame:
+    """``(word, screen_name, count, total)`` with the word's total over all authors."""
+    return attach_word_totals(word_author_counts(posts, ignore_retweets)).select(
+        "word", "screen_name", "count", "total"
+    )
+
+
+def top_authors_per_word(pairs: DataFrame, k: int = 5) -> DataFrame:
+    """First ``k`` authors of each word by count, then name (nulls last); totals before the cut.
+
+    Ranking runs on the ``(word, screen_name, count)`` pairs before the totals are joined,
+    so Spark's partial group limit applies before the shuffle by word; the totals join
+    then touches only ``k`` rows per word.
+    """
+    pairs = pairs.select("word", "screen_name", "count")
+    ranked = top_per_group(pairs, ["word"], by_count("count", "screen_name"), k)
+    totals = pairs.groupBy("word").agg(F.sum("count").alias("total"))
+    return ranked.join(totals, "word").select("word", "total", F.col("rank").cast("int"), "screen_name", "count")
 
 
 def posts_per_slice(posts: DataFrame, hours: int = SLICE_HOURS, ignore_retweets: bool = False) -> DataFrame:
@@ -120,27 +133,39 @@ def attach_slice_totals(slice_words: DataFrame, totals: DataFrame) -> DataFrame:
     return slice_words.join(totals, "time_slice", "inner")
 
 
-def words_by_slice(posts: DataFrame, hours: int = SLICE_HOURS, ignore_retweets: bool = False) -> DataFrame:
-    """``(time_slice, word, count, total_tweets)`` for every slice with tokens."""
-    counts = (
+def slice_word_counts(posts: DataFrame, hours: int = SLICE_HOURS, ignore_retweets: bool = False) -> DataFrame:
+    """``(time_slice, word, count)`` for every slice with tokens."""
+    return (
         token_rows(posts, ignore_retweets, hours)
         .filter(F.col("time_slice").isNotNull())
         .groupBy("time_slice", "word")
         .agg(F.count(F.lit(1)).alias("count"))
     )
+
+
+def words_by_slice(posts: DataFrame, hours: int = SLICE_HOURS, ignore_retweets: bool = False) -> DataFrame:
+    """``(time_slice, word, count, total_tweets)`` for every slice with tokens."""
+    counts = slice_word_counts(posts, hours, ignore_retweets)
     totals = posts_per_slice(posts, hours, ignore_retweets)
     return attach_slice_totals(counts, totals).select("time_slice", "word", "count", "total_tweets")
 
 
-def top_words_per_slice(slice_words: DataFrame, k: int = 20) -> DataFrame:
-    """First ``k`` words of each slice by count, then word; the post total is unchanged."""
-    ranked = top_per_group(slice_words, ["time_slice"], by_count("count", "word"), k)
+def top_words_per_slice(slice_words: DataFrame, k: int = 20, totals: DataFrame | None = None) -> DataFrame:
+    """First ``k`` words of each slice by count, then word; the post total is unchanged.
+
+    With ``totals`` given, ``slice_words`` is ``(time_slice, word, count)`` and is ranked
+    before the totals are attached (partial group limit before the shuffle).
+    """
+    cols = ["time_slice", "word", "count"] if totals is not None else ["time_slice", "word", "count", "total_tweets"]
+    ranked = top_per_group(slice_words.select(*cols), ["time_slice"], by_count("count", "word"), k)
+    if totals is not None:
+        ranked = attach_slice_totals(ranked, totals)
     return ranked.select("time_slice", F.col("rank").cast("int"), "word", "count", "total_tweets")
 
 
-def hashtag_trends_per_slice(slice_words: DataFrame, k: int = 10) -> DataFrame:
+def hashtag_trends_per_slice(slice_words: DataFrame, k: int = 10, totals: DataFrame | None = None) -> DataFrame:
     """First ``k`` hashtags of each slice by count, then tag."""
-    return top_words_per_slice(slice_words.filter(F.col("word").startswith("#")), k)
+    return top_words_per_slice(slice_words.filter(F.col("word").startswith("#")), k, totals)
 
 
 def nest_rankings(ranked: DataFrame) -> DataFrame:

@@ -79,7 +79,6 @@ def build_reports(
         tokens.join(F.broadcast(top_words.select("word")), "word", "left_semi")
         .groupBy("word", "screen_name")
         .agg(F.sum("count").alias("count"))
-        .join(F.broadcast(top_words), "word")
     )
     per_word = R.top_authors_per_word(pairs, authors_per_word)
 
@@ -93,7 +92,7 @@ def build_reports(
         .groupBy("time_slice")
         .agg(F.sum("count").alias("total_tweets"))
     )
-    slices = R.top_words_per_slice(R.attach_slice_totals(slice_words, slice_totals), top)
+    slices = R.top_words_per_slice(slice_words, top, slice_totals)
     return {
         "authors": _rows(authors, "authors", None, None, "screen_name", "total_count"),
         "words": _rows(words, "words", None, None, "word"),
