@@ -485,15 +485,16 @@ def write_folded_stacks(spark, tables_dir):
     by_scope = TR.fold_stacks_by_scope(_points(spark, tables_dir)).filter(F.col("scope") == "jvm")
     label = F.concat(F.coalesce("hostname", F.lit("None")), F.lit("_"), F.coalesce("pid", F.lit("None")))
     rows = TR.count_lines(by_scope.withColumn("label", label)).select("label", "stack", "count")
-    FR.write_folded(rows, new_output_dir(spark, "folded-jvm"))
-    return rows
+    out = new_output_dir(spark, "folded-jvm")
+    FR.write_folded(rows, out)
+    return FR.read_folded(spark, out)
 
 
 def export_folded_profiles(spark, tables_dir):
     """Folded profiles per JVM, host and overall, named by scope and first time, written out."""
-    rows = folded_profiles(_points(spark, tables_dir), EXPORT_EXCLUDED)
-    FR.write_folded(rows, new_output_dir(spark, "folded-export"))
-    return rows
+    out = new_output_dir(spark, "folded-export")
+    FR.write_folded(folded_profiles(_points(spark, tables_dir), EXPORT_EXCLUDED), out)
+    return FR.read_folded(spark, out)
 
 
 # -- folded profiles -------------------------------------------------------------------------

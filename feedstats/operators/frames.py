@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -59,17 +60,33 @@ def write_folded(rows: DataFrame, path: str, label: str = "label", mode: str = "
     """Write ``stack count`` lines sorted by stack, one text output folder per label.
 
     Rows are range-partitioned by (label, stack): a large label is written by several
-    tasks whose part files, in name order, keep the stack order.
+    tasks whose part files, in name order, keep the stack order. The rows are kept while
+    the range bounds are sampled, so they are computed once.
     """
     n = rows.sparkSession.sparkContext.defaultParallelism
-    lines = rows.select(label, "stack", F.concat_ws(" ", "stack", F.col("count").cast("string")).alias("line"))
-    (
-        lines.repartitionByRange(n, label, "stack")
-        .sortWithinPartitions(label, "stack")
-        .select(label, "line")
-        .write.mode(mode)
-        .partitionBy(label)
-        .text(path)
+    kept = rows.select(label, "stack", "count").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        lines = kept.select(label, "stack", F.concat_ws(" ", "stack", F.col("count").cast("string")).alias("line"))
+        (
+            lines.repartitionByRange(n, label, "stack")
+            .sortWithinPartitions(label, "stack")
+            .select(label, "line")
+            .write.mode(mode)
+            .partitionBy(label)
+            .text(path)
+        )
+    finally:
+        kept.unpersist()
+
+
+def read_folded(spark, path: str, label: str = "label") -> DataFrame:
+    """``(label, stack, count)`` from folders written by ``write_folded``."""
+    lines = spark.read.schema(f"value string, {label} string").text(path)
+    pattern = "^(.*) (-?[0-9]+)$"
+    return lines.select(
+        label,
+        F.regexp_extract("value", pattern, 1).alias("stack"),
+        F.regexp_extract("value", pattern, 2).cast("bigint").alias("count"),
     )
 
 
