@@ -6,7 +6,7 @@ projection of it) and are meant to be chained with ``DataFrame.transform``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedstats.functions.text import ENTITY_LISTS, entity_spans as spans_of, tokenize
@@ -52,11 +52,27 @@ def content_spans(content: str = CONTENT):
     return spans_of(F.col(content))
 
 
+_TOKENS: dict[str, Column] = {}
+
+
+def content_tokens(spark) -> Column:
+    """The token expression over the ``content`` column, built once per Spark context.
+
+    The expression is large; building it costs hundreds of calls into the JVM, so it is
+    reused by every job of the same application.
+    """
+    key = spark.sparkContext.applicationId
+    if key not in _TOKENS:
+        _TOKENS.clear()
+        _TOKENS[key] = tokenize(F.col(CONTENT)["text"], content_spans())
+    return _TOKENS[key]
+
+
 def with_tokens(df: DataFrame, column: str = "tokens") -> DataFrame:
     """Add the token array of each row's resolved content (see ``functions.text.tokenize``)."""
     if CONTENT not in df.columns:
         df = resolve_retweets(df)
-    return df.withColumn(column, tokenize(F.col(CONTENT)["text"], content_spans()))
+    return df.withColumn(column, content_tokens(df.sparkSession))
 
 
 def spread(df: DataFrame) -> DataFrame:
