@@ -73,17 +73,25 @@ def max_before(
     df: DataFrame,
     keys: list[str],
     ts: str,
-    value: str,
-    out: str,
+    value: str | list[str],
+    out: str | list[str],
     bucket_seconds: int = BUCKET_SECONDS,
 ) -> DataFrame:
-    """Add ``out`` = greatest ``value`` over rows of the key with strictly earlier ``ts``."""
+    """Add ``out`` = greatest ``value`` over rows of the key with strictly earlier ``ts``.
+
+    Several value columns (with as many output names) are carried in the same pass.
+    """
+    values = [value] if isinstance(value, str) else list(value)
+    outs = [out] if isinstance(out, str) else list(out)
     staged = df.withColumn("_b", _bucket(F.col(ts), bucket_seconds))
     within = Window.partitionBy(*keys, "_b").orderBy(ts).rowsBetween(Window.unboundedPreceding, -1)
-    staged = staged.withColumn("_in", F.max(value).over(within))
-    summary = staged.groupBy(*keys, "_b").agg(F.max(value).alias("_top"))
+    for v in values:
+        staged = staged.withColumn(f"_in_{v}", F.max(v).over(within))
+    summary = staged.groupBy(*keys, "_b").agg(*[F.max(v).alias(f"_top_{v}") for v in values])
     earlier = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    summary = summary.withColumn("_carry", F.max("_top").over(earlier)).drop("_top")
+    for v in values:
+        summary = summary.withColumn(f"_carry_{v}", F.max(f"_top_{v}").over(earlier)).drop(f"_top_{v}")
     joined = join_on_keys(staged, summary, [*keys, "_b"])
-    best = F.greatest(F.col("_in"), F.col("_carry"))
-    return joined.withColumn(out, best).drop("_b", "_in", "_carry")
+    for v, o in zip(values, outs):
+        joined = joined.withColumn(o, F.greatest(F.col(f"_in_{v}"), F.col(f"_carry_{v}")))
+    return joined.drop("_b", *[f"_in_{v}" for v in values], *[f"_carry_{v}" for v in values])
