@@ -621,3 +621,31 @@ def approx_top_words(spark, tables_dir):
 def approx_distinct_authors_per_slice(spark, tables_dir):
     """Estimated distinct authors per 6-hour slice (HyperLogLog++)."""
     return R.approx_distinct_authors_per_slice(_posts(spark, tables_dir), SLICE_HOURS, DISTINCT_AUTHORS_RSD)
+
+
+# -- report and flame-graph options ----------------------------------------------------------
+
+def hashtag_counts_originals_only(spark, tables_dir):
+    """Occurrences of every hashtag with retweets ignored."""
+    return R.hashtag_counts(_posts(spark, tables_dir), ignore_retweets=True)
+
+
+def top_authors_per_word_originals_only(spark, tables_dir):
+    """The five authors using each word most, retweets ignored."""
+    pairs = R.word_author_counts(_posts(spark, tables_dir), ignore_retweets=True)
+    return R.top_authors_per_word(pairs, AUTHORS_PER_WORD)
+
+
+def words_by_slice_originals_only(spark, tables_dir):
+    """Occurrences per 6-hour slice and word with retweets ignored, posts and totals alike."""
+    return R.words_by_slice(_posts(spark, tables_dir), SLICE_HOURS, ignore_retweets=True)
+
+
+def diff_frames_negated(spark, tables_dir):
+    """Differential frame table with deltas negated and given as percent of the profile."""
+    return FR.diff_shares(_stacks(spark, tables_dir), negate=True)
+
+
+def callers_flame_graph_frames(spark, tables_dir):
+    """Flame-graph frame table of the reversed stacks (callers view), with intervals."""
+    return FR.flame_graph_frames(_stacks(spark, tables_dir), reverse=True)

@@ -172,8 +172,13 @@ def frame_shares(
     )
 
 
-def flame_graph_frames(stacks: DataFrame) -> DataFrame:
-    """Kept frames of each profile with depth, samples, interval and percent."""
+def flame_graph_frames(stacks: DataFrame, reverse: bool = False) -> DataFrame:
+    """Kept frames of each profile with depth, samples, interval and percent.
+
+    ``reverse`` builds the callers view: every stack is reversed (leaf first) first.
+    """
+    if reverse:
+        stacks = stacks.withColumn("frames", F.reverse("frames"))
     shares = frame_shares(frame_totals(stacks))
     intervals = frame_intervals(stacks).select("profile", "path", "start", "end")
     return shares.join(intervals, ["profile", "path"]).select(
@@ -181,6 +186,21 @@ def flame_graph_frames(stacks: DataFrame) -> DataFrame:
     )
 
 
+def diff_shares(stacks: DataFrame, negate: bool = False, factor: float = 1.0) -> DataFrame:
+    """The differential table with each delta as a percent of the profile's total width.
+
+    ``negate`` flips the sign of every delta (the second count becomes the reference).
+    """
+    table = diff_frames(stacks)
+    sign = -1.0 if negate else 1.0
+    roots = table.filter(F.col("depth") == 0).select("profile", F.col("width").alias("_total"))
+    return table.join(roots, "profile").select(
+        "profile", "path", "depth", "width",
+        (F.lit(sign) * F.col("delta")).alias("delta"),
+        F.try_divide(F.lit(100.0 * sign) * F.col("delta"), F.col("_total") * F.lit(factor)).alias("delta_percent"),
+    )
+
+
 def diff_frames(stacks: DataFrame) -> DataFrame:
     """Differential table of two-count stacks: width from the second count, delta on leaves.
 
@@ -301,8 +321,9 @@ SELECT profile, CAST([] AS VARCHAR[]), 0, sum(samples) FROM s GROUP BY profile
 FRAME_TOTALS_SQL = _totals_sql()
 CALLERS_FRAME_TOTALS_SQL = _totals_sql("list_reverse(frames)")
 
-FRAME_INTERVALS_SQL = f"""
-WITH s AS (SELECT profile, frames, sum(samples) AS samples FROM ({_PARSED_SQL}) p GROUP BY 1, 2),
+def _intervals_sql(frames: str = "frames") -> str:
+    return f"""
+WITH s AS (SELECT profile, {frames} AS frames, sum(samples) AS samples FROM ({_PARSED_SQL}) p GROUP BY 1, 2),
 o AS (SELECT profile, frames, samples,
              coalesce(sum(samples) OVER (PARTITION BY profile ORDER BY frames
                                          ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS start FROM s),
@@ -314,8 +335,12 @@ UNION ALL
 SELECT profile, CAST([] AS VARCHAR[]), 0, 0.0, sum(samples) FROM s GROUP BY profile
 """
 
-FRAME_SHARES_SQL = f"""
-WITH t AS ({FRAME_TOTALS_SQL}),
+
+FRAME_INTERVALS_SQL = _intervals_sql()
+
+def _shares_sql(frames: str = "frames") -> str:
+    return f"""
+WITH t AS ({_totals_sql(frames)}),
 r AS (SELECT profile, samples AS total FROM t WHERE depth = 0),
 k AS (SELECT t.*, r.total FROM t JOIN r USING (profile) WHERE t.depth = 0 OR t.samples >= r.total * (0.1 / 1180))
 SELECT profile, path, depth, samples, 100.0 * samples / total AS percent,
@@ -323,11 +348,18 @@ SELECT profile, path, depth, samples, 100.0 * samples / total AS percent,
 FROM k
 """
 
-FLAME_GRAPH_FRAMES_SQL = f"""
+
+def _flame_sql(frames: str = "frames") -> str:
+    return f"""
 SELECT s.profile, s.path, s.depth, s.samples, i.start, i."end", s.percent
-FROM ({FRAME_SHARES_SQL}) s JOIN ({FRAME_INTERVALS_SQL}) i ON s.profile = i.profile AND s.path = i.path
+FROM ({_shares_sql(frames)}) s JOIN ({_intervals_sql(frames)}) i ON s.profile = i.profile AND s.path = i.path
 """
 
+
+FRAME_SHARES_SQL = _shares_sql()
+FLAME_GRAPH_FRAMES_SQL = _flame_sql()
+CALLERS_FLAME_GRAPH_FRAMES_SQL = _flame_sql("list_reverse(frames)")
+
 DIFF_FRAMES_SQL = f"""
 WITH s AS (SELECT profile, frames, sum(samples) AS samples, sum(samples - baseline) AS d
            FROM ({_PARSED_SQL}) p WHERE baseline IS NOT NULL GROUP BY 1, 2),
@@ -378,3 +410,10 @@ SELECT t.profile, t.path, t.frame,
          AS attrs
 FROM t LEFT JOIN a ON t.frame = a.frame
 """
+
+DIFF_FRAMES_NEGATED_SQL = f"""
+WITH d AS ({DIFF_FRAMES_SQL}),
+r AS (SELECT profile, width AS total FROM d WHERE depth = 0)
+SELECT d.profile, d.path, d.depth, d.width, -d.delta AS delta, -100.0 * d.delta / r.total AS delta_percent
+FROM d JOIN r USING (profile)
+"""

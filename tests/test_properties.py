@@ -97,3 +97,40 @@ def test_tokenizer_matches_plain_python_on_random_texts(spark):
     got = [r.t for r in df.select(tokenize(F.col("text"), F.col("spans")).alias("t")).collect()]
     wrong = [(t, s, g) for (t, s), g in zip(cases, got) if brute.tokenize(t, s) != g]
     assert not wrong[:3]
+
+
+def _original_tokens(small_dir):
+    """(author, created_at, tokens) of well-formed original posts, tokenized in plain Python."""
+    import os
+
+    import pyarrow.parquet as pq
+
+    rows = pq.read_table(os.path.join(small_dir, "posts.parquet"),
+                         columns=["text", "created_at", "user", "entities", "retweeted_status"]).to_pylist()
+    out = []
+    for r in rows:
+        if r["text"] is None or r["created_at"] is None or r["retweeted_status"] is not None:
+            continue
+        ent = r["entities"] or {}
+        spans = [e["indices"] for name in ("hashtags", "media", "urls", "user_mentions") for e in (ent.get(name) or [])]
+        out.append(((r["user"] or {}).get("screen_name"), r["created_at"], brute.tokenize(r["text"], spans)))
+    return out
+
+
+def test_originals_only_variants_match_plain_python(spark, small_dir):
+    from collections import Counter
+
+    posts = _original_tokens(small_dir)
+    tags = Counter(t for _, _, toks in posts for t in toks if t.startswith("#"))
+    got = {r.word: r["count"] for r in jobs.hashtag_counts_originals_only(spark, small_dir).collect()}
+    assert got == dict(tags)
+    pairs = Counter((t, a) for a, _, toks in posts for t in toks)
+    ranked = {}
+    for (word, author), n in pairs.items():
+        ranked.setdefault(word, []).append((-n, author is None, author or "", author, n))
+    want = sorted(
+        (word, sum(x[4] for x in lst), i + 1, x[3], x[4])
+        for word, lst in ranked.items() for i, x in enumerate(sorted(lst)[:5])
+    )
+    got = sorted(tuple(r) for r in jobs.top_authors_per_word_originals_only(spark, small_dir).collect())
+    assert got == want
