@@ -22,21 +22,27 @@ _CREATED_AT = r"^[A-Za-z]{3} ([A-Za-z]{3}) (\d{2}) (\d{2}):(\d{2}):(\d{2}) [+-]\
 _LABEL_FORMAT = "yyyy-MM-dd HH:mm"
 
 
+def _fields(created_at: Column, parts: Column) -> dict[str, Column]:
+    month_of = F.create_map(*[x for i, m in enumerate(MONTHS) for x in (F.lit(m), F.lit(i + 1))])
+    clock = F.split(F.get(parts, 3), ":")
+    return {
+        "valid": F.coalesce(created_at.rlike(_CREATED_AT), F.lit(False)),
+        "year": F.get(parts, 5).cast("int"),
+        "month": F.try_element_at(month_of, F.get(parts, 1)),
+        "day": F.get(parts, 2).cast("int"),
+        "hour": F.get(clock, 0).cast("int"),
+        "minute": F.get(clock, 1).cast("int"),
+        "second": F.get(clock, 2).cast("int"),
+    }
+
+
 def wall_clock(created_at: Column) -> Column:
     """``timestamp_ntz`` of the wall-clock time in ``created_at``; null if unparsable."""
-    month_of = F.create_map(*[x for i, m in enumerate(MONTHS) for x in (F.lit(m), F.lit(i + 1))])
 
     def parsed(parts: Column) -> Column:
-        clock = F.split(F.get(parts, 3), ":")
-        stamp = F.try_make_timestamp_ntz(
-            F.get(parts, 5).cast("int"),
-            F.try_element_at(month_of, F.get(parts, 1)),
-            F.get(parts, 2).cast("int"),
-            F.get(clock, 0).cast("int"),
-            F.get(clock, 1).cast("int"),
-            F.get(clock, 2).cast("int"),
-        )
-        return F.when(created_at.rlike(_CREATED_AT), stamp)
+        f = _fields(created_at, parts)
+        stamp = F.try_make_timestamp_ntz(f["year"], f["month"], f["day"], f["hour"], f["minute"], f["second"])
+        return F.when(f["valid"], stamp)
 
     return let(F.split(created_at, " "), parsed)
 
@@ -45,19 +51,21 @@ def time_slice(created_at: Column, hours: int) -> Column:
     """Label ``'yyyy-MM-dd HH:mm - yyyy-MM-dd HH:mm'`` of the ``hours``-long slice of the day.
 
     The slice starts at hour ``h - h % hours`` of the post's own date and ends ``hours``
-    later minus one minute, so the day's last slice may run past midnight.
+    later minus one minute, so the day's last slice may run past midnight. All values are
+    ``timestamp_ntz``, so no time zone (and no daylight-saving change) enters.
     """
     check_hours(hours)
 
-    def label(stamp: Column) -> Column:
-        start = F.date_trunc("day", stamp) + F.make_dt_interval(
-            F.lit(0), F.hour(stamp) - F.pmod(F.hour(stamp), F.lit(hours))
-        )
+    def label(parts: Column) -> Column:
+        f = _fields(created_at, parts)
+        stamp = F.try_make_timestamp_ntz(f["year"], f["month"], f["day"], f["hour"], f["minute"], f["second"])
+        start_hour = f["hour"] - F.pmod(f["hour"], F.lit(hours))
+        start = F.try_make_timestamp_ntz(f["year"], f["month"], f["day"], start_hour, F.lit(0), F.lit(0))
         end = start + F.make_dt_interval(F.lit(0), F.lit(hours), F.lit(-1))
         text = F.concat_ws(" - ", F.date_format(start, _LABEL_FORMAT), F.date_format(end, _LABEL_FORMAT))
-        return F.when(stamp.isNotNull(), text)
+        return F.when(f["valid"] & stamp.isNotNull(), text)
 
-    return let(wall_clock(created_at), label)
+    return let(F.split(created_at, " "), label)
 
 
 def check_hours(hours: int) -> None:

@@ -72,3 +72,31 @@ def test_tokens_match_brute_force_on_posts(spark, small_dir):
     assert rows
     bad = [(r.text, r.spans, r.tokens) for r in rows if brute.tokenize(r.text, r.spans) != r.tokens]
     assert not bad[:3]
+
+
+def test_slices_ignore_the_session_time_zone(spark):
+    df = spark.createDataFrame(
+        [("Sun Mar 10 02:30:00 -0500 2024",), ("Sat Mar 09 23:59:59 +0900 2024",)], "created_at string"
+    )
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        got = [r.s for r in df.select(time_slice(F.col("created_at"), 6).alias("s")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == ["2024-03-10 00:00 - 2024-03-10 05:59", "2024-03-09 18:00 - 2024-03-09 23:59"]
+
+
+def test_utc_labels_ignore_the_session_time_zone(spark):
+    import datetime as dt
+
+    from feedstats.functions.tags import utc_text
+
+    df = spark.createDataFrame([(dt.datetime(2026, 3, 1, 0, 0, 24, 179000, tzinfo=dt.timezone.utc),)], "ts timestamp")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+        got = df.select(utc_text(F.col("ts"), "yyyy-MM-dd HH:mm:ss.SSS").alias("t")).first().t
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == "2026-03-01 00:00:24.179"
