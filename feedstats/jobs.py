@@ -544,8 +544,8 @@ def matched_share(spark, tables_dir):
 
 
 def call_tree(spark, tables_dir):
-    """Distinct call paths of stacks matching the tree pattern."""
-    return FR.call_tree(_stacks(spark, tables_dir), TREE_PATTERN)
+    """Distinct call paths of stacks matching the tree pattern, depth first (path order)."""
+    return FR.call_tree(_stacks(spark, tables_dir), TREE_PATTERN).orderBy("profile", "path")
 
 
 def focus_subtree(spark, tables_dir):
