@@ -9,9 +9,9 @@ main output, and readers take flush rows only for windows the main output lacks.
 ``stream_counter_rates`` keeps, per JVM (CPU) and per JVM and collector (GC), the last
 accepted counters in ``applyInPandasWithState``; rows are taken in table order (file,
 then row index). Snapshots arrive far out of time order across JVMs, so idleness is
-measured on arrival time instead: the watermark follows the arrival time of the input
-files (which the file source consumes in that order) and a key's state times out once
-no row for it has arrived for ``IDLE_TIMEOUT_MS``.
+measured on arrival instead of event time: the watermark follows each micro-batch's
+processing timestamp (fixed per batch and kept for replays), so no input row is ever
+late, and a key's state times out once no row for it has arrived for ``IDLE_TIMEOUT_MS``.
 """
 
 from __future__ import annotations
@@ -108,15 +108,17 @@ def run_trace_counts(spark: SparkSession, query: StreamingQuery, out_dir: str, c
 
 RATE_COLUMNS = "kind string, jvm string, collector string, ts timestamp, value double"
 _STATE = "last_ts timestamp, prev_a long, prev_b long, best long"
-_ORDER = ["_arrival", "_file", "_pos"]
+_ORDER = ["_mtime", "_file", "_pos"]
 
 
 def _position() -> list:
     meta = F.col("_metadata")
     return [
-        meta["file_modification_time"].alias("_arrival"),
+        meta["file_modification_time"].alias("_mtime"),
         meta["file_name"].alias("_file"),
         meta["row_index"].alias("_pos"),
+        F.current_timestamp().alias("_arrival"),
+        F.unix_millis(F.current_timestamp()).alias("_arrival_ms"),
     ]
 
 
@@ -132,7 +134,7 @@ def counter_rows(cpu: DataFrame, memory: DataFrame) -> DataFrame:
     ).select(
         F.lit("gc_runtime").alias("kind"), "jvm", F.col("g")["name"].alias("collector"), "ts",
         F.col("g")["time_ms"].cast("long").alias("a"), F.lit(None).cast("long").alias("b"),
-        F.lit(None).cast("long").alias("c"), "_arrival", "_file", "_pos",
+        F.lit(None).cast("long").alias("c"), "_mtime", "_file", "_pos", "_arrival", "_arrival_ms",
     )
     return cpu_rows.unionByName(gc_rows)
 
@@ -161,8 +163,7 @@ def advance_counters(key, batches, state):
             best = int(a) if best is None else max(best, int(a))
         last_ts = ts
     state.update((last_ts, prev_a, prev_b, best))
-    arrived = pd.Timestamp(rows["_arrival"].max())
-    state.setTimeoutTimestamp(int(arrived.timestamp() * 1000) + IDLE_TIMEOUT_MS)
+    state.setTimeoutTimestamp(int(rows["_arrival_ms"].max()) + IDLE_TIMEOUT_MS)
     if out:
         yield pd.DataFrame(out, columns=["kind", "jvm", "collector", "ts", "value"])
 

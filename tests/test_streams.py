@@ -258,3 +258,15 @@ def test_approx_distinct_authors_within_five_percent(spark, small_dir):
     assert set(got) == set(exact)
     for s, n in exact.items():
         assert abs(got[s] - n) <= 0.05 * n
+
+
+def test_counter_rates_job_on_table_files(spark, small_dir):
+    """The tables' files may carry any modification time (even the epoch itself)."""
+    got = [
+        (r.kind, r.jvm, r.collector, r.ts.replace(tzinfo=None),
+         None if r.value is None else (round(r.value, 9) if r.kind == "cpu_usage" else r.value))
+        for r in jobs.stream_counter_rates(spark, small_dir).collect()
+    ]
+    want = expected_rates(os.path.join(small_dir, "cpu_snapshots.parquet"), os.path.join(small_dir, "memory_snapshots.parquet"))
+    want = [(k, j, c, ts.replace(tzinfo=None), v) for k, j, c, ts, v in want]
+    assert got and sorted(got, key=repr) == sorted(want, key=repr)
