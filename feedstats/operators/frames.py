@@ -172,17 +172,29 @@ def frame_shares(
     )
 
 
-def flame_graph_frames(stacks: DataFrame, reverse: bool = False) -> DataFrame:
+def flame_graph_frames(stacks: DataFrame, reverse: bool = False, min_share: float = MIN_SHARE) -> DataFrame:
     """Kept frames of each profile with depth, samples, interval and percent.
 
+    One aggregation over the placed stacks yields both a path's samples and its interval.
     ``reverse`` builds the callers view: every stack is reversed (leaf first) first.
     """
     if reverse:
         stacks = stacks.withColumn("frames", F.reverse("frames"))
-    shares = frame_shares(frame_totals(stacks))
-    intervals = frame_intervals(stacks).select("profile", "path", "start", "end")
-    return shares.join(intervals, ["profile", "path"]).select(
-        "profile", "path", "depth", "samples", "start", "end", "percent"
+    placed = stack_offsets(merged_stacks(stacks)).withColumn("end", F.col("start") + F.col("samples"))
+    paths = with_paths(placed).groupBy("profile", "path").agg(
+        F.sum("samples").alias("samples"), F.min("start").alias("start"), F.max("end").alias("end")
+    )
+    roots = placed.groupBy("profile").agg(F.sum("samples").alias("_total"))
+    table = paths.join(roots, "profile").unionByName(
+        roots.select(
+            "profile", F.array().cast("array<string>").alias("path"), F.col("_total").alias("samples"),
+            F.lit(0.0).alias("start"), F.col("_total").alias("end"), "_total",
+        )
+    )
+    kept = table.filter((F.size("path") == 0) | (F.col("samples") >= F.col("_total") * F.lit(min_share)))
+    return kept.select(
+        "profile", "path", F.size("path").cast("int").alias("depth"), "samples", "start", "end",
+        (F.lit(100.0) * F.col("samples") / F.col("_total")).alias("percent"),
     )
 
 
