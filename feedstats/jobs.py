@@ -163,9 +163,8 @@ def words_by_slice(spark, tables_dir):
 
 def top_words_per_slice(spark, tables_dir):
     """The 20 most frequent words of each 6-hour slice."""
-    posts = _posts(spark, tables_dir)
-    counts = R.slice_word_counts(posts, SLICE_HOURS)
-    return R.top_words_per_slice(counts, TOP, R.posts_per_slice(posts, SLICE_HOURS))
+    counts, totals = R.split_slice_counts(R.slice_counts(_posts(spark, tables_dir), SLICE_HOURS))
+    return R.top_words_per_slice(counts, TOP, totals)
 
 
 def top_authors_per_word(spark, tables_dir):
@@ -195,9 +194,8 @@ def nest_rankings(spark, tables_dir):
 
 def hashtag_trends_per_slice(spark, tables_dir):
     """The 10 most frequent hashtags of each 6-hour slice."""
-    posts = _posts(spark, tables_dir)
-    counts = R.slice_word_counts(posts, SLICE_HOURS)
-    return R.hashtag_trends_per_slice(counts, 10, R.posts_per_slice(posts, SLICE_HOURS))
+    counts, totals = R.split_slice_counts(R.slice_counts(_posts(spark, tables_dir), SLICE_HOURS))
+    return R.hashtag_trends_per_slice(counts, 10, totals)
 
 
 def post_report(spark, tables_dir):

@@ -133,20 +133,32 @@ def attach_slice_totals(slice_words: DataFrame, totals: DataFrame) -> DataFrame:
     return slice_words.join(totals, "time_slice", "inner")
 
 
+def slice_counts(posts: DataFrame, hours: int = SLICE_HOURS, ignore_retweets: bool = False) -> DataFrame:
+    """``(time_slice, word, count)`` plus one row per slice with a null word: its post total.
+
+    Counting both in one aggregation means the posts are read and tokenized once.
+    """
+    tokens = assign_time_slices(post_tokens(posts, ignore_retweets), hours).filter(F.col("time_slice").isNotNull())
+    words = F.concat(F.array(F.lit(None).cast("string")), F.col("tokens"))
+    rows = tokens.select("time_slice", F.explode_outer(words).alias("word"))
+    return rows.groupBy("time_slice", "word").agg(F.count(F.lit(1)).alias("count"))
+
+
+def split_slice_counts(counts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(word counts, slice totals)`` from ``slice_counts``."""
+    words = counts.filter(F.col("word").isNotNull())
+    totals = counts.filter(F.col("word").isNull()).select("time_slice", F.col("count").alias("total_tweets"))
+    return words, totals
+
+
 def slice_word_counts(posts: DataFrame, hours: int = SLICE_HOURS, ignore_retweets: bool = False) -> DataFrame:
     """``(time_slice, word, count)`` for every slice with tokens."""
-    return (
-        token_rows(posts, ignore_retweets, hours)
-        .filter(F.col("time_slice").isNotNull())
-        .groupBy("time_slice", "word")
-        .agg(F.count(F.lit(1)).alias("count"))
-    )
+    return split_slice_counts(slice_counts(posts, hours, ignore_retweets))[0]
 
 
 def words_by_slice(posts: DataFrame, hours: int = SLICE_HOURS, ignore_retweets: bool = False) -> DataFrame:
     """``(time_slice, word, count, total_tweets)`` for every slice with tokens."""
-    counts = slice_word_counts(posts, hours, ignore_retweets)
-    totals = posts_per_slice(posts, hours, ignore_retweets)
+    counts, totals = split_slice_counts(slice_counts(posts, hours, ignore_retweets))
     return attach_slice_totals(counts, totals).select("time_slice", "word", "count", "total_tweets")
 
 
