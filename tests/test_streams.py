@@ -270,3 +270,22 @@ def test_counter_rates_job_on_table_files(spark, small_dir):
     want = expected_rates(os.path.join(small_dir, "cpu_snapshots.parquet"), os.path.join(small_dir, "memory_snapshots.parquet"))
     want = [(k, j, c, ts.replace(tzinfo=None), v) for k, j, c, ts, v in want]
     assert got and sorted(got, key=repr) == sorted(want, key=repr)
+
+
+def test_progress_survives_a_restart(spark, small_dir):
+    src = os.path.join(small_dir, "feed_lines.parquet")
+    paths = split_table(src, 3)
+    folder = staged(paths, 1)
+    out, ck = _scratch() + "/figures", _scratch() + "/ck"
+    schema = spark.read.parquet(src).schema
+
+    def run():
+        lines = read_stream(spark, folder, schema=schema, max_files=1)
+        run_available(CAP.capture_progress(lines, out, ck))
+
+    run()
+    grow(folder, paths, 3)
+    run()
+    rows = CAP.latest_progress(spark, out).collect()
+    assert len(rows) == 1 and tuple(rows[0]) == expected_progress(src)
+    assert spark.read.parquet(out).select("batch").distinct().count() == 3
