@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedstats.functions.tags import label_safe, prefix_tags, process_host, process_pid, utc_text
+from feedstats.functions.text import let
 from feedstats.operators.ordered import join_on_keys, max_before, previous_row
 
 # Tag layout of the agent's metric prefix: two fixed parts, then the run's identity.
@@ -251,21 +252,33 @@ def metric_panels(points: DataFrame) -> DataFrame:
     class_field = F.lit(None).cast("string")
     for metric, field in _CLASS_FIELDS.items():
         class_field = F.when(m == metric, F.lit(field)).otherwise(class_field)
-    panel = (
-        F.when(m.rlike(_POOL), F.concat_ws(".", F.regexp_extract(m, _POOL, 1), F.regexp_extract(m, _POOL, 2)))
-        .when(m.rlike(_GC), F.concat(F.lit("gc."), F.regexp_extract(m, _GC, 1)))
-        .when(class_field.isNotNull(), F.lit("classes"))
-        .when(m == "pending-finalization-count", F.lit("finalization"))
-    )
-    field = (
-        F.when(m.rlike(_POOL), F.regexp_extract(m, _POOL, 3))
-        .when(m.rlike(_GC), F.regexp_extract(m, _GC, 2))
-        .when(class_field.isNotNull(), class_field)
-        .when(m == "pending-finalization-count", F.lit("pending"))
+
+    def classify(g: Column) -> Column:
+        # g: the regex groups of the metric name ('' where a pattern does not match).
+        panel = (
+            F.when(g["kind"] != "", F.concat_ws(".", g["kind"], g["pool"]))
+            .when(g["gc"] != "", F.concat(F.lit("gc."), g["gc"]))
+            .when(class_field.isNotNull(), F.lit("classes"))
+            .when(m == "pending-finalization-count", F.lit("finalization"))
+        )
+        field = (
+            F.when(g["kind"] != "", g["pool_field"])
+            .when(g["gc"] != "", g["gc_field"])
+            .when(class_field.isNotNull(), class_field)
+            .when(m == "pending-finalization-count", F.lit("pending"))
+        )
+        return F.struct(panel.alias("panel"), field.alias("field"))
+
+    groups = F.struct(
+        F.regexp_extract(m, _POOL, 1).alias("kind"),
+        F.regexp_extract(m, _POOL, 2).alias("pool"),
+        F.regexp_extract(m, _POOL, 3).alias("pool_field"),
+        F.regexp_extract(m, _GC, 1).alias("gc"),
+        F.regexp_extract(m, _GC, 2).alias("gc_field"),
     )
     rows = points.select(
-        tag("jvmName").alias("jvm_name"), "ts", panel.alias("panel"), field.alias("field"), "value"
-    ).filter(F.col("panel").isNotNull())
+        tag("jvmName").alias("jvm_name"), "ts", let(groups, classify).alias("p"), "value"
+    ).select("jvm_name", "ts", "p.panel", "p.field", "value").filter(F.col("panel").isNotNull())
     wide = rows.groupBy("jvm_name", "ts", "panel").pivot("field", list(PANEL_FIELDS)).agg(F.max("value"))
     return wide.select("jvm_name", "ts", "panel", *[F.col(f).cast("double").alias(f) for f in PANEL_FIELDS])
 
