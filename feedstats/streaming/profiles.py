@@ -20,6 +20,7 @@ import sys
 
 import pandas as pd
 from pyspark import cloudpickle
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -89,8 +90,8 @@ def read_trace_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     closed = spark.read.parquet(f"{out_dir}/closed")
     try:
         flushes = spark.read.parquet(f"{out_dir}/flush")
-    except Exception:
-        return closed
+    except AnalysisException:
+        return closed  # no shutdown flush was written (no batch committed windows)
     latest = flushes.agg(F.max("batch").alias("batch"))
     flush = flushes.join(latest, "batch").drop("batch")
     keys = ["jvm", "window_start", "trace"]
