@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedstats.functions.text import let
 from feedstats.llm.common import text_or_empty, written
 from feedstats.sources.tables import load
 
@@ -19,24 +20,31 @@ LINES_PER_CHUNK = 3
 LEAST_LINES = 2
 
 
-def _with_chunks(docs: DataFrame, lines_per_chunk: int) -> DataFrame:
-    """Replaces ``text`` by ``chunks``; joined by line feeds they give the text again."""
+def _chunks(text: Column, lines_per_chunk: int) -> Column:
+    """The chunks of a text; joined by line feeds they give it again.
 
-    def ends(i: Column) -> Column:
-        rolling = F.xxhash64(F.get("hashes", i), F.get("hashes", i - 1))
-        return (F.pmod(rolling, F.lit(lines_per_chunk)) == 0) | (i == F.size("hashes") - 1)
+    The lines, their hashes and the ends of the chunks are bound once, since each is looked up for
+    every line or chunk.
+    """
 
-    def chunk(end: Column, i: Column) -> Column:
-        start = F.coalesce(F.get("ends", i - 1) + 1, F.lit(0))
-        return F.array_join(F.slice("lines", start + 1, end - start + 1), "\n")
+    def of_lines(lines: Column) -> Column:
+        return let(F.transform(lines, lambda line: F.xxhash64(line)), lambda hashes: of_hashes(lines, hashes))
 
-    return (
-        docs.withColumn("lines", F.split("text", "\n", -1))
-        .withColumn("hashes", F.transform("lines", lambda line: F.xxhash64(line)))
-        .withColumn("ends", F.filter(F.sequence(F.lit(0), F.size("hashes") - 1), ends))
-        .withColumn("chunks", F.transform("ends", chunk))
-        .drop("text", "lines", "hashes", "ends")
-    )
+    def of_hashes(lines: Column, hashes: Column) -> Column:
+        def ends_chunk(i: Column) -> Column:
+            rolling = F.xxhash64(F.get(hashes, i), F.get(hashes, i - 1))
+            return (F.pmod(rolling, F.lit(lines_per_chunk)) == 0) | (i == F.size(hashes) - 1)
+
+        return let(F.filter(F.sequence(F.lit(0), F.size(hashes) - 1), ends_chunk), lambda ends: cut(lines, ends))
+
+    def cut(lines: Column, ends: Column) -> Column:
+        def chunk(end: Column, i: Column) -> Column:
+            start = F.coalesce(F.get(ends, i - 1) + 1, F.lit(0))
+            return F.array_join(F.slice(lines, start + 1, end - start + 1), "\n")
+
+        return F.transform(ends, chunk)
+
+    return let(F.split(text, "\n", -1), of_lines)
 
 
 def remove_repeated_chunks(
@@ -55,7 +63,7 @@ def remove_repeated_chunks(
     rows = docs.select(F.col(id_col).alias("doc_id"), text_or_empty(text_col).alias("text")).withColumn(
         "key", F.xxhash64("text")
     )
-    cut = _with_chunks(rows, lines_per_chunk)
+    cut = rows.select("doc_id", "key", _chunks(F.col("text"), lines_per_chunk).alias("chunks"))
     chunks = cut.select("doc_id", "key", F.posexplode("chunks").alias("position", "chunk")).filter(
         F.col("chunk").rlike(rf"(?s)\A([^\n]*\n){{{least_lines - 1}}}") & F.col("chunk").rlike(r"[^ \t-\r]")
     )
@@ -74,17 +82,14 @@ def remove_repeated_chunks(
         .groupBy(F.col("doc_id").alias("of_id"), F.col("key").alias("of_key"))
         .agg(F.collect_set("position").alias("removed"))
     )
-    same = cut["doc_id"].eqNullSafe(removed["of_id"]) & (cut["key"] == removed["of_key"])
+    same = rows["doc_id"].eqNullSafe(removed["of_id"]) & (rows["key"] == removed["of_key"])
     gone = F.coalesce("removed", F.array().cast("array<int>"))
-    marked = cut.join(removed, same, "left").withColumn("gone", gone)
-    kept = F.filter("chunks", lambda c, i: ~F.array_contains("gone", i))
-    lost = F.filter("chunks", lambda c, i: F.array_contains("gone", i))
+    marked = rows.withColumnRenamed("text", "whole").join(removed, same, "left").withColumn("gone", gone)
+    kept = F.filter(_chunks(F.col("whole"), lines_per_chunk), lambda chunk, i: ~F.array_contains("gone", i))
+    text = F.when(F.size("gone") == 0, F.col("whole")).otherwise(F.array_join(kept, "\n"))
     return marked.select(
-        "doc_id",
-        F.array_join(kept, "\n").alias("text"),
-        F.size("gone").cast("long").alias("removed_chunks"),
-        F.aggregate(lost, F.lit(0), lambda n, c: n + F.length(c)).cast("long").alias("removed_chars"),
-    )
+        "doc_id", text.alias("text"), F.size("gone").cast("long").alias("removed_chunks"), F.length("whole").alias("chars")
+    ).select("doc_id", "text", "removed_chunks", (F.col("chars") - F.length("text")).cast("long").alias("removed_chars"))
 
 
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:

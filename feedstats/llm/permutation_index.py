@@ -1,9 +1,9 @@
 """Nearest vectors with a permutation index.
 
 A bounded sample of the vectors serves as pivots. Every vector is described by its nearest
-pivots in order of distance and posted under each of them. A query looks at the postings of
-its own nearest pivots, ranks what it finds by the footrule distance between the two pivot
-orders, and compares the vectors themselves where that distance is small.
+pivots in order of distance and posted under the first few of them. A query looks at the
+postings of its own nearest pivots, ranks what it finds by the footrule distance between the two
+pivot orders, and compares the vectors themselves where that distance is small.
 """
 
 from __future__ import annotations
@@ -21,10 +21,12 @@ from feedstats.sources.tables import load
 
 PIVOTS = 64
 # How many nearest pivots describe a vector.
-PREFIX = 10
+PREFIX = 32
+# Under how many of these it is posted.
+POSTED = 3
 # Vectors are compared exactly up to this footrule distance, as a share of the distance between
 # two vectors that have no pivot in common.
-NEAR = 0.8
+NEAR = 0.7
 NEIGHBOURS = 10
 # Most postings and most queries, on average, that one task compares with each other.
 CELL_POSTINGS = 20_000
@@ -63,17 +65,21 @@ def _describe(vectors: DataFrame, pivots: np.ndarray, prefix: int) -> DataFrame:
     return vectors.mapInPandas(order, "vec_id long, vector array<double>, pivots array<long>")
 
 
-def _compare(pivot: int, queries: pd.DataFrame, postings: pd.DataFrame, pivots: int, near: float, k: int) -> pd.DataFrame:
-    """The k nearest postings of each query, among those whose first pivot in common is ``pivot``."""
+def _compare(
+    pivot: int, queries: pd.DataFrame, postings: pd.DataFrame, pivots: int, posted: int, near: float, k: int
+) -> pd.DataFrame:
+    """The k nearest postings of each query. A vector that the query also finds under an earlier
+    pivot is left to that one."""
     ids, vectors, orders = postings["vec_id"].to_numpy(), np.stack(postings["vector"]), np.stack(postings["pivots"])
     prefix = orders.shape[1]
     places = np.full((len(orders), pivots), prefix, np.int16)
     np.put_along_axis(places, orders, np.arange(prefix, dtype=np.int16)[None], 1)
     found = []
     for query, vector, order in zip(queries["vec_id"], queries["vector"], queries["pivots"]):
-        there = places[:, order]
-        first = order[(there < prefix).argmax(1)]
-        rows = np.flatnonzero((first == pivot) & (ids != query) & (footrule(there, prefix) <= near * prefix * (prefix + 1)))
+        asked = np.isin(np.arange(pivots), order)
+        first = orders[np.arange(len(ids)), asked[orders[:, :posted]].argmax(1)]
+        rows = np.flatnonzero((first == pivot) & (ids != query))
+        rows = rows[footrule(places[rows][:, order], prefix) <= near * prefix * (prefix + 1)]
         scores = np.sqrt(((vectors[rows] - vector) ** 2).sum(1))
         best = np.lexsort((ids[rows], scores))[:k]
         found.append(pd.DataFrame({"query_id": query, "vec_id": ids[rows][best], "score": scores[best]}))
@@ -86,6 +92,7 @@ def nearest_vectors(
     k: int = NEIGHBOURS,
     pivots: int = PIVOTS,
     prefix: int = PREFIX,
+    posted: int = POSTED,
     near: float = NEAR,
 ) -> DataFrame:
     """query_id, rank, vec_id, score: the k nearest other vectors found for each query.
@@ -102,29 +109,30 @@ def nearest_vectors(
     prefix = min(prefix, len(centres))
     described = written(_describe(vectors, centres, prefix), "vector-orders").withColumn("is_query", queries)
 
-    # One row per pivot: how many cells its postings and its queries are dealt to.
-    counts = described.select(F.explode("pivots").alias("pivot"), "is_query").groupBy("pivot")
-    sizes = {r.pivot: r for r in counts.agg(F.count(F.lit(1)).alias("n"), F.count_if("is_query").alias("q")).collect()}
+    # Every vector under its first pivots, every query under all of its pivots.
+    listed = described.select("vec_id", "vector", "pivots", F.explode(F.slice("pivots", 1, posted)).alias("pivot"))
+    asking = described.filter("is_query").select("vec_id", "vector", "pivots", F.explode("pivots").alias("pivot"))
+    sizes = [{r.pivot: r["count"] for r in rows.groupBy("pivot").count().collect()} for rows in (listed, asking)]
 
-    def parts(column: str, most: int) -> Column:
-        wanted = [-(-sizes[p][column] // most) if p in sizes else 1 for p in range(len(centres))]
-        return F.get(F.array(*[F.lit(max(1, n)) for n in wanted]), F.col("pivot").cast("int"))
+    def parts(rows: int, most: int) -> Column:
+        """To how many tasks a pivot's postings (0) or queries (1) are dealt."""
+        wanted = [max(1, -(-sizes[rows].get(p, 0) // most)) for p in range(len(centres))]
+        return F.get(F.array(*map(F.lit, wanted)), F.col("pivot").cast("int")).cast("long")
 
-    posted = described.select("vec_id", "vector", "pivots", "is_query", F.explode("pivots").alias("pivot"))
-    own = F.xxhash64("vec_id")
-    of_posting, of_query = F.pmod(own, parts("n", CELL_POSTINGS)), F.pmod(own, parts("q", CELL_QUERIES))
+    posting_parts, query_parts = parts(0, CELL_POSTINGS), parts(1, CELL_QUERIES)
 
     def every(count: Column) -> Column:
-        return F.explode(F.sequence(F.lit(0), count - 1)).cast("long")
+        return F.explode(F.sequence(F.lit(0).cast("long"), count - 1))
 
-    postings = posted.withColumn("part", of_posting).withColumn("query_part", every(parts("q", CELL_QUERIES)))
-    asked = posted.filter("is_query").withColumn("query_part", of_query).withColumn("part", every(parts("n", CELL_POSTINGS)))
+    own = F.xxhash64("vec_id")
+    postings = listed.withColumn("part", F.pmod(own, posting_parts)).withColumn("query_part", every(query_parts))
+    asked = asking.withColumn("query_part", F.pmod(own, query_parts)).withColumn("part", every(posting_parts))
     cell = ["pivot", "part", "query_part"]
 
     def compare(key: tuple, queries: pd.DataFrame, postings: pd.DataFrame) -> pd.DataFrame:
         if queries.empty or postings.empty:
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-        return _compare(key[0], queries, postings, len(centres), near, k)
+        return _compare(key[0], queries, postings, len(centres), posted, near, k)
 
     found = asked.groupBy(*cell).cogroup(postings.groupBy(*cell)).applyInPandas(
         compare, "query_id long, vec_id long, score double"

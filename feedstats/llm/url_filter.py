@@ -41,11 +41,13 @@ def split_url(url: Column) -> tuple[Column, Column]:
 
 
 def _positions(first: np.ndarray, second: np.ndarray, level: int, bits: int) -> np.ndarray:
-    """The bits of each key, one row per hash."""
-    start = first.astype(np.uint64) * np.uint64(2 * level + 1)
-    step = second.astype(np.uint64) | np.uint64(1)
-    mixed = start + np.arange(1, HASHES + 1, dtype=np.uint64)[:, None] * step
-    return (mixed ^ (mixed >> np.uint64(29))) % np.uint64(bits)
+    """The bits of each key, one row per hash. Every level hashes anew, so that keys mistaken by
+    one filter are no likelier to be mistaken by the next."""
+    turn = np.arange(1, HASHES + 1, dtype=np.uint64)[:, None] + np.uint64(level * HASHES)
+    mixed = first.astype(np.uint64) + turn * (second.astype(np.uint64) | np.uint64(1))
+    for factor in (0xBF58476D1CE4E5B9, 0x94D049BB133111EB):
+        mixed = (mixed ^ (mixed >> np.uint64(30))) * np.uint64(factor)
+    return (mixed ^ (mixed >> np.uint64(31))) % np.uint64(bits)
 
 
 class Cascade:
