@@ -3,7 +3,8 @@
 A document's set are the hashes of its distinct four-word shingles. Two sets of similar size
 that reach the similarity can differ in a limited number of elements only. The range of hash
 values is therefore divided into so many segments that two such sets must agree in one of them
-(the pigeonhole principle), and documents that agree in a segment are compared.
+(the pigeonhole principle), and documents that agree in a segment are compared: first by small
+sketches, from which the least possible number of differences follows, then exactly.
 
 Documents are joined by size band, since the number of segments depends on the size. A segment
 can count twice when it is also posted with each one of its elements left out: then it covers
@@ -16,11 +17,11 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable, Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 from xxhash import xxh3_64_digest
@@ -36,7 +37,7 @@ BAND_RATIO = 1.3
 WEAK_SEGMENT = 8
 # Rounds in which groups of near copies are drawn together, and documents per round that each
 # one is compared with.
-ROUNDS = 4
+ROUNDS = 2
 LEADERS = 3
 
 ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -129,6 +130,19 @@ def segment_keys(elements: np.ndarray, percent: int = PERCENT) -> np.ndarray:
     return _mixed(np.concatenate(keys)) if keys else np.zeros(0, np.uint64)
 
 
+SKETCH = 8  # words of 64 bits
+
+
+def sketch(elements: np.ndarray) -> np.ndarray:
+    """For each of 512 parts of the hash range, whether it holds an odd number of elements.
+
+    An element that only one of two sets has changes one bit, so sets differ in at least as many
+    elements as their sketches differ in bits.
+    """
+    parts = np.bincount((elements >> np.uint64(55)).astype(np.int64), minlength=64 * SKETCH)
+    return np.packbits(parts.astype(np.uint8) & 1).view(np.int64)
+
+
 Batches = Iterator[pa.RecordBatch]
 # Keys that are handed to Spark at a time.
 POSTED_KEYS = 100_000
@@ -139,17 +153,18 @@ def _longs(array: np.ndarray) -> pa.Array:
 
 
 def _describe(words: int) -> Callable[[Batches], Batches]:
-    """doc_id, number of shingles and a 128-bit digest of the set."""
+    """doc_id, number of shingles, a 128-bit digest of the set and its sketch."""
 
     def describe(batches: Batches) -> Batches:
         for batch in batches:
-            sizes, digests = [], []
+            sizes, digests, sketches = [], [], []
             for text in batch.column(1):
                 elements = shingles(text.as_py(), words)
                 sizes.append(len(elements))
                 digests.append(hashlib.blake2b(elements.tobytes(), digest_size=16).digest())
-            columns = [batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "digest"])
+                sketches.append(sketch(elements))
+            columns = [pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(sketches, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["doc_id", "n_shingles", "digest", "sketch"])
 
     return describe
 
@@ -204,11 +219,23 @@ def _compare(batches: Batches) -> Batches:
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *counts], ["a", "b", "common", "total"])
 
 
-def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pairs (a, b) with their common and total elements, written."""
+def _within_reach(a: str, b: str, percent: int) -> Column:
+    """Whether the sketches of two nodes leave it possible that they reach the similarity."""
+    bits = [F.bit_count(F.col(f"{a}.word{i}").bitwiseXOR(F.col(f"{b}.word{i}"))) for i in range(SKETCH)]
+    most = F.expr(f"({a}.size + {b}.size) * {100 - percent} div {100 + percent}")
+    return reduce(Column.__add__, bits) <= most
+
+
+def _links(pairs: DataFrame, sketches: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) of nodes that reach the similarity, written."""
+    near = pairs.join(sketches.alias("x"), F.col("a") == F.col("x.node")).join(
+        sketches.alias("y"), F.col("b") == F.col("y.node")
+    )
+    near = near.filter(_within_reach("x", "y", percent)).select("a", "b")
     first, second = (sets.select(F.col("node").alias(n), F.col("elements").alias(f"of_{n}")) for n in "ab")
-    rows = pairs.join(first, "a").join(second, "b").select("a", "b", "of_a", "of_b")
-    return written(rows.mapInArrow(_compare, "a long, b long, common long, total long"), "compared")
+    rows = near.join(first, "a").join(second, "b").select("a", "b", "of_a", "of_b")
+    compared = rows.mapInArrow(_compare, "a long, b long, common long, total long")
+    return written(compared.filter(F.col("common") * 100 >= F.col("total") * percent).select("a", "b"), "similar")
 
 
 def _labelled(rows: DataFrame, labels: DataFrame, node: str, label: str) -> DataFrame:
@@ -241,39 +268,20 @@ def _drawn_together(posted: DataFrame, labels: DataFrame, seed: int) -> DataFram
     return best.select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct()
 
 
-def _remaining_pairs(posted: DataFrame, labels: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """All pairs of different components that can still be linked.
+def _remaining_pairs(posted: DataFrame, labels: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """All pairs of nodes of different components that share a key and can be similar.
 
-    Components that share a key are compared by one node each, their centres. Jaccard distance is
-    a metric: two nodes are at least as far apart as their centres, less their own distances to
-    these. Only pairs that this leaves within reach are returned.
+    Sketches are compared within the join, which therefore returns few pairs beside the similar
+    ones.
     """
     rows = _labelled(posted, labels, "node", "component")
-    groups = rows.select("key", "component").distinct()
-    other = groups.withColumnRenamed("component", "other")
-    meeting = written(
-        groups.join(other, "key").filter("component < other").select("component", "other").distinct(), "meeting"
-    )
-    centres = _compared(meeting.select(F.col("component").alias("a"), F.col("other").alias("b")), sets)
-    members = labels.join(meeting.selectExpr("explode(array(component, other)) as component").distinct(), "component")
-    apart = 1 - F.col("common") / F.col("total")
-    spread = _compared(members.filter("node != component").select(F.col("component").alias("a"), F.col("node").alias("b")), sets)
-    spread = spread.select(F.col("a").alias("centre"), F.col("b").alias("node"), apart.alias("radius"))
-    centre_itself = meeting.selectExpr("explode(array(component, other)) as centre").distinct()
-    spread = written(spread.unionByName(centre_itself.selectExpr("centre", "centre as node", "0D as radius")), "spread")
-    reach = 1 - percent / 100 + 1e-9
-    widest = spread.groupBy("centre").agg(F.max("radius").alias("widest"))
-    near = (
-        centres.select("a", "b", apart.alias("apart"))
-        .join(widest.select(F.col("centre").alias("a"), F.col("widest").alias("wide_a")), "a")
-        .join(widest.select(F.col("centre").alias("b"), F.col("widest").alias("wide_b")), "b")
-        .filter(F.col("apart") - F.col("wide_a") - F.col("wide_b") <= reach)
+    several = rows.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    rows = written(
+        rows.join(several.filter("low != high").select("key"), "key", "left_semi").join(sketches, "node"), "open-keys"
     )
-    of_a = spread.select(F.col("centre").alias("a"), F.col("node").alias("x"), F.col("radius").alias("radius_x"))
-    of_b = spread.select(F.col("centre").alias("b"), F.col("node").alias("y"), F.col("radius").alias("radius_y"))
-    near = near.join(of_a, "a").filter(F.col("apart") - F.col("radius_x") - F.col("wide_b") <= reach)
-    near = near.join(of_b, "b").filter(F.col("apart") - F.col("radius_x") - F.col("radius_y") <= reach)
-    return near.select(F.col("x").alias("a"), F.col("y").alias("b"))
+    apart = (F.col("x.key") == F.col("y.key")) & (F.col("x.component") < F.col("y.component"))
+    pairs = rows.alias("x").join(rows.alias("y"), apart & _within_reach("x", "y", percent))
+    return pairs.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
 
 
 def near_duplicates(
@@ -287,11 +295,14 @@ def near_duplicates(
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     described = written(
-        texts.mapInArrow(_describe(words), "doc_id long, n_shingles long, digest binary"), "shingle-sets"
+        texts.mapInArrow(_describe(words), "doc_id long, n_shingles long, digest binary, sketch array<long>"),
+        "shingle-sets",
     )
     # Documents with equal sets are one node, named by the smallest id.
     equal = described.filter("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("node"))
     nodes = written(described.join(equal, "digest", "left").select("doc_id", "n_shingles", "node"), "nodes")
+    words_of = [F.get("sketch", F.lit(i)).alias(f"word{i}") for i in range(SKETCH)]
+    sketches = described.filter("n_shingles > 0").select(F.col("doc_id").alias("node"), F.col("n_shingles").alias("size"), *words_of)
 
     # Only keys under which several documents are posted matter.
     keys = texts.mapInArrow(_post(words, percent), "doc_id long, key long")
@@ -306,18 +317,13 @@ def near_duplicates(
         texts.join(wanted, "doc_id", "left_semi").mapInArrow(_sets(words), "node long, elements binary"), "sets"
     )
 
-    linked = F.col("common") * 100 >= F.col("total") * percent
     same_id = nodes.filter("node is not null and node != doc_id").select(F.col("node").alias("a"), F.col("doc_id").alias("b"))
-    links = None
+    links = same_id.limit(0)
     labels = posted.select("node", F.col("node").alias("component")).limit(0)
     for seed in range(ROUNDS):
-        found = _compared(_drawn_together(posted, labels, seed), sets).filter(linked).select("a", "b")
-        if found.isEmpty():
-            break
-        links = found if links is None else links.union(found)
+        links = links.union(_links(_drawn_together(posted, labels, seed), sketches, sets, percent))
         labels = connected_components(links)
-    found = _compared(_remaining_pairs(posted, labels, sets, percent), sets).filter(linked).select("a", "b")
-    links = found if links is None else links.union(found)
+    links = links.union(_links(_remaining_pairs(posted, labels, sketches, percent), sketches, sets, percent))
     labels = connected_components(links.union(same_id))
     return _labelled(nodes, labels, "doc_id", "component_id").select("doc_id", "n_shingles", "component_id")
 
