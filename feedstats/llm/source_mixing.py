@@ -90,11 +90,8 @@ def _block_plan(targets: DataFrame, block_words: int, min_blocks: int) -> DataFr
     high = F.sum("slots").over(ordered.rowsBetween(W.unboundedPreceding, 0)) / total
     plan = plan.withColumn("high", high).withColumn("all_slots", total)
     last = F.lead("number").over(ordered).isNull()
-    return (
-        plan.withColumn("low", F.coalesce(F.lag("high").over(ordered), F.lit(0.0)))
-        .withColumn("high", F.when(last, F.lit(1.0)).otherwise(F.col("high")))
-        .withColumn("short", F.expr("source_size div blocks"))
-        .withColumn("longer", F.expr("source_size % blocks"))
+    return plan.withColumn("low", F.coalesce(F.lag("high").over(ordered), F.lit(0.0))).withColumn(
+        "high", F.when(last, F.lit(1.0)).otherwise(F.col("high"))
     )
 
 
@@ -137,26 +134,26 @@ def schedule(
 
     key = F.xxhash64("row_id", F.lit("shuffle"))
     numbered = sizes.filter("size > 0").join(
-        plan.select("number", "source", "short", "longer"), sizes["source"].eqNullSafe(plan["source"])
+        plan.select("number", "source", "source_size", "blocks"), sizes["source"].eqNullSafe(plan["source"])
     )
     docs = _running(
-        numbered.select("row_id", "size", "number", "short", "longer", key.alias("key")).withColumn(
+        numbered.select("row_id", "size", "number", "source_size", "blocks", key.alias("key")).withColumn(
             "part", F.shiftrightunsigned("key", 54)
         ),
         F.col("size"),
         ["key", "row_id"],
     )
 
+    # Block b begins at the word b * source_size / blocks, rounded down; the products can exceed
+    # the range of a long.
+    def begin(block: str) -> Column:
+        return F.expr(f"cast({block} as decimal(19)) * source_size div blocks")
+
     def block_at(word: str) -> Column:
-        return F.expr(
-            f"if({word} < longer * (short + 1), ({word}) div (short + 1),"
-            f" longer + ({word} - longer * (short + 1)) div short)"
-        )
+        return F.expr(f"(cast({word} + 1 as decimal(19)) * blocks - 1) div source_size")
 
     parts = docs.withColumn("block", F.explode(F.sequence(block_at("before"), block_at("before + size - 1"))))
-    parts = parts.withColumn("from", F.expr("block * short + least(block, longer)")).withColumn(
-        "to", F.expr("`from` + short + if(block < longer, 1, 0)")
-    )
+    parts = parts.withColumn("from", begin("block")).withColumn("to", begin("block + 1"))
     parts = parts.select(
         "number",
         "block",
