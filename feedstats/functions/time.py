@@ -36,17 +36,6 @@ def _fields(created_at: Column, parts: Column) -> dict[str, Column]:
     }
 
 
-def wall_clock(created_at: Column) -> Column:
-    """``timestamp_ntz`` of the wall-clock time in ``created_at``; null if unparsable."""
-
-    def parsed(parts: Column) -> Column:
-        f = _fields(created_at, parts)
-        stamp = F.try_make_timestamp_ntz(f["year"], f["month"], f["day"], f["hour"], f["minute"], f["second"])
-        return F.when(f["valid"], stamp)
-
-    return let(F.split(created_at, " "), parsed)
-
-
 def time_slice(created_at: Column, hours: int) -> Column:
     """Label ``'yyyy-MM-dd HH:mm - yyyy-MM-dd HH:mm'`` of the ``hours``-long slice of the day.
 

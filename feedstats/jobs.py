@@ -131,6 +131,17 @@ def active_authors(spark, tables_dir):
     return R.active_authors(_posts(spark, tables_dir))
 
 
+def latest_post_versions(spark, tables_dir):
+    """One row per post, its latest delivery; the kept posts are also written whole."""
+    latest = P.latest_post_versions(_posts(spark, tables_dir))
+    out = new_output_dir(spark, "latest-posts")
+    latest.write.parquet(out)
+    return spark.read.schema(latest.schema).parquet(out).select(
+        "id", "created_at", "text", "lang", F.col("user.id").alias("user_id"),
+        F.col("user.screen_name").alias("screen_name"), "retweet_count", "favorite_count", "deliveries",
+    )
+
+
 def word_counts(spark, tables_dir):
     """Occurrences of every token, retweets resolved."""
     return R.word_counts(_posts(spark, tables_dir))
@@ -163,7 +174,8 @@ def words_by_slice(spark, tables_dir):
 
 def top_words_per_slice(spark, tables_dir):
     """The 20 most frequent words of each 6-hour slice."""
-    counts, totals = R.split_slice_counts(R.slice_counts(_posts(spark, tables_dir), SLICE_HOURS))
+    posts = _posts(spark, tables_dir)
+    counts, totals = R.slice_word_counts(posts, SLICE_HOURS), R.posts_per_slice(posts, SLICE_HOURS)
     return R.top_words_per_slice(counts, TOP, totals)
 
 
@@ -172,6 +184,11 @@ def top_authors_per_word(spark, tables_dir):
     return R.top_authors_per_word(R.word_author_counts(_posts(spark, tables_dir)), AUTHORS_PER_WORD)
 
 
+def nest_authors_per_word(spark, tables_dir):
+    """One row per word with its five most frequent authors, the most frequent words first."""
+    return R.nest_authors_per_word(top_authors_per_word(spark, tables_dir))
+
+
 def top_words(spark, tables_dir):
     """The 20 most frequent words."""
     return R.ranked(word_counts(spark, tables_dir), "count", "word", TOP)
@@ -194,7 +211,8 @@ def nest_rankings(spark, tables_dir):
 
 def hashtag_trends_per_slice(spark, tables_dir):
     """The 10 most frequent hashtags of each 6-hour slice."""
-    counts, totals = R.split_slice_counts(R.slice_counts(_posts(spark, tables_dir), SLICE_HOURS))
+    posts = _posts(spark, tables_dir)
+    counts, totals = R.slice_word_counts(posts, SLICE_HOURS), R.posts_per_slice(posts, SLICE_HOURS)
     return R.hashtag_trends_per_slice(counts, 10, totals)
 
 
@@ -300,7 +318,15 @@ def expand_gauge_batches(spark, tables_dir):
     points = M.expand_gauge_batches(load(spark, tables_dir, "gauge_batches"))
     out = new_output_dir(spark, "gauge-points")
     MT.write_metric_table(points, out)
-    return MT.read_metric_table(spark, out).select("ts", "metric", "flat_metric", "value", "pid", "hostname")
+    return MT.read_metric_table(spark, out, points.schema).select("ts", "metric", "flat_metric", "value", "pid", "hostname")
+
+
+def tag_gauge_points(spark, tables_dir):
+    """Gauge batches as metric points whose prefix, unsplit, is one tag; written as a table."""
+    points = M.tag_gauge_points(load(spark, tables_dir, "gauge_batches"))
+    out = new_output_dir(spark, "tagged-gauges")
+    MT.write_metric_table(points, out)
+    return MT.read_metric_table(spark, out, points.schema)
 
 
 def tag_from_prefix(spark, tables_dir):
@@ -369,7 +395,7 @@ def snapshot_gauge_points(spark, tables_dir):
     points = M.snapshot_points(load(spark, tables_dir, "memory_snapshots"), load(spark, tables_dir, "cpu_snapshots"))
     out = new_output_dir(spark, "snapshot-points")
     MT.write_metric_table(points, out)
-    return MT.read_metric_table(spark, out).select("jvm", "ts", "metric", "value")
+    return MT.read_metric_table(spark, out, points.schema).select("jvm", "ts", "metric", "value")
 
 
 def export_series(spark, tables_dir):
@@ -427,7 +453,7 @@ def sample_trace_points(spark, tables_dir):
     points = SM.sample_trace_points(_samples(spark, tables_dir))
     out = new_output_dir(spark, "trace-points")
     MT.write_metric_table(points, out)
-    return MT.read_metric_table(spark, out).select("jvm", "ts", "metric", "value")
+    return MT.read_metric_table(spark, out, points.schema).select("jvm", "ts", "metric", "value")
 
 
 # -- stored trace points ---------------------------------------------------------------------
@@ -575,6 +601,14 @@ def capture_stream(spark, tables_dir):
     return CAP.read_archive(spark, f"{base}/archive")
 
 
+def capture_sample_stream(spark, tables_dir):
+    """Archive a 10% sample of the feed's complete posts, exactly once, and return the archive."""
+    base = new_output_dir(spark, "capture-sample")
+    lines = read_stream(spark, table_path(tables_dir, "feed_lines"))
+    run_available(CAP.capture_stream(lines, f"{base}/archive", f"{base}/checkpoint", sample=SAMPLE_FRACTION))
+    return CAP.read_archive(spark, f"{base}/archive")
+
+
 def capture_progress(spark, tables_dir):
     """Running figures of the capture after the whole feed has been read."""
     base = new_output_dir(spark, "capture-progress")
@@ -598,7 +632,7 @@ def stream_counter_rates(spark, tables_dir):
     cpu = read_stream(spark, table_path(tables_dir, "cpu_snapshots"))
     memory = read_stream(spark, table_path(tables_dir, "memory_snapshots"))
     run_available(SPR.stream_counter_rates(cpu, memory, f"{base}/rates", f"{base}/checkpoint"))
-    return spark.read.parquet(f"{base}/rates").select("kind", "jvm", "collector", "ts", "value")
+    return spark.read.schema(SPR.RATE_COLUMNS).parquet(f"{base}/rates").select("kind", "jvm", "collector", "ts", "value")
 
 
 def stream_words_by_slice(spark, tables_dir):

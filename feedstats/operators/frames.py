@@ -20,9 +20,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedstats.operators.ordered import join_on_keys
+from feedstats.session import new_output_dir
 
-# Line ``stack count`` or ``stack count count``: text, whitespace, a count at the end.
-_COUNTED = "^(.*)\\s+?(\\d+(?:\\.\\d*)?)\\z"
+# A line ends in one white-space character and a count, optionally with a fraction.
+_COUNTED = r"(?s)^(.*)\s(\d+(?:\.\d*)?)\z"
 MIN_SHARE = 0.1 / 1180
 
 
@@ -38,7 +39,8 @@ def parse_folded(lines: DataFrame) -> DataFrame:
     stack = F.when(two, F.regexp_extract(head, _COUNTED, 1)).otherwise(head)
     baseline = F.when(two, F.regexp_extract(head, _COUNTED, 2).cast("double"))
     stack = F.translate(stack, "<>", "()")
-    frames = F.split(F.regexp_replace(stack, ";+$", ""), ";", -1)
+    stack = F.regexp_replace(stack, ";+\\z", "")
+    frames = F.when(stack == "", F.array().cast("array<string>")).otherwise(F.split(stack, ";", -1))
     return lines.select(
         "profile",
         valid.alias("valid"),
@@ -124,9 +126,18 @@ def callers_frame_totals(stacks: DataFrame) -> DataFrame:
 
 
 def stack_offsets(merged: DataFrame, partitions: int | None = None) -> DataFrame:
-    """``start`` of every merged stack: samples of the profile's stacks sorted before it."""
-    n = partitions or merged.sparkSession.sparkContext.defaultParallelism
-    ranged = merged.repartitionByRange(n, "profile", "frames").withColumn("_part", F.spark_partition_id())
+    """``start`` of every merged stack: samples of the profile's stacks sorted before it.
+
+    The stacks are written with the number of their range, since the sums within ranges and those
+    of whole ranges have to come from the same division into ranges.
+    """
+    spark = merged.sparkSession
+    by = ("profile", "frames")
+    ranged = merged.repartitionByRange(partitions, *by) if partitions else merged.repartitionByRange(*by)
+    ranged = ranged.withColumn("_part", F.spark_partition_id())
+    path = new_output_dir(spark, "stack-ranges")
+    ranged.write.parquet(path)
+    ranged = spark.read.schema(ranged.schema).parquet(path)
     local = Window.partitionBy("profile", "_part").orderBy("frames").rowsBetween(Window.unboundedPreceding, -1)
     ranged = ranged.withColumn("_local", F.coalesce(F.sum("samples").over(local), F.lit(0.0)))
     parts = ranged.groupBy("profile", "_part").agg(F.sum("samples").alias("_part_total"))

@@ -54,6 +54,17 @@ def expand_gauge_batches(batches: DataFrame) -> DataFrame:
     )
 
 
+def tag_gauge_points(batches: DataFrame) -> DataFrame:
+    """Gauges as stored metric points when no tag mapping is given: the whole prefix is one tag."""
+    jvm = F.col("jvm")
+    tags = {"prefix": F.col("prefix"), "pid": process_pid(jvm), "hostname": process_host(jvm), "jvmName": jvm}
+    pairs = F.create_map(*[x for name, value in tags.items() for x in (F.lit(name), value)])
+    given = F.map_filter(pairs, lambda _, value: value.isNotNull())
+    return batches.select("ts", given.alias("tags"), F.explode("gauges").alias("metric", "value")).select(
+        "metric", "ts", "value", "tags"
+    )
+
+
 def tag_from_prefix(prefixes: DataFrame, mapping: str = DEFAULT_MAPPING) -> DataFrame:
     """Tags of every distinct prefix from the dotted mapping; unequal lengths are an error."""
     tags = prefix_tags(F.col("prefix"), mapping, list(RUN_TAGS))

@@ -75,31 +75,34 @@ def with_tokens(df: DataFrame, column: str = "tokens") -> DataFrame:
     return df.withColumn(column, content_tokens(df.sparkSession))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a batch input read as fewer partitions than the cluster has cores.
+def latest_post_versions(posts: DataFrame) -> DataFrame:
+    """One whole row per post id, its latest delivery, and ``deliveries``, the rows of that id.
 
-    A small file with one row group is scanned by one task; tokenizing is costly per row,
-    so such inputs are redistributed first. Large inputs already have many partitions and
-    are left alone (no extra shuffle).
+    Counts only grow, so the latest delivery is the one with the most retweets, then favorites;
+    rows that still tie are told apart by their contents. Rows are ranked before they are
+    brought together, so a post that was delivered very often is one row per task.
     """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    version = F.struct(
+        "retweet_count", "favorite_count", "text", "created_at", "lang",
+        F.col("user.screen_name").alias("screen_name"), F.col("user.id").alias("user_id"),
+    )
+    latest = posts.groupBy("id").agg(
+        F.max_by(F.struct(*posts.columns), version).alias("post"), F.count(F.lit(1)).alias("deliveries")
+    )
+    return latest.select("post.*", "deliveries")
 
 
 def post_tokens(df: DataFrame, ignore_retweets: bool = False) -> DataFrame:
     """Posts ready for word reports: malformed rows dropped, retweets resolved, tokenized."""
     cleaned = df.transform(drop_malformed).transform(drop_retweets, ignore_retweets)
-    return spread(cleaned).transform(with_tokens)
+    return cleaned.transform(with_tokens)
 
 
 def explode_tokens(df: DataFrame, keep: list, column: str = "tokens", alias: str = "word") -> DataFrame:
     """One row per token, keeping the ``keep`` columns.
 
-    ``explode_outer`` plus a null filter rather than ``explode``: for ``explode`` the
-    optimizer infers a non-empty-array filter and pushes it below the repartition in
-    ``spread``, which would tokenize every post twice.
+    ``explode_outer`` plus a null filter rather than ``explode``: for ``explode`` the optimizer
+    infers a filter on the array's size, for which every post would be tokenized twice.
     """
     return df.select(*keep, F.explode_outer(column).alias(alias)).filter(F.col(alias).isNotNull())
 

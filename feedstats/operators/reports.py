@@ -23,6 +23,7 @@ from feedstats.operators.posts import (
 )
 
 SLICE_HOURS = 6
+SKETCHES_MERGED = 256
 
 
 def _author() -> Column:
@@ -32,13 +33,12 @@ def _author() -> Column:
 # -- ranking helpers ---------------------------------------------------------------------
 
 def top_k(df: DataFrame, order: list[Column], k: int, rank: str = "rank") -> DataFrame:
-    """First ``k`` rows by ``order`` with a 1-based ``rank``; ``k=None`` ranks everything.
+    """First ``k`` rows by ``order`` with a 1-based ``rank``.
 
     The limit is applied first (a bounded top-k, no global sort), so the final numbering
     runs over at most ``k`` rows.
     """
-    limited = df.orderBy(*order) if k is None else df.orderBy(*order).limit(k)
-    return limited.withColumn(rank, F.row_number().over(Window.orderBy(*order)))
+    return df.orderBy(*order).limit(k).withColumn(rank, F.row_number().over(Window.orderBy(*order)))
 
 
 def top_per_group(
@@ -133,32 +133,16 @@ def attach_slice_totals(slice_words: DataFrame, totals: DataFrame) -> DataFrame:
     return slice_words.join(totals, "time_slice", "inner")
 
 
-def slice_counts(posts: DataFrame, hours: int = SLICE_HOURS, ignore_retweets: bool = False) -> DataFrame:
-    """``(time_slice, word, count)`` plus one row per slice with a null word: its post total.
-
-    Counting both in one aggregation means the posts are read and tokenized once.
-    """
-    tokens = assign_time_slices(post_tokens(posts, ignore_retweets), hours).filter(F.col("time_slice").isNotNull())
-    words = F.concat(F.array(F.lit(None).cast("string")), F.col("tokens"))
-    rows = tokens.select("time_slice", F.explode_outer(words).alias("word"))
-    return rows.groupBy("time_slice", "word").agg(F.count(F.lit(1)).alias("count"))
-
-
-def split_slice_counts(counts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(word counts, slice totals)`` from ``slice_counts``."""
-    words = counts.filter(F.col("word").isNotNull())
-    totals = counts.filter(F.col("word").isNull()).select("time_slice", F.col("count").alias("total_tweets"))
-    return words, totals
-
-
 def slice_word_counts(posts: DataFrame, hours: int = SLICE_HOURS, ignore_retweets: bool = False) -> DataFrame:
     """``(time_slice, word, count)`` for every slice with tokens."""
-    return split_slice_counts(slice_counts(posts, hours, ignore_retweets))[0]
+    rows = token_rows(posts, ignore_retweets, hours).filter(F.col("time_slice").isNotNull())
+    return rows.groupBy("time_slice", "word").agg(F.count(F.lit(1)).alias("count"))
 
 
 def words_by_slice(posts: DataFrame, hours: int = SLICE_HOURS, ignore_retweets: bool = False) -> DataFrame:
     """``(time_slice, word, count, total_tweets)`` for every slice with tokens."""
-    counts, totals = split_slice_counts(slice_counts(posts, hours, ignore_retweets))
+    counts = slice_word_counts(posts, hours, ignore_retweets)
+    totals = posts_per_slice(posts, hours, ignore_retweets)
     return attach_slice_totals(counts, totals).select("time_slice", "word", "count", "total_tweets")
 
 
@@ -187,6 +171,13 @@ def nest_rankings(ranked: DataFrame) -> DataFrame:
     ).select("time_slice", "total_tweets", "words")
 
 
+def nest_authors_per_word(ranked: DataFrame) -> DataFrame:
+    """One row per word holding ``array<struct<rank, screen_name, count>>`` in rank order, the most
+    frequent words first."""
+    authors = F.sort_array(F.collect_list(F.struct("rank", "screen_name", "count")))
+    return ranked.groupBy("word", "total").agg(authors.alias("authors")).orderBy(F.desc("total"), "word")
+
+
 # -- estimates ---------------------------------------------------------------------------
 
 def sketch_size(error: float) -> int:
@@ -200,12 +191,14 @@ def sketch_size(error: float) -> int:
 def approx_top_words(posts: DataFrame, k: int = 20, error: float = 0.001) -> DataFrame:
     """``(word, estimate)`` of the ``k`` most frequent tokens, each within ``error`` x N.
 
-    One frequent-items sketch per partition, merged map-side: memory is bounded by the
-    sketch size whatever the vocabulary.
+    Every task counts in one frequent-items sketch of bounded size. Sketches are merged in groups
+    of tasks first, then the groups' sketches.
     """
-    top = token_rows(posts).agg(
-        F.expr(f"approx_top_k(word, {int(k)}, {sketch_size(error)})").alias("top")
-    )
+    size = sketch_size(error)
+    tasks = token_rows(posts).withColumn("tasks", F.floor(F.spark_partition_id() / SKETCHES_MERGED))
+    groups = tasks.groupBy("tasks").agg(F.expr(f"approx_top_k_accumulate(word, {size})").alias("sketch"))
+    merged = groups.agg(F.expr(f"approx_top_k_combine(sketch, {size})").alias("sketch"))
+    top = merged.select(F.expr(f"approx_top_k_estimate(sketch, {int(k)})").alias("top"))
     return top.select(F.inline("top")).select(F.col("item").alias("word"), F.col("count").cast("bigint").alias("estimate"))
 
 
@@ -219,16 +212,6 @@ def approx_distinct_authors_per_slice(posts: DataFrame, hours: int = SLICE_HOURS
 
 # -- author reports ----------------------------------------------------------------------
 
-# Rows per author screen name over the registered ``posts`` view; neither malformed rows
-# nor retweets are removed.
-ACTIVE_AUTHORS_SQL = """
-SELECT user.screen_name AS screen_name, count(*) AS total_count
-FROM posts
-WHERE user.screen_name IS NOT NULL
-GROUP BY user.screen_name
-"""
-
-
 def active_authors(posts: DataFrame) -> DataFrame:
     """``(screen_name, total_count)``: archived rows per non-null author screen name."""
     return (

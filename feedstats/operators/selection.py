@@ -12,11 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedstats.functions.text import let
 from feedstats.operators.posts import drop_malformed, with_tokens
 
-# Above this many literal values a followed-id list is joined instead of inlined.
-INLINE_IDS = 1000
-
 
 def phrase_words(phrase: str) -> list[str]:
     return [w for w in phrase.lower().split(" ") if w]
@@ -42,9 +40,14 @@ def first_matching_phrase(terms_col: Column, phrases: Sequence[str]) -> Column:
 
 
 def match_terms(posts: DataFrame, phrases: Sequence[str], column: str = "phrase") -> DataFrame:
-    """Rows matching a tracked phrase, with the first matching phrase in ``column``."""
+    """Rows matching a tracked phrase, with the first matching phrase in ``column``.
+
+    The phrase comes out of a generator, below which the null filter cannot be moved: so each
+    post is tokenized once.
+    """
     tokens = with_tokens(drop_malformed(posts), "_tokens")
-    matched = tokens.withColumn(column, first_matching_phrase(terms(F.col("_tokens")), phrases))
+    phrase = let(terms(F.col("_tokens")), lambda words: first_matching_phrase(words, phrases))
+    matched = tokens.select("*", F.explode_outer(F.array(phrase)).alias(column))
     return matched.filter(F.col(column).isNotNull()).drop("_tokens")
 
 
@@ -54,11 +57,7 @@ def match_authors(posts: DataFrame, follow: Sequence[int] | DataFrame) -> DataFr
     if isinstance(follow, DataFrame):
         ids = follow.select(F.col(follow.columns[0]).alias("_uid")).distinct()
         return posts.join(ids, uid == F.col("_uid"), "left_semi")
-    follow = list(follow)
-    if len(follow) > INLINE_IDS:
-        spark = posts.sparkSession
-        return match_authors(posts, spark.createDataFrame([(int(i),) for i in follow], "_uid bigint"))
-    return posts.filter(uid.isin(follow))
+    return posts.filter(uid.isin(list(follow)))
 
 
 def in_boxes(lon: Column, lat: Column, boxes: Sequence[tuple[float, float, float, float]]) -> Column:
@@ -106,9 +105,14 @@ def sample_hash(post_id: Column) -> Column:
     return F.conv(F.substring(F.md5(post_id.cast("string")), 1, 8), 16, 10).cast("bigint")
 
 
+def in_sample(post_id: Column, fraction: float) -> Column:
+    """Whether an id belongs to the repeatable sample; a null id does not."""
+    return F.coalesce(sample_hash(post_id) < F.lit(sample_threshold(fraction)), F.lit(False))
+
+
 def sample_posts(posts: DataFrame, fraction: float) -> DataFrame:
     """A repeatable sample: an id's rows are all kept or all dropped."""
-    return posts.filter(sample_hash(F.col("id")) < F.lit(sample_threshold(fraction)))
+    return posts.filter(in_sample(F.col("id"), fraction))
 
 
 def search_posts(

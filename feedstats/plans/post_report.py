@@ -64,7 +64,7 @@ def build_reports(
 ) -> dict[str, DataFrame]:
     """The five rankings as DataFrames in the common report layout."""
     posts.createOrReplaceTempView("posts")
-    authors = R.ranked(spark.sql(R.ACTIVE_AUTHORS_SQL), "total_count", "screen_name", top)
+    authors = R.ranked(R.active_authors(posts), "total_count", "screen_name", top)
 
     post_rows = tokens.filter(F.col("word").isNull())
     tokens = tokens.filter(F.col("word").isNotNull())
@@ -126,7 +126,7 @@ def post_report(
 
     for name, df in build_reports(spark, posts, tokens).items():
         started = time.perf_counter()
-        df.drop("report").coalesce(1).write.mode("error").parquet(f"{out_dir}/report={name}")
+        df.drop("report").write.mode("error").parquet(f"{out_dir}/report={name}")
         log(f"{name}: {time.perf_counter() - started:.3f} s")
 
     return spark.read.schema(REPORT_COLUMNS).parquet(out_dir).select(

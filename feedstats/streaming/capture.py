@@ -11,29 +11,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedstats.functions.text import entity_spans as spans_of
 from feedstats.functions.text import let, tokenize
-from feedstats.operators.selection import first_matching_phrase, in_boxes, terms
-from feedstats.sources.feed import describe_message, is_complete_post, message_code, message_kind, strip_cr
+from feedstats.operators.selection import first_matching_phrase, in_boxes, in_sample, terms
+from feedstats.sources.feed import describe_message, is_complete_post, is_one_object, message_code, message_kind, strip_cr
 from feedstats.sources.posts import POST_SCHEMA_DDL
-from feedstats.streaming.sources import run_available
 
-_CORRUPT = "_corrupt_record"
-
-
-def _parsed(value: Column, schema: str) -> Column:
-    return F.from_json(
-        strip_cr(value), f"{schema}, {_CORRUPT} string",
-        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT},
-    )
-
-
-def _is_object(parsed: Column) -> Column:
-    return parsed.isNotNull() & parsed[_CORRUPT].isNull()
+ARCHIVE_COLUMNS = (
+    "seq bigint, code string, id bigint, screen_name string, created_at string, value string, kind string"
+)
 
 
 def selection(
@@ -43,9 +34,10 @@ def selection(
     boxes: Sequence[tuple[float, float, float, float]] = (),
     place_ids: Sequence[str] = (),
     languages: Sequence[str] = (),
+    sample: float | None = None,
 ) -> Column:
-    """The capture's selection on a parsed post: (terms or authors or area) and language."""
-    test = F.lit(False)
+    """The capture's selection on a parsed post: (terms, authors, area or sample) and language."""
+    test = F.lit(False) if sample is None else in_sample(post["id"], sample)
     if phrases:
         rt = post["retweeted_status"]
         text = F.when(rt.isNull(), post["text"]).otherwise(rt["text"])
@@ -76,11 +68,11 @@ def capture_rows(lines: DataFrame, **select) -> DataFrame:
     is_post = (kind == "post") & is_complete_post(F.col("value"))
     labelled = lines.select(
         "seq", "value", kind.alias("kind"),
-        F.when(is_post, _parsed(F.col("value"), POST_SCHEMA_DDL)).alias("post"),
+        F.when(is_post & is_one_object(F.col("value")), F.from_json(strip_cr(F.col("value")), POST_SCHEMA_DDL)).alias("post"),
     )
     post = F.col("post")
     # Bound once: the optimizer may push this filter below the parse and inline it.
-    chosen = let(post, lambda p: F.coalesce(_is_object(p), F.lit(False)) & selection(p, **select))
+    chosen = let(post, lambda p: p.isNotNull() & selection(p, **select))
     keep = F.when(F.col("kind") == "post", chosen)
     return labelled.filter(keep.otherwise(F.lit(True))).select(
         "seq",
@@ -102,17 +94,19 @@ def capture_stream(
     boxes: Sequence[tuple[float, float, float, float]] = (),
     place_ids: Sequence[str] = (),
     languages: Sequence[str] = (),
+    sample: float | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start archiving the selected posts of a stream of feed lines ``(seq, value, ...)``.
 
-    Terms, followed authors or an area must be given. The archive is partitioned by
+    Terms, followed authors, an area or the share of posts to sample must be given. The archive is partitioned by
     ``kind``; its ``kind=post`` part holds the selected posts.
     """
-    if not (phrases or follow or boxes or place_ids):
-        raise ValueError("capture needs tracked terms, followed authors or an area")
+    if not (phrases or follow or boxes or place_ids or sample):
+        raise ValueError("capture needs tracked terms, followed authors, an area or a sample")
     rows = capture_rows(
-        lines, phrases=phrases, follow=follow, boxes=boxes, place_ids=place_ids, languages=languages
+        lines, phrases=phrases, follow=follow, boxes=boxes, place_ids=place_ids, languages=languages,
+        sample=sample,
     )
     writer = (
         rows.writeStream.format("parquet")
@@ -127,7 +121,7 @@ def capture_stream(
 
 def read_archive(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Archived posts (through the sink's log, so only committed files are read)."""
-    return spark.read.parquet(archive_dir).filter(F.col("kind") == "post").select(
+    return spark.read.schema(ARCHIVE_COLUMNS).parquet(archive_dir).filter(F.col("kind") == "post").select(
         "seq", "id", "screen_name", "created_at", "value"
     )
 
@@ -137,8 +131,8 @@ def progress_figures(lines: DataFrame, seed_posts: int = 0) -> DataFrame:
     value = F.col("value")
     kind = message_kind(value)
     passing = is_complete_post(value)
-    author = _parsed(value, "user struct<screen_name: string>")
-    author_name = let(author, lambda a: F.when(_is_object(a), a["user"]["screen_name"]))
+    author = F.from_json(strip_cr(value), "user struct<screen_name: string>")
+    author_name = F.when(is_one_object(value), author["user"]["screen_name"])
     control = describe_message(kind, message_code(value, kind))
     figures = lines.agg(
         F.count_if(passing).alias("posts"),
@@ -154,6 +148,19 @@ def progress_figures(lines: DataFrame, seed_posts: int = 0) -> DataFrame:
     )
 
 
+def seed_count(spark: SparkSession, seed_archive: str, path: str) -> int:
+    """Lines of the seed archive, counted at the first start and kept in ``path`` since.
+
+    The archive may have grown by posts that the stream has counted itself.
+    """
+    try:
+        return spark.read.schema("posts bigint").parquet(path).first().posts
+    except AnalysisException:  # the first start
+        lines = spark.read.option("lineSep", "\n").text(seed_archive)
+        lines.agg(F.count(F.lit(1)).alias("posts")).write.parquet(path)
+        return seed_count(spark, seed_archive, path)
+
+
 def capture_progress(
     lines: DataFrame,
     out_dir: str,
@@ -168,7 +175,7 @@ def capture_progress(
     replayed after a restart).
     """
     spark = lines.sparkSession
-    seed = spark.read.option("lineSep", "\n").text(seed_archive).count() if seed_archive else 0
+    seed = seed_count(spark, seed_archive, f"{checkpoint_dir}-seed") if seed_archive else 0
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")
@@ -187,7 +194,3 @@ def latest_progress(spark: SparkSession, out_dir: str) -> DataFrame:
     figures = spark.read.parquet(out_dir)
     last = figures.agg(F.max("batch").alias("batch"))
     return figures.join(last, "batch").select("posts", "bytes", "latest_author", "latest_control")
-
-
-def run_capture(query: StreamingQuery) -> StreamingQuery:
-    return run_available(query)

@@ -140,33 +140,45 @@ def counter_rows(cpu: DataFrame, memory: DataFrame) -> DataFrame:
     return cpu_rows.unionByName(gc_rows)
 
 
+def _usage(rows: pd.DataFrame, prev_a: int | None, prev_b: int | None) -> pd.DataFrame:
+    """CPU usage since the previous row; none while the previous counters are missing or zero."""
+    before_a, before_b = rows["a"].shift(), rows["b"].shift()
+    before_a.iloc[0], before_b.iloc[0] = prev_a, prev_b
+    elapsed = rows["a"] - before_a
+    used = (rows["b"] - before_b) / (elapsed * 10000.0 * rows["c"])
+    rows = rows.assign(value=used.clip(upper=CPU_CAP).where(elapsed != 0))
+    return rows[(before_a > 0) & (before_b > 0)]
+
+
+def _runtime(rows: pd.DataFrame, best: int | None) -> pd.DataFrame:
+    """GC time beyond the highest earlier total; a missing total gives none and changes nothing."""
+    earlier = rows["a"].cummax().ffill().shift().fillna(0).clip(lower=max(0, best or 0))
+    return rows.assign(value=rows["a"] - earlier)
+
+
 def advance_counters(key, batches, state):
-    """Per key: accept rows newer than the last accepted one and emit usage or runtime."""
+    """Per key: accept rows newer than all before them and emit usage or runtime."""
     if state.hasTimedOut:
         state.remove()
         return
     kind, jvm, collector = key
     last_ts, prev_a, prev_b, best = state.get if state.exists else (None, None, None, None)
     rows = pd.concat(list(batches), ignore_index=True).sort_values(_ORDER, kind="stable")
-    out = []
-    for ts, a, b, c in zip(rows["ts"], rows["a"], rows["b"], rows["c"]):
-        if last_ts is not None and ts <= last_ts:
-            continue
+    arrival = int(rows["_arrival_ms"].max())
+    newest = rows["ts"].cummax().shift()
+    if last_ts is not None:
+        newest = newest.fillna(last_ts).clip(lower=last_ts)
+    rows = rows[newest.isna() | (rows["ts"] > newest)].astype({"a": float, "b": float, "c": float})
+    if len(rows):
+        out = _usage(rows, prev_a, prev_b) if kind == "cpu_usage" else _runtime(rows, best)
+        last_ts = rows["ts"].iloc[-1]
         if kind == "cpu_usage":
-            if prev_a is not None and prev_a > 0 and prev_b is not None and prev_b > 0:
-                elapsed = int(a) - prev_a
-                usage = None if elapsed == 0 else min(CPU_CAP, (int(b) - prev_b) / (elapsed * 10000.0 * int(c)))
-                out.append((kind, jvm, None, ts, usage))
-            prev_a, prev_b = int(a), int(b)
-        else:
-            earlier = 0 if best is None else max(0, best)
-            out.append((kind, jvm, collector, ts, float(int(a) - earlier)))
-            best = int(a) if best is None else max(best, int(a))
-        last_ts = ts
+            prev_a, prev_b = int(rows["a"].iloc[-1]), int(rows["b"].iloc[-1])
+        elif rows["a"].notna().any():
+            best = int(max(rows["a"].max(), rows["a"].max() if best is None else best))
+        yield out.assign(kind=kind, jvm=jvm, collector=collector)[["kind", "jvm", "collector", "ts", "value"]]
     state.update((last_ts, prev_a, prev_b, best))
-    state.setTimeoutTimestamp(int(rows["_arrival_ms"].max()) + IDLE_TIMEOUT_MS)
-    if out:
-        yield pd.DataFrame(out, columns=["kind", "jvm", "collector", "ts", "value"])
+    state.setTimeoutTimestamp(arrival + IDLE_TIMEOUT_MS)
 
 
 # The per-key step runs in Python workers, which need not have this package installed:

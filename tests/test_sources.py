@@ -86,4 +86,4 @@ def test_metric_table_partitions_by_date(spark, small_dir):
     dates = {d for d in os.listdir(out) if d.startswith("date=")}
     want = {f"date={r.d}" for r in points.select(F.date_format("ts", "yyyy-MM-dd").alias("d")).distinct().collect()}
     assert dates == want
-    assert read_metric_table(spark, out).count() == points.count()
+    assert read_metric_table(spark, out, points.schema).count() == points.count()
