@@ -24,7 +24,7 @@ BUCKETS = 1 << 15
 DIMENSIONS = 16
 SUBWORDS = (2, 3, 4)
 # Labelled documents per language that the model is fitted on, and the part held back.
-SAMPLE = 800
+SAMPLE = 500
 HELD_BACK = 0.25
 EPOCHS = 6
 RATE = 0.5
@@ -75,11 +75,10 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for lang, text in zip(batch.column(0), batch.column(1)):
             counts = _bucket_counts(text.as_py())
-            buckets = np.flatnonzero(counts)
+            buckets = np.flatnonzero(counts).astype(np.int32)
             shares = (counts[buckets] / counts.sum()).astype(np.float32)
             yield pa.RecordBatch.from_arrays(
-                [pa.array([lang.as_py()]), pa.array([buckets.tolist()], pa.list_(pa.int32())),
-                 pa.array([shares.tolist()], pa.list_(pa.float32()))],
+                [pa.array([lang.as_py()]), pa.array([buckets.tobytes()]), pa.array([shares.tobytes()])],
                 ["lang", "buckets", "shares"],
             )
 
@@ -100,9 +99,9 @@ def train(labelled: DataFrame, sample: int = SAMPLE) -> LanguageModel | None:
         return None
     share = F.coalesce(*[F.when(F.col("lang") == lang, F.lit(sample / n)) for lang, n in sizes.items()])
     drawn = labelled.filter(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share * (1 << 20))
-    rows = drawn.select("lang", "text").mapInArrow(_features, "lang string, buckets array<int>, shares array<float>")
-    rows = sorted((r.lang, r.buckets, r.shares) for r in rows.toLocalIterator())
-    return _fit([(lang, np.array(b), np.array(s, np.float32)) for lang, b, s in rows], sorted(sizes))
+    rows = drawn.select("lang", "text").mapInArrow(_features, "lang string, buckets binary, shares binary")
+    rows = sorted((r.lang, bytes(r.buckets), bytes(r.shares)) for r in rows.toLocalIterator())
+    return _fit([(lang, np.frombuffer(b, np.int32), np.frombuffer(s, np.float32)) for lang, b, s in rows], sorted(sizes))
 
 
 def _fit(rows: list[tuple[str, np.ndarray, np.ndarray]], languages: list[str]) -> LanguageModel:
