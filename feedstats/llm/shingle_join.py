@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 from xxhash import xxh3_64_digest
 
-from feedstats.llm.common import written
+from feedstats.llm.common import release_shuffles, written
 from feedstats.llm.components import connected_components
 from feedstats.sources.tables import load
 
@@ -312,17 +312,20 @@ def near_duplicates(
     posted = written(
         shared.join(nodes.select("doc_id", "node").distinct(), "doc_id").select("key", "node").distinct(), "posted"
     )
+    release_shuffles(docs.sparkSession)
     wanted = posted.select(F.col("node").alias("doc_id")).distinct()
     sets = written(
         texts.join(wanted, "doc_id", "left_semi").mapInArrow(_sets(words), "node long, elements binary"), "sets"
     )
 
+    release_shuffles(docs.sparkSession)
     same_id = nodes.filter("node is not null and node != doc_id").select(F.col("node").alias("a"), F.col("doc_id").alias("b"))
     links = same_id.limit(0)
     labels = posted.select("node", F.col("node").alias("component")).limit(0)
     for seed in range(ROUNDS):
         links = links.union(_links(_drawn_together(posted, labels, seed), sketches, sets, percent))
         labels = connected_components(links)
+        release_shuffles(docs.sparkSession)
     links = links.union(_links(_remaining_pairs(posted, labels, sketches, percent), sketches, sets, percent))
     labels = connected_components(links.union(same_id))
     return _labelled(nodes, labels, "doc_id", "component_id").select("doc_id", "n_shingles", "component_id")
