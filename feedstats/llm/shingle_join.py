@@ -34,7 +34,7 @@ WORDS = 4
 PERCENT = 85
 BAND_RATIO = 1.3
 # What a segment with one element or none costs in comparisons, in posted rows.
-WEAK_SEGMENT = 8
+WEAK_SEGMENT = 2
 # Rounds in which groups of near copies are drawn together, and documents per round that each
 # one is compared with.
 ROUNDS = 2
@@ -130,16 +130,16 @@ def segment_keys(elements: np.ndarray, percent: int = PERCENT) -> np.ndarray:
     return _mixed(np.concatenate(keys)) if keys else np.zeros(0, np.uint64)
 
 
-SKETCH = 8  # words of 64 bits
+SKETCH = 16  # words of 64 bits
 
 
 def sketch(elements: np.ndarray) -> np.ndarray:
-    """For each of 512 parts of the hash range, whether it holds an odd number of elements.
+    """For each of 1024 parts of the hash range, whether it holds an odd number of elements.
 
     An element that only one of two sets has changes one bit, so sets differ in at least as many
     elements as their sketches differ in bits.
     """
-    parts = np.bincount((elements >> np.uint64(55)).astype(np.int64), minlength=64 * SKETCH)
+    parts = np.bincount((elements >> np.uint64(54)).astype(np.int64), minlength=64 * SKETCH)
     return np.packbits(parts.astype(np.uint8) & 1).view(np.int64)
 
 
