@@ -57,6 +57,20 @@ def time_slice(created_at: Column, hours: int) -> Column:
     return let(F.split(created_at, " "), label)
 
 
+def instant(created_at: Column) -> Column:
+    """The moment that ``created_at`` names, its offset applied; null where it cannot be read."""
+
+    def moment(parts: Column) -> Column:
+        f = _fields(created_at, parts)
+        clock = F.try_make_timestamp(f["year"], f["month"], f["day"], f["hour"], f["minute"], f["second"], F.lit("UTC"))
+        offset = F.get(parts, 4)
+        sign = F.when(offset.startswith("-"), -1).otherwise(1)
+        hours, minutes = F.substring(offset, 2, 2).cast("int"), F.substring(offset, 4, 2).cast("int")
+        return F.when(f["valid"], clock - F.make_dt_interval(F.lit(0), sign * hours, sign * minutes))
+
+    return let(F.split(created_at, " "), moment)
+
+
 def check_hours(hours: int) -> None:
     if not isinstance(hours, int) or hours < 1:
         raise ValueError(f"slice length must be a whole number of hours >= 1, got {hours!r}")

@@ -56,6 +56,15 @@ def _name_line(part: Column, style: str) -> Column:
     return name
 
 
+def plain_trace(metric: Column, prefix: str = TRACE_PREFIX + ".") -> Column:
+    """Root-first stack ``frame,frame,...`` with plain line numbers, as in ``x.App.main:7``.
+
+    The last ``-`` of a frame becomes ``:``, every other one ``.``; a frame without ``-`` is all line.
+    """
+    frames = F.transform(trace_parts(metric, prefix), lambda p: F.regexp_replace(p, r"(?s)\A(?:(.*)-)?([^-]*)\z", "$1:$2"))
+    return F.replace(F.array_join(frames, ","), F.lit("-"), F.lit("."))
+
+
 def decode_trace(metric: Column, style: str = NAME_LINE, prefix: str = TRACE_PREFIX + ".") -> Column:
     """Root-first folded stack ``frame;frame;...`` of a trace metric name.
 

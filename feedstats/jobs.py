@@ -14,13 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedstats.functions.text import entity_spans as spans_of
+from feedstats.operators import authors as A
 from feedstats.operators import frames as FR
 from feedstats.operators import metrics as M
 from feedstats.operators import posts as P
 from feedstats.operators import reports as R
+from feedstats.operators import runs as RN
 from feedstats.operators import samples as SM
 from feedstats.operators import selection as S
 from feedstats.operators import traces as TR
+from feedstats.plans.clean_archive import clean_archive
 from feedstats.plans.export import folded_profiles
 from feedstats.plans.post_report import post_report as run_post_report
 from feedstats.session import new_output_dir
@@ -681,3 +684,73 @@ def diff_frames_negated(spark, tables_dir):
 def callers_flame_graph_frames(spark, tables_dir):
     """Flame-graph frame table of the reversed stacks (callers view), with intervals."""
     return FR.flame_graph_frames(_stacks(spark, tables_dir), reverse=True)
+
+
+# -- authors, retweets and the cleaned archive -----------------------------------------------
+
+def author_renames(spark, tables_dir):
+    """Authors seen under several screen names, with their first and last one."""
+    return A.author_renames(_posts(spark, tables_dir))
+
+
+def retweet_reach(spark, tables_dir):
+    """How far and how long each original was retweeted."""
+    return A.retweet_reach(_posts(spark, tables_dir))
+
+
+def influential_authors(spark, tables_dir):
+    """Authors scored by who retweets them."""
+    return A.influential_authors(_posts(spark, tables_dir))
+
+
+def late_post_share(spark, tables_dir):
+    """Share of each 6-hour slice's posts that arrived an hour or a day late."""
+    return FL.late_post_share(_lines(spark, tables_dir), SLICE_HOURS)
+
+
+def build_clean_archive(spark, tables_dir):
+    """Archive, feed and search results as one new archive, with notices applied."""
+    archive = clean_archive(_posts(spark, tables_dir), _lines(spark, tables_dir), load(spark, tables_dir, "search_pages"))
+    out = new_output_dir(spark, "clean-archive")
+    archive.write.parquet(out)
+    return spark.read.schema(archive.schema).parquet(out).select(
+        "id", "created_at", "text", "lang", F.col("user.id").alias("user_id"),
+        F.col("user.screen_name").alias("screen_name"), "retweet_count", "favorite_count",
+        *P.point(F.col("coordinates.coordinates")), "sources",
+    )
+
+
+def capture_area_stream(spark, tables_dir):
+    """Archive the feed's posts from the watched areas, exactly once, and return the archive."""
+    base = new_output_dir(spark, "capture-areas")
+    lines = read_stream(spark, table_path(tables_dir, "feed_lines"))
+    boxes, place_ids = CAP.watched_areas(load(spark, tables_dir, "watch_areas"))
+    run_available(CAP.capture_stream(lines, f"{base}/archive", f"{base}/checkpoint", boxes=boxes, place_ids=place_ids))
+    return CAP.with_location(CAP.read_archive(spark, f"{base}/archive"))
+
+
+# -- runs ------------------------------------------------------------------------------------
+
+def run_flame_data(spark, tables_dir):
+    """Stacks with plain line numbers and their samples, per run."""
+    return RN.run_flame_data(_points(spark, tables_dir))
+
+
+def job_hot_methods(spark, tables_dir):
+    """Samples of each job per method, in itself and with all it calls."""
+    return RN.job_hot_methods(_points(spark, tables_dir))
+
+
+def diff_latest_runs(spark, tables_dir):
+    """Stacks of each job's two latest runs, also written as two-count lines per job."""
+    diff = RN.diff_latest_runs(_points(spark, tables_dir))
+    out = new_output_dir(spark, "run-diff")
+    diff.write.parquet(f"{out}/stacks")
+    diff = spark.read.schema(diff.schema).parquet(f"{out}/stacks")
+    FR.write_folded(RN.diff_lines(diff), f"{out}/lines")
+    return diff.select("username", "job", "before_flow", "after_flow", "stack", "before", "after")
+
+
+def run_resources(spark, tables_dir):
+    """JVMs, time span, heap, GC time and CPU load of every run."""
+    return RN.run_resources(_points(spark, tables_dir))

@@ -75,6 +75,21 @@ def with_tokens(df: DataFrame, column: str = "tokens") -> DataFrame:
     return df.withColumn(column, content_tokens(df.sparkSession))
 
 
+def version(*ties: Column) -> Column:
+    """What orders the deliveries of one post, the latest last; ``ties`` are compared at the end."""
+    return F.struct(
+        "retweet_count", "favorite_count", "text", "created_at", "lang",
+        F.col("user.screen_name").alias("screen_name"), F.col("user.id").alias("user_id"), *ties,
+    )
+
+
+def point(coordinates: Column) -> tuple[Column, Column]:
+    """Longitude and latitude of ``coordinates.coordinates``; both null without a whole point."""
+    longitude, latitude = F.get(coordinates, 0), F.get(coordinates, 1)
+    whole = longitude.isNotNull() & latitude.isNotNull()
+    return F.when(whole, longitude).alias("longitude"), F.when(whole, latitude).alias("latitude")
+
+
 def latest_post_versions(posts: DataFrame) -> DataFrame:
     """One whole row per post id, its latest delivery, and ``deliveries``, the rows of that id.
 
@@ -82,12 +97,8 @@ def latest_post_versions(posts: DataFrame) -> DataFrame:
     rows that still tie are told apart by their contents. Rows are ranked before they are
     brought together, so a post that was delivered very often is one row per task.
     """
-    version = F.struct(
-        "retweet_count", "favorite_count", "text", "created_at", "lang",
-        F.col("user.screen_name").alias("screen_name"), F.col("user.id").alias("user_id"),
-    )
     latest = posts.groupBy("id").agg(
-        F.max_by(F.struct(*posts.columns), version).alias("post"), F.count(F.lit(1)).alias("deliveries")
+        F.max_by(F.struct(*posts.columns), version()).alias("post"), F.count(F.lit(1)).alias("deliveries")
     )
     return latest.select("post.*", "deliveries")
 

@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedstats.functions.text import entity_spans as spans_of
 from feedstats.functions.text import let, tokenize
+from feedstats.operators.posts import point
 from feedstats.operators.selection import first_matching_phrase, in_boxes, in_sample, terms
 from feedstats.sources.feed import describe_message, is_complete_post, is_one_object, message_code, message_kind, strip_cr
 from feedstats.sources.posts import POST_SCHEMA_DDL
@@ -126,6 +127,22 @@ def read_archive(spark: SparkSession, archive_dir: str) -> DataFrame:
     )
 
 
+def watched_areas(areas: DataFrame) -> tuple[list[tuple[float, float, float, float]], list[str]]:
+    """The boxes (south, west, north, east) and place ids of a table of areas, a short list that
+    people keep. A box that lacks a bound is left out."""
+    rows = areas.select("south", "west", "north", "east", "place_id").distinct().collect()
+    return [tuple(r[:4]) for r in rows if None not in r[:4]], [r.place_id for r in rows if r.place_id is not None]
+
+
+def with_location(archive: DataFrame) -> DataFrame:
+    """Archived posts with the point and place that their lines name."""
+    named = F.from_json("value", "coordinates struct<coordinates: array<double>>, place struct<id: string>")
+    return archive.withColumn("named", named).select(
+        "seq", "id", "screen_name", "created_at", *point(F.col("named.coordinates.coordinates")),
+        F.col("named.place.id").alias("place_id"), "value",
+    )
+
+
 def progress_figures(lines: DataFrame, seed_posts: int = 0) -> DataFrame:
     """One row of running figures: posts, bytes, latest author, latest control message."""
     value = F.col("value")
