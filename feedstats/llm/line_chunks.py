@@ -1,9 +1,9 @@
-"""Repeated passages by content-defined chunks of lines.
+"""Repeated passages, found by short runs of lines.
 
-Whether a chunk ends after a line depends on a rolling hash over the hashes of this line and the
-one before. So the same passage is cut at the same lines wherever it stands, however many lines
-come before it. Chunks of several lines that occur more than once in the corpus are removed but
-for their first occurrence. Chunks count as repeated when their bytes are the same.
+A passage stands in an earlier document exactly if all runs of neighbouring lines in it do, of as
+many lines as a passage has at least. So each such run is looked up by its hash, and the lines of
+every run that occurred before are removed, however long the passage is and whatever stands around
+it. A long line is a passage by itself. The first occurrence of a line always stays.
 """
 
 from __future__ import annotations
@@ -12,83 +12,91 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedstats.functions.text import let
-from feedstats.llm.common import text_or_empty, written
+from feedstats.llm.common import text_or_empty, word_count, written
 from feedstats.sources.tables import load
 
-# On average, one line in so many ends a chunk.
-LINES_PER_CHUNK = 3
 LEAST_LINES = 2
+# A line of more words is a passage by itself.
+LONG_LINE_WORDS = 50
 
 
-def _chunks(text: Column, lines_per_chunk: int) -> Column:
-    """The chunks of a text; joined by line feeds they give it again.
+def _lines(text: Column) -> Column:
+    """The lines of a text, each with the blank lines after it; joined by line feeds they give it again."""
+    return F.split(text, r"\n(?=[ \t\x0B-\r]*+[^ \t-\r])", -1)
 
-    The lines, their hashes and the ends of the chunks are bound once, since each is looked up for
-    every line or chunk.
-    """
 
-    def of_lines(lines: Column) -> Column:
-        return let(F.transform(lines, lambda line: F.xxhash64(line)), lambda hashes: of_hashes(lines, hashes))
+def _runs(text: Column, least_lines: int, long_line_words: int) -> Column:
+    """start, lines and a 128-bit hash (first, second) of every run that can repeat.
 
-    def of_hashes(lines: Column, hashes: Column) -> Column:
-        def ends_chunk(i: Column) -> Column:
-            rolling = F.xxhash64(F.get(hashes, i), F.get(hashes, i - 1))
-            return (F.pmod(rolling, F.lit(lines_per_chunk)) == 0) | (i == F.size(hashes) - 1)
+    Blank lines count between the lines of a run, but not after it.
+    """
 
-        return let(F.filter(F.sequence(F.lit(0), F.size(hashes) - 1), ends_chunk), lambda ends: cut(lines, ends))
+    def of_lines(lines: Column) -> Column:
+        def run(start: Column, length: int) -> Column:
+            hashed = F.slice(lines, start + 1, length - 1), F.substring_index(F.get(lines, start + length - 1), "\n", 1)
+            first, second = (F.xxhash64(F.lit(seed), F.lit(length), *hashed) for seed in (1, 2))
+            return F.struct(start.alias("start"), F.lit(length).alias("lines"), first.alias("first"), second.alias("second"))
 
-    def cut(lines: Column, ends: Column) -> Column:
-        def chunk(end: Column, i: Column) -> Column:
-            start = F.coalesce(F.get(ends, i - 1) + 1, F.lit(0))
-            return F.array_join(F.slice(lines, start + 1, end - start + 1), "\n")
+        def starting(line: Column, i: Column) -> Column:
+            several = line.rlike(r"[^ \t-\r]") & (i + least_lines <= F.size(lines))
+            long = (F.length(line) > 2 * long_line_words) & (word_count(line) > long_line_words)
+            return F.array(F.when(several, run(i, least_lines)), F.when(long, run(i, 1)))
 
-        return F.transform(ends, chunk)
+        return F.array_compact(F.flatten(F.transform(lines, starting)))
 
-    return let(F.split(text, "\n", -1), of_lines)
+    return let(_lines(text), of_lines)
 
 
 def remove_repeated_chunks(
     docs: DataFrame,
     id_col: str = "doc_id",
     text_col: str = "text",
-    lines_per_chunk: int = LINES_PER_CHUNK,
     least_lines: int = LEAST_LINES,
+    long_line_words: int = LONG_LINE_WORDS,
 ) -> DataFrame:
-    """One row per document: doc_id, text without repeated chunks, removed_chunks, removed_chars.
+    """One row per document: doc_id, text without repeated passages, removed_chunks, removed_chars.
 
-    The first occurrence is the one in the document with the smallest id, and there the first.
-    Chunks of fewer than ``least_lines`` lines and such without a word stay. Null texts are
-    empty. Rows that repeat both id and text are treated alike.
+    A passage has ``least_lines`` lines with words or more, or a line of more than
+    ``long_line_words`` words. Its first occurrence is the one in the document with the smallest
+    id, and there the first. removed_chunks counts the places where neighbouring lines went. Null
+    texts are empty. Rows that repeat both id and text are treated alike.
     """
     rows = docs.select(F.col(id_col).alias("doc_id"), text_or_empty(text_col).alias("text")).withColumn(
         "key", F.xxhash64("text")
     )
-    cut = rows.select("doc_id", "key", _chunks(F.col("text"), lines_per_chunk).alias("chunks"))
-    chunks = cut.select("doc_id", "key", F.posexplode("chunks").alias("position", "chunk")).filter(
-        F.col("chunk").rlike(rf"(?s)\A([^\n]*\n){{{least_lines - 1}}}") & F.col("chunk").rlike(r"[^ \t-\r]")
+    runs = rows.select("doc_id", "key", F.explode(_runs(F.col("text"), least_lines, long_line_words)).alias("run")).select(
+        "doc_id", "key", "run.*"
     )
-    place = F.struct("doc_id", "key", "position")
+    place = F.struct("doc_id", "key", "start")
     repeated = written(
-        chunks.groupBy("chunk")
-        .agg(F.min(place).alias("first"), F.max(place).alias("last"))
-        .filter("first != last")
-        .select(F.sha2("chunk", 256).alias("digest"), "first"),
-        "repeated-chunks",
+        runs.groupBy("first", "second")
+        .agg(F.min(place).alias("earliest"), F.max(place).alias("latest"))
+        .filter("earliest != latest")
+        .select("first", "second", "earliest"),
+        "repeated-runs",
     )
     removed = (
-        chunks.select("doc_id", "key", "position", F.sha2("chunk", 256).alias("digest"))
-        .join(repeated, "digest")
-        .filter(~place.eqNullSafe(F.col("first")))
+        runs.join(repeated, ["first", "second"])
+        .filter(~place.eqNullSafe(F.col("earliest")))
         .groupBy(F.col("doc_id").alias("of_id"), F.col("key").alias("of_key"))
-        .agg(F.collect_set("position").alias("removed"))
+        .agg(F.collect_set(F.struct("start", "lines")).alias("runs"))
     )
+    covered = F.flatten(F.transform("runs", lambda run: F.sequence(run["start"], run["start"] + run["lines"] - 1)))
+    removed = removed.select("of_id", "of_key", F.array_distinct(covered).alias("gone"))
     same = rows["doc_id"].eqNullSafe(removed["of_id"]) & (rows["key"] == removed["of_key"])
-    gone = F.coalesce("removed", F.array().cast("array<int>"))
-    marked = rows.withColumnRenamed("text", "whole").join(removed, same, "left").withColumn("gone", gone)
-    kept = F.filter(_chunks(F.col("whole"), lines_per_chunk), lambda chunk, i: ~F.array_contains("gone", i))
-    text = F.when(F.size("gone") == 0, F.col("whole")).otherwise(F.array_join(kept, "\n"))
+    marked = rows.withColumnRenamed("text", "whole").join(removed, same, "left")
+
+    def without_gone(lines: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "gone")
+        return F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n")
+
+    text = F.when(F.col("gone").isNull(), F.col("whole")).otherwise(let(_lines(F.col("whole")), without_gone))
+    places = F.size(F.array_except("gone", F.transform("gone", lambda i: i + 1)))
     return marked.select(
-        "doc_id", text.alias("text"), F.size("gone").cast("long").alias("removed_chunks"), F.length("whole").alias("chars")
+        "doc_id",
+        text.alias("text"),
+        F.when(F.col("gone").isNull(), 0).otherwise(places).cast("long").alias("removed_chunks"),
+        F.length("whole").alias("chars"),
     ).select("doc_id", "text", "removed_chunks", (F.col("chars") - F.length("text")).cast("long").alias("removed_chars"))
 
 

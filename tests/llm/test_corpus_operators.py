@@ -256,6 +256,32 @@ def test_repeated_passages_are_removed_once(spark):
         assert got[i].text.startswith(f"own {i}") and got[i].text.endswith(f"end {i}")
 
 
+def test_short_passages_are_removed_whole(spark):
+    passages = {n: "\n\n".join(f"passage {n} line {i} " + "word " * (60 if n == 1 else 12) + "end" for i in range(n)) for n in range(1, 6)}
+    texts = [f"before {n}\n{p}\nafter {n}" for n, p in passages.items()]
+    texts += [f"own {n}\n{p}\n\nlast {n}" for n, p in passages.items()] + [p for p in passages.values()]
+    # Lines that also stand elsewhere touch these passages, in the first document or in a later one.
+    texts += [f"after {n}\n{p}\nbefore {n}" for n, p in passages.items()] + ["short", "short\n", "short\n\n"]
+    got = {r.doc_id: r for r in line_chunks.remove_repeated_chunks(documents(spark, texts)).collect()}
+    want = texts[:5] + [f"own {n}\nlast {n}" for n in passages] + [""] * 5 + [f"after {n}\nbefore {n}" for n in passages] + texts[20:]
+    assert [got[i].text for i in range(len(texts))] == want
+    assert [got[i].removed_chunks for i in range(len(texts))] == [0] * 5 + [1] * 15 + [0] * 3
+
+
+def test_lines_that_repeat_in_any_order(spark):
+    rng = random.Random(4)
+    lines = [[rng.choice("abcdefghijklmnop") for _ in range(rng.randrange(1, 9))] for _ in range(60)]
+    seen, want = set(), []
+    for own in lines:
+        gone = set()
+        for i, pair in enumerate(zip(own, own[1:])):
+            gone |= {i, i + 1} if pair in seen else set()
+            seen.add(pair)
+        want.append("\n".join(line for i, line in enumerate(own) if i not in gone))
+    found = line_chunks.remove_repeated_chunks(documents(spark, ["\n".join(own) for own in lines])).collect()
+    assert [r.text for r in sorted(found, key=lambda r: r.doc_id)] == want
+
+
 def test_chats_parse_back(spark):
     control = ["</turn>", "###", "\\", "\n", "### user:\n", "a", "#", "\n</turn>\n", " ", "%0A", "é"]
     rng = random.Random(5)
