@@ -127,7 +127,8 @@ def judge_urls(pages: DataFrame, lists: DataFrame, id_col: str = "page_id", url_
     """page_id, host, path and, for every list, the longest key that fits the URL, or null.
 
     ``lists`` has list (a few names) and key: a host directly followed by the beginning of a
-    path, as in ``example.net/en/``. A key fits its host and all subdomains.
+    path, as in ``example.net/en/``. A key fits its host and all subdomains; a bare host fits
+    every path, an empty one too.
     """
     host, path = split_url(F.col(url_col))
     urls = pages.select(F.col(id_col).alias("page_id"), host.alias("host"), path.alias("path"))
@@ -176,7 +177,7 @@ def unwanted_hosts(pages: DataFrame, url_col: str = "url") -> DataFrame:
     """The distinct hosts that have one of the unwanted words between dots or hyphens, as keys."""
     host = split_url(F.col(url_col))[0]
     word = rf"(^|[.-])({'|'.join(UNWANTED_WORDS)})([.-]|$)"
-    return pages.select(F.concat(host, F.lit("/")).alias("key")).filter(host.rlike(word)).distinct()
+    return pages.select(host.alias("key")).filter(host.rlike(word)).distinct()
 
 
 def judged_pages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -246,6 +246,14 @@ def test_urls_are_judged_exactly(spark):
             assert r[name] == max(fits, key=len, default=None)
 
 
+def test_unwanted_hosts_are_blocked_with_and_without_a_path(spark, tmp_path):
+    urls = ["http://casino.example.com", "http://casino.example.com?x=1", "http://casino.example.com/a", "http://a.casino.example.com#b"]
+    urls += ["http://example.com", "http://casinos.example.com", "http://casino.example.net/en/", "", None]
+    spark.createDataFrame(list(enumerate(urls)), "page_id long, url string").write.parquet(f"{tmp_path}/pages.parquet")
+    verdicts = {r.page_id: r.verdict for r in url_filter.judged_pages(spark, str(tmp_path)).collect()}
+    assert [verdicts[i] for i in range(len(urls))] == ["block"] * 4 + ["allow"] * 5
+
+
 def test_repeated_passages_are_removed_once(spark):
     passage = "\n".join(f"shared line number {i} of a passage" for i in range(30))
     texts = [f"own {i}\n{passage}\nend {i}" for i in range(4)] + ["only this", "", None, "\n\n\n", "\n\n\n"]
