@@ -337,7 +337,19 @@ def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keep_one_of_each_group(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """The rows of ``docs`` that are the first of their group of near duplicates."""
-    groups = near_duplicates(docs, words=words, percent=percent)
-    first = groups.filter("component_id is null or component_id = doc_id").select(F.col("doc_id").alias("__id")).distinct()
-    return docs.join(first, docs["doc_id"].eqNullSafe(first["__id"]), "left_semi")
+    """The rows of ``docs`` that are the first of their group of near duplicates, by doc_id.
+
+    Rows are told apart by a number of their own, so those without doc_id are compared too, and
+    different texts that share one are judged each by itself.
+    """
+    numbered = written(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered")
+    groups = near_duplicates(numbered, "__row", words=words, percent=percent).withColumnRenamed("doc_id", "__row")
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "__row")
+    first = (
+        numbered.select("__row", "doc_id")
+        .join(groups, "__row")
+        .groupBy("component_id")
+        .agg(F.min(place).alias("first"))
+        .select(F.col("first.__row").alias("__row"))
+    )
+    return numbered.join(first, "__row", "left_semi").select(*docs.columns)

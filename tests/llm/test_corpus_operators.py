@@ -93,6 +93,13 @@ def test_near_duplicates(spark, words, percent):
     assert sorted(map(tuple, got)) == [(i, len(s), group[i]) for i, s in enumerate(sets)]
 
 
+def test_near_copies_of_repeated_and_null_ids(spark):
+    first, second, third = (" ".join(f"{name}{i}" for i in range(60)) for name in "abc")
+    rows = [(5, first), (7, first + " more"), (7, second), (None, third), (None, third + " more"), (None, second + " more"), (None, None), (3, first + " else")]
+    kept = shingle_join.keep_one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1), 5, 80)
+    assert Counter(map(tuple, kept.collect())) == Counter([(3, first + " else"), (7, second), (None, third), (None, None)])
+
+
 def test_similar_sets_share_a_key():
     rng = np.random.default_rng(0)
     for _ in range(3000):
