@@ -89,16 +89,17 @@ def _softmax(scores: np.ndarray) -> np.ndarray:
 
 
 def train(labelled: DataFrame, sample: int = SAMPLE) -> LanguageModel | None:
-    """Fit a model on at most about ``sample`` documents per language; columns lang and text.
+    """Fit a model on at most about ``sample`` different texts per language; columns lang and text.
 
-    The sample is drawn by a hash of the text, so reruns agree. Returns None without labels.
+    The sample is drawn by a hash of the text, so reruns agree. Copies of a text count once.
+    Returns None without labels.
     """
-    labelled = labelled.filter("lang is not null and text is not null")
-    sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    labelled = labelled.filter("lang is not null and text is not null").select("lang", "text", F.xxhash64("text").alias("hash"))
+    sizes = {r["lang"]: r["count"] for r in labelled.select("lang", "hash").distinct().groupBy("lang").count().collect()}
     if not sizes:
         return None
     share = F.coalesce(*[F.when(F.col("lang") == lang, F.lit(sample / n)) for lang, n in sizes.items()])
-    drawn = labelled.filter(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share * (1 << 20))
+    drawn = labelled.filter(F.pmod("hash", F.lit(1 << 20)) < share * (1 << 20)).dropDuplicates(["lang", "hash"])
     rows = drawn.select("lang", "text").mapInArrow(_features, "lang string, buckets binary, shares binary")
     rows = sorted((r.lang, bytes(r.buckets), bytes(r.shares)) for r in rows.toLocalIterator())
     return _fit([(lang, np.frombuffer(b, np.int32), np.frombuffer(s, np.float32)) for lang, b, s in rows], sorted(sizes))

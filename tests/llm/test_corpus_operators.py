@@ -216,6 +216,14 @@ def test_languages(spark):
     assert {r.lang_pred for r in language_id.identify(docs, language_id.train(docs.limit(0))).collect()} == {"und"}
 
 
+def test_copies_are_learned_from_once(spark, monkeypatch):
+    texts = [f"the water of house {i}" for i in range(200)] + ["the same text"] * 3000
+    docs = spark.createDataFrame([(text, "en") for text in texts], "text string, lang string").repartition(5)
+    monkeypatch.setattr(language_id, "_fit", lambda rows, languages: len(rows))
+    assert language_id.train(docs, sample=5000) == 201
+    assert 20 <= language_id.train(docs, sample=40) <= 60
+
+
 def test_nearest_vectors(spark):
     rng = np.random.default_rng(2)
     x = rng.normal(size=(900, 16))
