@@ -284,6 +284,15 @@ def _remaining_pairs(posted: DataFrame, labels: DataFrame, sketches: DataFrame,
     return pairs.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
 
 
+def _shared_keys(keys: DataFrame) -> DataFrame:
+    """The rows (doc_id, key) of the keys under which several documents are posted.
+
+    Those keys are written first, so that Spark can split the rows of a very common one.
+    """
+    ends = keys.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+    return keys.join(written(ends.filter("low != high").select("key"), "shared-keys"), "key", "left_semi").select("key", "doc_id")
+
+
 def near_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = WORDS, percent: int = PERCENT
 ) -> DataFrame:
@@ -304,11 +313,9 @@ def near_duplicates(
     words_of = [F.get("sketch", F.lit(i)).alias(f"word{i}") for i in range(SKETCH)]
     sketches = described.filter("n_shingles > 0").select(F.col("doc_id").alias("node"), F.col("n_shingles").alias("size"), *words_of)
 
-    # Only keys under which several documents are posted matter.
-    keys = texts.mapInArrow(_post(words, percent), "doc_id long, key long")
-    by_key = W.partitionBy("key").orderBy("doc_id")
-    alone = F.lag("doc_id").over(by_key).isNull() & F.lead("doc_id").over(by_key).isNull()
-    shared = keys.withColumn("alone", alone).filter("not alone").select("key", "doc_id")
+    keys = written(texts.mapInArrow(_post(words, percent), "doc_id long, key long"), "keys")
+    shared = _shared_keys(keys)
+    release_shuffles(docs.sparkSession)
     posted = written(
         shared.join(nodes.select("doc_id", "node").distinct(), "doc_id").select("key", "node").distinct(), "posted"
     )

@@ -100,6 +100,14 @@ def test_near_copies_of_repeated_and_null_ids(spark):
     assert Counter(map(tuple, kept.collect())) == Counter([(3, first + " else"), (7, second), (None, third), (None, None)])
 
 
+def test_keys_of_several_documents(spark):
+    rows = [(1, 10), (2, 10), (2, 10), (3, 20), (4, 30), (4, 30), (5, -1), (6, -1)]
+    shared = shingle_join._shared_keys(spark.createDataFrame(rows, "doc_id long, key long"))
+    assert Counter((r.doc_id, r.key) for r in shared.collect()) == {(1, 10): 1, (2, 10): 2, (5, -1): 1, (6, -1): 1}
+    # A window would bring all rows of a key to one task.
+    assert "Window" not in shared._jdf.queryExecution().toString()
+
+
 def test_similar_sets_share_a_key():
     rng = np.random.default_rng(0)
     for _ in range(3000):
