@@ -61,6 +61,11 @@ def _luhn(digits: str) -> bool:
     return (sum(map(int, digits[-1::-2])) + sum(doubled)) % 10 == 0
 
 
+def _up_to_255(number: str) -> bool:
+    digits = number.lstrip("0")
+    return len(digits) <= 3 and int(digits or 0) <= 255
+
+
 def find_spans(text: str, anchors: ahocorasick.Automaton) -> list[tuple[int, int, int]]:
     """(start, kind, end) of all personal data in a text, sorted; kind is an index of KINDS.
 
@@ -81,7 +86,7 @@ def find_spans(text: str, anchors: ahocorasick.Automaton) -> list[tuple[int, int
                 add("card", at, m.end(), 14 <= len(digits) <= 19 and _luhn(digits))
             if at >= done["ip"]:
                 if m := IP.match(text, at):
-                    add("ip", at, m.end(), all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split(".")))
+                    add("ip", at, m.end(), all(_up_to_255(p) for p in m[0].split(".")))
                 else:  # the number is no part of an address that starts further on
                     done["ip"] = INTEGER.match(text, at).end()
         elif anchor == "@":

@@ -201,10 +201,12 @@ def test_anchors_find_what_the_patterns_find():
 
 def test_personal_data_of_odd_texts(spark):
     texts = [None, "", "é joe@mail.example.com", 'token = "04dbebab91ab85"', "http://joe:secret1@example.com/", "plain text"]
+    texts += ["0" * 5000 + ".1.1.1", "9" * 5000 + ".1.1.1"]
     found = {r.doc_id: [(s.kind, s.start, s.end) for s in r.spans] for r in personal_data.find_personal_data(documents(spark, texts)).collect()}
     assert found[0] == found[1] == found[5] == []
     assert found[2] == [("email", 2, 22)] and found[3] == [("account", 9, 23)]
     assert ("login", 7, 18) in found[4]
+    assert found[6] == [("ip", 0, 5006)] and found[7] == []
 
 
 def test_languages(spark):
