@@ -1,9 +1,10 @@
 """Phrases whose words occur together more often than apart.
 
-Every word of the corpus starts a window of up to five words. Sorted, the windows form a stream in
-which all occurrences of a phrase are neighbours, because they begin with its words: one pass over
-it counts the phrases of every length. Ranges of the stream are read by different tasks; a phrase
-that reaches over the end of a range is added up afterwards.
+No phrase is more frequent than the rarest word in it, so texts are first cut at rare words. Every
+word that is left starts a window of up to five words. Sorted, the windows form a stream in which
+all occurrences of a phrase are neighbours, because they begin with its words: one pass over it
+counts the phrases of every length. Ranges of the stream are read by different tasks; a phrase that
+reaches over the end of a range is added up afterwards.
 
 The frequent phrases are then kept in two orders, by their first words and by their last words.
 Merging the candidates with these streams gives the counts of the two parts of every cut, and the
@@ -12,9 +13,9 @@ count of the best phrase that is one word longer on either side.
 
 from __future__ import annotations
 
-import re
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -30,42 +31,104 @@ LEAST_COUNT = 100
 TOP = 2000
 UNKNOWN_LANGUAGE = "und"
 
-PIECE_ENDS = re.compile(rb"[.,;:!?\n-\r]")
-# Different windows that a task counts before it hands them on.
-COUNTED_WINDOWS = 400_000
+# Punctuation and line ends, which no phrase crosses, all become full stops.
+_ENDS = bytes(ord(".") if chr(b) in ",;:!?\n\x0b\x0c\r" else b for b in range(256))
+END = b"."
+# Different words that a task counts, and words that it makes windows of, before it hands them on.
+COUNTED = 400_000
+# Bits that say which words can be frequent; a multiple of the 32,768 of one bitmap in Spark.
+FILTER_BITS = 1 << 25
 
 Batches = Iterator[pa.RecordBatch]
 
 
-def _windows(most: int) -> Callable[[Batches], Batches]:
-    """lang, window, count. A window has LONGEST words with a space between; missing ones are empty.
+def _words(text: str | None) -> list[bytes]:
+    """The text's words, A-Z lower-cased, with an END after every piece."""
+    return (text or "").encode().lower().translate(_ENDS).replace(END, b" . ").split() + [END]
 
-    Equal windows are counted together until there are ``most`` different ones.
-    """
 
-    def windows(batches: Batches) -> Batches:
+def _count_words(most: int) -> Callable[[Batches], Batches]:
+    """lang, word, count. The empty word counts all words."""
+
+    def count(batches: Batches) -> Batches:
         counts: dict[str, Counter] = defaultdict(Counter)
 
         def counted() -> pa.RecordBatch:
-            langs = [lang for lang, of_lang in counts.items() for _ in range(len(of_lang))]
-            found = pa.array([window for of_lang in counts.values() for window in of_lang], pa.binary())
+            for of_lang in counts.values():
+                of_lang.pop(END, None)
+                of_lang[b""] = of_lang.total()
+            langs = [lang for lang, of_lang in counts.items() for _ in of_lang]
+            words = pa.array([word for of_lang in counts.values() for word in of_lang], pa.binary())
             numbers = [number for of_lang in counts.values() for number in of_lang.values()]
             counts.clear()
-            columns = [pa.array(langs, pa.string()), found.cast(pa.string()), pa.array(numbers, pa.int64())]
-            return pa.RecordBatch.from_arrays(columns, ["lang", "window", "count"])
+            columns = [pa.array(langs, pa.string()), words.cast(pa.string()), pa.array(numbers, pa.int64())]
+            return pa.RecordBatch.from_arrays(columns, ["lang", "word", "count"])
 
         for batch in batches:
             for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                of_lang = counts[lang]
-                for piece in PIECE_ENDS.split((text.as_py() or "").encode().lower()):
-                    words = piece.split()
-                    if words:
-                        padded = words + [b""] * LONGEST
-                        of_lang.update(map(b" ".join, zip(*(padded[i : len(words) + i] for i in range(LONGEST)))))
+                counts[lang].update(_words(text.as_py()))
                 if sum(map(len, counts.values())) > most:
                     yield counted()
         yield counted()
 
+    return count
+
+
+class _Numbers(dict):
+    """A number for every word that can be frequent, 0 for other words and ends."""
+
+    def __init__(self, bits: bytes) -> None:
+        super().__init__({END: 0})
+        self.bits, self.words = bits, [b""]
+
+    def __missing__(self, word: bytes) -> int:
+        bit = crc32(word) % FILTER_BITS
+        self[word] = len(self.words) if self.bits[bit >> 3] >> (bit & 7) & 1 else 0
+        if self[word]:
+            self.words.append(word)
+        return self[word]
+
+
+def _windows(bits: bytes, most: int) -> Callable[[Batches], Batches]:
+    """lang, window, count. A window has LONGEST words with a space between; missing ones are empty.
+
+    Windows begin at every word that can be frequent and end before the first one that cannot.
+    """
+
+    def windows(batches: Batches) -> Batches:
+        numbers = _Numbers(bits)
+        langs: list[str] = []
+        texts: list[np.ndarray] = []
+        size = 0
+
+        def counted() -> pa.RecordBatch:
+            words = np.concatenate([*texts, np.zeros(LONGEST, np.int64)])
+            begins = np.flatnonzero(words)
+            places = [words[begins]]
+            for i in range(1, LONGEST):
+                places.append(np.where(places[-1] > 0, words[begins + i], 0))
+            text = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
+            columns = {"lang": pa.array(langs, pa.string()).take(pa.array(text[begins]))}
+            columns |= {str(i): pa.array(numbers_of) for i, numbers_of in enumerate(places)}
+            rows = pa.table(columns).group_by(list(columns), use_threads=False).aggregate([([], "count_all")])
+            names = pa.array(numbers.words, pa.binary()).cast(pa.string())
+            joined = pc.binary_join_element_wise(*[names.take(rows[str(i)].combine_chunks()) for i in range(LONGEST)], " ")
+            found = [rows["lang"].combine_chunks(), joined, rows["count_all"].combine_chunks()]
+            return pa.RecordBatch.from_arrays(found, ["lang", "window", "count"])
+
+        for batch in batches:
+            for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                langs.append(lang)
+                texts.append(np.array([numbers[word] for word in _words(text.as_py())], np.int64))
+                size += len(texts[-1])
+                if size > most:
+                    yield counted()
+                    langs, texts, size = [], [], 0
+                    if len(numbers) > most:
+                        numbers = _Numbers(bits)
+        if texts:
+            yield counted()
+
     return windows
 
 
@@ -73,7 +136,7 @@ def _phrase_counts(least_count: int) -> Callable[[Batches], Batches]:
     """lang, words, phrase, count for the phrases of a sorted range of windows.
 
     Phrases below ``least_count`` are left out, unless they stand at an end of the range, where more
-    of them may follow in the next one. The phrase without words counts the words of a language.
+    of them may follow in the next one.
     """
     names = ["lang", "words", "phrase", "count"]
 
@@ -86,8 +149,8 @@ def _phrase_counts(least_count: int) -> Callable[[Batches], Batches]:
             lang = batch.column(0)
             words = pc.split_pattern(batch.column(1), " ")
             counts = batch.column(2).to_numpy()
-            for length in range(LONGEST + 1):
-                phrase = pc.binary_join(pc.list_slice(words, 0, length), " ") if length else pa.repeat("", len(lang))
+            for length in range(1, LONGEST + 1):
+                phrase = pc.binary_join(pc.list_slice(words, 0, length), " ")
                 changes = pc.or_(pc.not_equal(phrase[1:], phrase[:-1]), pc.not_equal(lang[1:], lang[:-1]))
                 begins = np.flatnonzero(np.append(True, changes.to_numpy(zero_copy_only=False)))
                 sums = np.add.reduceat(counts, begins)
@@ -107,17 +170,17 @@ def _phrase_counts(least_count: int) -> Callable[[Batches], Batches]:
                         out.append((*first, int(sums[0])))
                     inner = np.flatnonzero(sums[1:-1] >= least_count) + 1
                     rows = pa.array(begins[inner])
-                    yield _counted(lang.take(rows), length, phrase.take(rows), sums[inner])
+                    yield rows_of(lang.take(rows), length, phrase.take(rows), sums[inner])
                     began = False
                 within[length] = (lang[last].as_py(), phrase[last].as_py(), int(sums[-1]), began)
                 if out:
                     langs, phrases, numbers = zip(*out)
-                    yield _counted(pa.array(langs, pa.string()), length, pa.array(phrases, pa.string()), np.array(numbers))
+                    yield rows_of(pa.array(langs, pa.string()), length, pa.array(phrases, pa.string()), np.array(numbers))
         for length, last in enumerate(within):
             if last:
-                yield _counted(pa.array([last[0]], pa.string()), length, pa.array([last[1]], pa.string()), np.array([last[2]]))
+                yield rows_of(pa.array([last[0]], pa.string()), length, pa.array([last[1]], pa.string()), np.array([last[2]]))
 
-    def _counted(lang: pa.Array, length: int, phrase: pa.Array, count: np.ndarray) -> pa.RecordBatch:
+    def rows_of(lang: pa.Array, length: int, phrase: pa.Array, count: np.ndarray) -> pa.RecordBatch:
         words = pa.array(np.full(len(count), length, np.int32))
         return pa.RecordBatch.from_arrays([lang, words, phrase, pa.array(count, pa.int64())], names)
 
@@ -147,13 +210,23 @@ def frequent_phrases(
     rows = docs.select(
         F.coalesce(F.col(lang_col).cast("string"), F.lit(UNKNOWN_LANGUAGE)).alias("lang"), F.col(text_col).alias("text")
     )
-    windows = rows.mapInArrow(_windows(COUNTED_WINDOWS), "lang string, window string, count long")
+    words = rows.mapInArrow(_count_words(COUNTED), "lang string, word string, count long")
+    words = words.groupBy("lang", "word").agg(F.sum("count").alias("count"))
+    words = written(words.filter((F.col("count") >= least_count) | (F.col("word") == "")), "frequent-words")
+    bit = F.crc32(F.col("word").cast("binary")) % FILTER_BITS + 1  # Spark numbers bits and bitmaps from 1
+    bitmaps = words.groupBy(F.bitmap_bucket_number(bit).alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")
+    )
+    filled = {row.bucket: bytes(row.bits) for row in bitmaps.collect()}
+    bits = b"".join(filled.get(bucket, bytes(4096)) for bucket in range(1, FILTER_BITS // 32768 + 1))
+
+    windows = written(rows.mapInArrow(_windows(bits, COUNTED), "lang string, window string, count long"), "windows")
     stream = windows.repartitionByRange("lang", "window").sortWithinPartitions("lang", "window")
-    counts = stream.mapInArrow(_phrase_counts(least_count), "lang string, words int, phrase string, count long")
+    phrases = stream.mapInArrow(_phrase_counts(least_count), "lang string, words int, phrase string, count long")
     # A window that ends early gives its last phrase again for every longer length.
-    named = counts.filter("words = 0 or (phrase != '' and not endswith(phrase, ' '))")
-    totals = named.groupBy("lang", "words", "phrase").agg(F.sum("count").alias("count"))
-    return totals.filter((F.col("words") == 0) | (F.col("count") >= least_count))
+    phrases = phrases.filter("not endswith(phrase, ' ')").groupBy("lang", "words", "phrase").agg(F.sum("count").alias("count"))
+    sizes = words.filter("word = ''").selectExpr("lang", "0 as words", "word as phrase", "count")
+    return phrases.filter(F.col("count") >= least_count).union(sizes)
 
 
 def mine_phrases(
