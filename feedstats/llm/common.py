@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import gc
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedstats.session import new_output_dir
@@ -29,21 +27,22 @@ def word_count(text: Column) -> Column:
     return F.regexp_count(text, F.lit(WORD)).cast("long")
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to a new folder of the shared storage and return it read back.
+# Has Spark delete a query's shuffle files when it ends, instead of some time after.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-    The result has no lineage, so a lost executor never changes values that were already used.
-    """
-    path = new_output_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new folder of the shared storage and return it read back.
 
-def release_shuffles(spark: SparkSession) -> None:
-    """Let Spark delete the shuffle files of steps whose results are written.
-
-    It does so when the driver collects the garbage that refers to them, which a driver with
-    little to do puts off while the executors' disks fill.
+    The result has no lineage, so a lost executor never changes values that were already used, and
+    the shuffle files of the steps before are deleted at once.
     """
-    gc.collect()
-    spark.sparkContext._jvm.System.gc()
+    spark = df.sparkSession
+    path = new_output_dir(spark, name)
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)

@@ -140,6 +140,27 @@ def _fit(rows: list[tuple[str, np.ndarray, np.ndarray]], languages: list[str]) -
     return LanguageModel(languages, weights, float(temperature), float(reject_below))
 
 
+def _judged(model: LanguageModel | None, texts: pa.Array, readable: pa.Array) -> tuple[list[str], list[float], list[bool]]:
+    """Language, score and whether it is rejected, for each text; ``readable`` ones have a letter."""
+    languages, chances = [], []
+    for text, has_letter in zip(texts, readable.to_pylist()):
+        if not has_letter or model is None:
+            languages.append(UNKNOWN)
+            chances.append(0.0)
+            continue
+        total, seen = np.zeros(len(model.languages)), 0
+        for chunk in _chunks(text.as_py()):
+            starts = len(chunk) - max(SUBWORDS) + 1
+            for size in SUBWORDS:
+                total += model.weights[_subwords(chunk, size)[:starts]].sum(0, dtype=np.float64)
+                seen += starts
+        chance = _softmax(total / seen / model.temperature)
+        languages.append(model.languages[int(chance.argmax())])
+        chances.append(float(chance.max()))
+    rejected = [model is None or c < model.reject_below or lang == UNKNOWN for lang, c in zip(languages, chances)]
+    return languages, chances, rejected
+
+
 def identify(docs: DataFrame, model: LanguageModel | None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: doc_id, lang_pred, score, rejected.
 
@@ -149,24 +170,8 @@ def identify(docs: DataFrame, model: LanguageModel | None, id_col: str = "doc_id
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
         for batch in batches:
-            languages, chances = [], []
-            for text, readable in zip(batch.column(1), batch.column(2).to_pylist()):
-                if not readable or model is None:
-                    languages.append(UNKNOWN)
-                    chances.append(0.0)
-                    continue
-                total, seen = np.zeros(len(model.languages)), 0
-                for chunk in _chunks(text.as_py()):
-                    starts = len(chunk) - max(SUBWORDS) + 1
-                    for size in SUBWORDS:
-                        total += model.weights[_subwords(chunk, size)[:starts]].sum(0, dtype=np.float64)
-                        seen += starts
-                chance = _softmax(total / seen / model.temperature)
-                languages.append(model.languages[int(chance.argmax())])
-                chances.append(float(chance.max()))
-            rejected = [c < model.reject_below or lang == UNKNOWN for lang, c in zip(languages, chances)] if model else [True] * len(languages)
+            languages, chances, rejected = _judged(shared.value, batch.column(1), batch.column(2))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(languages, pa.string()), pa.array(chances, pa.float64()), pa.array(rejected, pa.bool_())],
                 ["doc_id", "lang_pred", "score", "rejected"],
@@ -190,8 +195,20 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return identify(docs, model).select("doc_id", held_out("doc_id").alias("held_out"), "lang_pred", "score", "rejected")
 
 
-def keep_identified(docs: DataFrame) -> DataFrame:
-    """The documents whose language is recognised; model and threshold come from ``docs``."""
-    model = train(docs.filter(~held_out("doc_id")))
-    accepted = identify(docs, model).filter("not rejected").select(F.col("doc_id").alias("__id")).distinct()
-    return docs.join(accepted, docs["doc_id"].eqNullSafe(accepted["__id"]), "left_semi")
+def keep_identified(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """The rows whose language is recognised; model and threshold come from ``docs``.
+
+    Every row is judged by its own text, whatever its id is.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(train(docs.filter(~held_out("doc_id"))))
+    text = docs.columns.index(text_col)
+
+    def accepted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            *columns, readable = batch.columns
+            _, _, rejected = _judged(shared.value, columns[text], readable)
+            rows = pa.RecordBatch.from_arrays(columns, batch.schema.names[:-1])
+            yield rows.filter(pa.array([not r for r in rejected], pa.bool_()))
+
+    readable = text_or_empty(text_col).rlike(r"\p{L}").alias("__readable")
+    return docs.select("*", readable).mapInArrow(accepted, docs.schema)

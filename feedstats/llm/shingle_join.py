@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 from xxhash import xxh3_64_digest
 
-from feedstats.llm.common import release_shuffles, written
+from feedstats.llm.common import written
 from feedstats.llm.components import connected_components
 from feedstats.sources.tables import load
 
@@ -40,6 +40,9 @@ WEAK_SEGMENT = 2
 ROUNDS = 2
 LEADERS = 3
 
+# Parts of the keys that are searched for shared ones one after the other.
+KEY_PARTS = 4
+
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -285,12 +288,19 @@ def _remaining_pairs(posted: DataFrame, labels: DataFrame, sketches: DataFrame,
 
 
 def _shared_keys(keys: DataFrame) -> DataFrame:
-    """The rows (doc_id, key) of the keys under which several documents are posted.
+    """The rows (key, doc_id) of the keys under which several documents are posted.
 
-    Those keys are written first, so that Spark can split the rows of a very common one.
+    Most keys have one document only. They are sorted out one part of the keys after the other, so
+    that only a part is on its way between the tasks at a time. The keys that stay are written before
+    their rows are looked up, so that Spark can split the rows of a very common one.
     """
-    ends = keys.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-    return keys.join(written(ends.filter("low != high").select("key"), "shared-keys"), "key", "left_semi").select("key", "doc_id")
+    found = []
+    for part in range(KEY_PARTS):
+        of_part = keys.filter(F.pmod("key", F.lit(KEY_PARTS)) == part)
+        ends = of_part.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+        several = written(ends.filter("low != high").select("key"), "shared-keys")
+        found.append(written(of_part.join(several, "key", "left_semi").select("key", "doc_id"), "shared-rows"))
+    return reduce(DataFrame.union, found)
 
 
 def near_duplicates(
@@ -308,32 +318,30 @@ def near_duplicates(
         "shingle-sets",
     )
     # Documents with equal sets are one node, named by the smallest id.
-    equal = described.filter("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("node"))
+    equal = written(
+        described.filter("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("node")), "equal-sets"
+    )
     nodes = written(described.join(equal, "digest", "left").select("doc_id", "n_shingles", "node"), "nodes")
     words_of = [F.get("sketch", F.lit(i)).alias(f"word{i}") for i in range(SKETCH)]
     sketches = described.filter("n_shingles > 0").select(F.col("doc_id").alias("node"), F.col("n_shingles").alias("size"), *words_of)
 
     keys = written(texts.mapInArrow(_post(words, percent), "doc_id long, key long"), "keys")
     shared = _shared_keys(keys)
-    release_shuffles(docs.sparkSession)
     posted = written(
         shared.join(nodes.select("doc_id", "node").distinct(), "doc_id").select("key", "node").distinct(), "posted"
     )
-    release_shuffles(docs.sparkSession)
     wanted = posted.select(F.col("node").alias("doc_id")).distinct()
     sets = written(
         texts.join(wanted, "doc_id", "left_semi").mapInArrow(_sets(words), "node long, elements binary"), "sets"
     )
 
-    release_shuffles(docs.sparkSession)
     same_id = nodes.filter("node is not null and node != doc_id").select(F.col("node").alias("a"), F.col("doc_id").alias("b"))
     links = same_id.limit(0)
     labels = posted.select("node", F.col("node").alias("component")).limit(0)
     for seed in range(ROUNDS):
         links = links.union(_links(_drawn_together(posted, labels, seed), sketches, sets, percent))
         labels = connected_components(links)
-        release_shuffles(docs.sparkSession)
-    links = links.union(_links(_remaining_pairs(posted, labels, sketches, percent), sketches, sets, percent))
+        links = links.union(_links(_remaining_pairs(posted, labels, sketches, percent), sketches, sets, percent))
     labels = connected_components(links.union(same_id))
     return _labelled(nodes, labels, "doc_id", "component_id").select("doc_id", "n_shingles", "component_id")
 

@@ -208,10 +208,11 @@ def mix_documents(docs: DataFrame) -> DataFrame:
         .groupBy("row_id", "round")
         .agg(F.min("slot").alias("__slot"), F.min("start").alias("__start"), F.sum("words").alias("__words"))
         .join(sizes.select("row_id", F.col("size").alias("__size")), "row_id")
+        .withColumnRenamed("row_id", "__taken_key")
         .drop("round")
     )
     once = texts.withColumn("__copy", F.expr("row_number() over (partition by __key order by __key)"))
-    taken = once.filter("__copy = 1").join(turns, F.col("__key") == F.col("row_id"))
+    taken = once.filter("__copy = 1").join(turns, F.col("__key") == F.col("__taken_key"))
     words = F.regexp_extract_all("text", F.lit(r"[^ \t-\r]+[ \t-\r]*"), F.lit(0))
     part = F.array_join(F.slice(words, (F.col("__start") + 1).cast("int"), F.col("__words").cast("int")), "")
     taken = taken.withColumn("text", F.when(F.col("__words") == F.col("__size"), F.col("text")).otherwise(part))

@@ -226,6 +226,32 @@ def test_languages(spark):
     assert {r.lang_pred for r in language_id.identify(docs, language_id.train(docs.limit(0))).collect()} == {"und"}
 
 
+def test_every_row_is_judged_by_its_own_text(spark):
+    rng = random.Random(0)
+    speech = {"en": "the and that with house water", "de": "der und nicht das Haus Wasser"}
+    rows = [(i, " ".join(rng.choices(speech[lang].split(), k=30)), lang, i) for i, lang in enumerate(list(speech) * 60)]
+    rows += [(5, "12 34", None, 5), (None, "12 34", None, 6), (None, rows[0][1], None, 7), (7, None, None, 8)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, score long")
+    kept = language_id.keep_identified(docs)
+    assert kept.schema == docs.schema
+    want = Counter(row for row in rows if row[1] not in ("12 34", None))
+    assert Counter(map(tuple, kept.collect())) == want
+
+
+def test_mixed_rows_keep_their_columns(spark):
+    rows = [(i, f"w{i} " * (i % 50), "ab"[i % 7 == 0], i, i, i) for i in range(300)] + [(None, None, None, None, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, row_id long, slot long, size long")
+    mixed = source_mixing.mix_documents(docs)
+    assert mixed.columns == docs.columns
+    given, taken = {row[0]: row for row in rows}, Counter()
+    for row in map(tuple, mixed.collect()):
+        assert row[2:] == given[row[0]][2:] and set(row[1].split()) == {f"w{row[0]}"}
+        taken[row[0]] += len(row[1].split())
+    sizes = {r.doc_id: r.taken for r in source_mixing.mixed_sizes(docs).collect() if r.taken}
+    assert sum(taken.values()) == pytest.approx(sum(sizes.values()), rel=0.01)
+    assert all(count <= 3 * (i % 50) for i, count in taken.items())
+
+
 def test_copies_are_learned_from_once(spark, monkeypatch):
     texts = [f"the water of house {i}" for i in range(200)] + ["the same text"] * 3000
     docs = spark.createDataFrame([(text, "en") for text in texts], "text string, lang string").repartition(5)
