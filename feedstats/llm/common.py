@@ -35,14 +35,11 @@ def written(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new folder of the shared storage and return it read back.
 
     The result has no lineage, so a lost executor never changes values that were already used, and
-    the shuffle files of the steps before are deleted at once.
+    the shuffle files of the steps before are deleted at once. The session keeps that setting, so that
+    the query that uses the result leaves none behind either.
     """
     spark = df.sparkSession
     path = new_output_dir(spark, name)
-    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
     spark.conf.set(SHUFFLE_CLEANUP, "true")
-    try:
-        df.write.parquet(path)
-    finally:
-        spark.conf.set(SHUFFLE_CLEANUP, before)
+    df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)

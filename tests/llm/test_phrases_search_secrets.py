@@ -65,7 +65,7 @@ def mined(texts, langs, least, top):
 
 @pytest.mark.parametrize("least, top, counted", [(5, 40, 50), (30, 2000, 400_000)])
 def test_phrases(spark, monkeypatch, least, top, counted):
-    monkeypatch.setattr(phrase_mining, "COUNTED", counted)
+    monkeypatch.setattr(phrase_mining, "COUNTED_WINDOWS", counted)
     texts = prose(1, 300)
     got = phrase_mining.mine_phrases(documents(spark, texts).repartition(5), least_count=least, top=top).collect()
     want = mined(texts, ("en", "fr", None), least, top)
@@ -80,7 +80,7 @@ def test_phrases_over_the_ends_of_ranges_and_batches():
     windows = sorted((rng.choice("ab"), " ".join(rng.choice("xyz") for _ in range(5)), rng.randrange(1, 4)) for _ in range(400))
     want = Counter()
     for lang, window, count in windows:
-        for n in range(1, 6):
+        for n in range(6):
             want[lang, n, " ".join(window.split(" ")[:n])] += count
     got = Counter()
     for begin, end in ((0, 1), (1, 130), (130, 131), (131, 400)):
