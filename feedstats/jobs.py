@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedstats.functions.text import entity_spans as spans_of
+from feedstats.operators import areas as AR
 from feedstats.operators import authors as A
 from feedstats.operators import frames as FR
 from feedstats.operators import metrics as M
@@ -26,7 +27,7 @@ from feedstats.operators import traces as TR
 from feedstats.plans.clean_archive import clean_archive
 from feedstats.plans.export import folded_profiles
 from feedstats.plans.post_report import post_report as run_post_report
-from feedstats.session import new_output_dir
+from feedstats.session import new_output_dir, stored
 from feedstats.sources import feed as FL
 from feedstats.sources import metric_tables as MT
 from feedstats.sources import search as SP
@@ -254,6 +255,14 @@ def parse_feed_posts(spark, tables_dir):
     )
 
 
+def sort_feed(spark, tables_dir):
+    """Every feed line by what its keys say it is; posts are archived, broken lines set apart."""
+    messages = stored(FL.sort_messages(_lines(spark, tables_dir)), "sorted-feed")
+    FL.parsed_posts(messages).write.parquet(new_output_dir(spark, "sorted-posts"))
+    messages.filter(F.col("kind") == FL.BROKEN).select("seq", "value").write.parquet(new_output_dir(spark, "broken-lines"))
+    return messages.drop("value")
+
+
 def repair_archive(spark, tables_dir):
     """Complete post lines rewritten to a new archive, with kept and dropped counts."""
     return FL.repair_archive(_lines(spark, tables_dir), new_output_dir(spark, "repaired-archive"))
@@ -295,6 +304,11 @@ def match_area(spark, tables_dir):
     return S.match_area(_posts(spark, tables_dir), BOXES).select("id", "longitude", "latitude")
 
 
+def area_report(spark, tables_dir):
+    """Posts, authors, time span and most frequent words of every watched area."""
+    return AR.area_report(_posts(spark, tables_dir), load(spark, tables_dir, "watch_areas"))
+
+
 def match_language(spark, tables_dir):
     """Posts in the tracked languages."""
     return S.match_language(_posts(spark, tables_dir), LANGUAGES).select("id", "lang")
@@ -501,6 +515,16 @@ def exclude_stacks(spark, tables_dir):
     return TR.exclude_stacks(TR.fold_stacks(_points(spark, tables_dir)), EXCLUDED_STACKS)
 
 
+def busy_profiles(spark, tables_dir):
+    """CPU profile of each job without idle stacks, also written as folded lines per job."""
+    samples = load(spark, tables_dir, "stack_samples")
+    profiles = stored(TR.busy_profiles(_points(spark, tables_dir), samples), "busy-profiles")
+    label = F.concat_ws("_", F.coalesce("username", F.lit("None")), F.coalesce("job", F.lit("None")))
+    lines = TR.count_lines(profiles.withColumn("label", label).withColumn("total", F.col("samples")))
+    FR.write_folded(lines.select("label", "stack", "count"), new_output_dir(spark, "busy-profile-lines"))
+    return profiles
+
+
 def dashboard_flame_data(spark, tables_dir):
     """Summed stacks of one JVM, as the dashboard requests them."""
     points = _points(spark, tables_dir).filter(F.coalesce(M.tag("jvmName") == DASHBOARD_JVM, F.lit(False)))

@@ -2,8 +2,8 @@
 
 A folded profile is a set of rows ``(profile, frames array<string> root first, samples,
 baseline)``. A *path* is a non-empty prefix of some stack; the root is the empty path.
-Repeated stacks are summed before anything else, and paths are generated from distinct
-stacks only (their number is quadratic in stack depth).
+Repeated stacks are summed before anything else. Paths are counted under numbers, and their
+frames are put in once per path (see ``per_path``).
 
 Interval starts need a running total over each profile's stacks in sorted order. Rather
 than sorting a profile inside one task, stacks are range-partitioned by
@@ -82,7 +82,9 @@ def write_folded(rows: DataFrame, path: str, label: str = "label", mode: str = "
 
 
 def read_folded(spark, path: str, label: str = "label") -> DataFrame:
-    """``(label, stack, count)`` from folders written by ``write_folded``."""
+    """``(label, stack, count)`` from folders written by ``write_folded``; no rows if it had none to write."""
+    if label not in spark.read.text(path).columns:
+        return spark.createDataFrame([], f"{label} string, stack string, count bigint")
     lines = spark.read.schema(f"value string, {label} string").text(path)
     pattern = "^(.*) (-?[0-9]+)$"
     return lines.select(
@@ -99,19 +101,41 @@ def merged_stacks(stacks: DataFrame, value: str = "samples") -> DataFrame:
     return stacks.groupBy("profile", "frames").agg(F.sum(value).alias(value))
 
 
-def _prefixes(frames: Column) -> Column:
-    return F.transform(F.sequence(F.lit(1), F.size(frames)), lambda i: F.slice(frames, 1, i))
+def _nodes(frames: Column) -> Column:
+    """A 128-bit hash for every non-empty prefix of a stack, each made from the one before."""
 
+    def longer(nodes: Column, frame: Column) -> Column:
+        last = F.try_element_at(nodes, F.lit(-1))
+        halves = [F.xxhash64(F.lit(seed), last[name], frame).alias(name) for seed, name in enumerate(("first", "second"))]
+        return F.array_append(nodes, F.struct(*halves))
 
-def with_paths(stacks: DataFrame) -> DataFrame:
-    """One row per (stack, non-empty prefix): adds ``path``."""
-    return stacks.withColumn("path", F.explode(_prefixes(F.col("frames"))))
+    return F.aggregate(frames, F.array().cast("array<struct<first: bigint, second: bigint>>"), longer)
+
+
+def per_path(stacks: DataFrame, *totals: Column) -> DataFrame:
+    """profile, path and ``totals`` over the stacks that begin with the path, for every non-empty path.
+
+    ``stacks`` has no stack of a profile twice. Totals may use its columns, but frames, and ``ends``,
+    whether the path is the whole stack. Between tasks a path is only a number, so a stack sends rows
+    of one size however deep it is; the frames are cut from one of its stacks afterwards, once per path.
+    """
+    nodes = stacks.withColumn("_nodes", _nodes(F.col("frames"))).withColumn("_stack", F.try_element_at("_nodes", F.lit(-1)))
+    prefixes = nodes.drop("frames", "_nodes").columns
+    prefixes = nodes.select(*prefixes, F.posexplode("_nodes").alias("_above", "_node"))
+    paths = (
+        prefixes.withColumn("ends", F.col("_node") == F.col("_stack"))
+        .groupBy("profile", "_node")
+        .agg(F.min("_stack").alias("_stack"), (F.min("_above") + 1).alias("_depth"), *totals)
+        .drop("_node")
+    )
+    whole = join_on_keys(paths, nodes.select("profile", "_stack", "frames"), ["profile", "_stack"], "inner")
+    return whole.withColumn("path", F.slice("frames", F.lit(1), F.col("_depth"))).drop("_stack", "_depth", "frames")
 
 
 def frame_totals(stacks: DataFrame) -> DataFrame:
     """Inclusive samples per path of each profile, plus the root ``[]`` at depth 0."""
     merged = merged_stacks(stacks)
-    paths = with_paths(merged).groupBy("profile", "path").agg(F.sum("samples").alias("samples"))
+    paths = per_path(merged, F.sum("samples").alias("samples"))
     root = merged.groupBy("profile").agg(F.sum("samples").alias("samples")).select(
         "profile", F.array().cast("array<string>").alias("path"), "samples"
     )
@@ -150,9 +174,7 @@ def stack_offsets(merged: DataFrame, partitions: int | None = None) -> DataFrame
 def frame_intervals(stacks: DataFrame) -> DataFrame:
     """``[start, end)`` of every path: the span of the sorted stacks beginning with it."""
     placed = stack_offsets(merged_stacks(stacks)).withColumn("end", F.col("start") + F.col("samples"))
-    paths = with_paths(placed).groupBy("profile", "path").agg(
-        F.min("start").alias("start"), F.max("end").alias("end")
-    )
+    paths = per_path(placed, F.min("start").alias("start"), F.max("end").alias("end"))
     root = placed.groupBy("profile").agg(F.sum("samples").alias("end")).select(
         "profile", F.array().cast("array<string>").alias("path"), F.lit(0.0).alias("start"), "end"
     )
@@ -192,9 +214,7 @@ def flame_graph_frames(stacks: DataFrame, reverse: bool = False, min_share: floa
     if reverse:
         stacks = stacks.withColumn("frames", F.reverse("frames"))
     placed = stack_offsets(merged_stacks(stacks)).withColumn("end", F.col("start") + F.col("samples"))
-    paths = with_paths(placed).groupBy("profile", "path").agg(
-        F.sum("samples").alias("samples"), F.min("start").alias("start"), F.max("end").alias("end")
-    )
+    paths = per_path(placed, F.sum("samples").alias("samples"), F.min("start").alias("start"), F.max("end").alias("end"))
     roots = placed.groupBy("profile").agg(F.sum("samples").alias("_total"))
     table = paths.join(roots, "profile").unionByName(
         roots.select(
@@ -232,12 +252,8 @@ def diff_frames(stacks: DataFrame) -> DataFrame:
     """
     two = stacks.filter(F.col("baseline").isNotNull()).withColumn("d", F.col("samples") - F.col("baseline"))
     merged = two.groupBy("profile", "frames").agg(F.sum("samples").alias("samples"), F.sum("d").alias("d"))
-    exploded = with_paths(merged).withColumn(
-        "leaf_d", F.when(F.size("path") == F.size("frames"), F.col("d")).otherwise(F.lit(0.0))
-    )
-    paths = exploded.groupBy("profile", "path").agg(
-        F.sum("samples").alias("width"), F.sum("leaf_d").alias("delta")
-    )
+    own = F.when(F.col("ends"), F.col("d")).otherwise(F.lit(0.0))
+    paths = per_path(merged, F.sum("samples").alias("width"), F.sum(own).alias("delta"))
     root = merged.groupBy("profile").agg(F.sum("samples").alias("width")).select(
         "profile", F.array().cast("array<string>").alias("path"), "width", F.lit(0.0).alias("delta")
     )
@@ -264,7 +280,7 @@ def call_tree(stacks: DataFrame, pattern: str) -> DataFrame:
     """Distinct paths of the stacks whose ``;``-joined frames match ``pattern`` at the start."""
     anchored = f"^(?:{pattern})"
     matching = stacks.filter(F.coalesce(F.array_join("frames", ";").rlike(anchored), F.lit(False)))
-    paths = matching.select("profile", F.explode(_prefixes(F.col("frames"))).alias("path")).distinct()
+    paths = per_path(matching.select("profile", "frames").distinct())
     return paths.select("profile", "path", F.size("path").cast("int").alias("depth"))
 
 

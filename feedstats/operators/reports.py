@@ -197,7 +197,8 @@ def approx_top_words(posts: DataFrame, k: int = 20, error: float = 0.001) -> Dat
     size = sketch_size(error)
     tasks = token_rows(posts).withColumn("tasks", F.floor(F.spark_partition_id() / SKETCHES_MERGED))
     groups = tasks.groupBy("tasks").agg(F.expr(f"approx_top_k_accumulate(word, {size})").alias("sketch"))
-    merged = groups.agg(F.expr(f"approx_top_k_combine(sketch, {size})").alias("sketch"))
+    # Without any token there is no group, and so no row.
+    merged = groups.groupBy(F.lit("all")).agg(F.expr(f"approx_top_k_combine(sketch, {size})").alias("sketch"))
     top = merged.select(F.expr(f"approx_top_k_estimate(sketch, {int(k)})").alias("top"))
     return top.select(F.inline("top")).select(F.col("item").alias("word"), F.col("count").cast("bigint").alias("estimate"))
 
