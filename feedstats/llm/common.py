@@ -38,8 +38,17 @@ def written(df: DataFrame, name: str) -> DataFrame:
     the shuffle files of the steps before are deleted at once. The session keeps that setting, so that
     the query that uses the result leaves none behind either.
     """
+    return written_to(df, new_output_dir(df.sparkSession, name))
+
+
+def written_to(df: DataFrame, path: str) -> DataFrame:
+    """As ``written``, for a folder whose space is given back later (see ``give_back``)."""
     spark = df.sparkSession
-    path = new_output_dir(spark, name)
     spark.conf.set(SHUFFLE_CLEANUP, "true")
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def give_back(table: DataFrame, path: str) -> None:
+    """Leave an empty table where ``written_to`` put a large one in this run that nothing reads any more."""
+    table.sparkSession.createDataFrame([], table.schema).write.mode("overwrite").parquet(path)

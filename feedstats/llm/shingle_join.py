@@ -26,8 +26,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 from xxhash import xxh3_64_digest
 
-from feedstats.llm.common import written
+from feedstats.llm.common import give_back, written, written_to
 from feedstats.llm.components import connected_components
+from feedstats.session import new_output_dir
 from feedstats.sources.tables import load
 
 WORDS = 4
@@ -325,8 +326,10 @@ def near_duplicates(
     words_of = [F.get("sketch", F.lit(i)).alias(f"word{i}") for i in range(SKETCH)]
     sketches = described.filter("n_shingles > 0").select(F.col("doc_id").alias("node"), F.col("n_shingles").alias("size"), *words_of)
 
-    keys = written(texts.mapInArrow(_post(words, percent), "doc_id long, key long"), "keys")
+    keys_path = new_output_dir(docs.sparkSession, "keys")
+    keys = written_to(texts.mapInArrow(_post(words, percent), "doc_id long, key long"), keys_path)
     shared = _shared_keys(keys)
+    give_back(keys, keys_path)
     posted = written(
         shared.join(nodes.select("doc_id", "node").distinct(), "doc_id").select("key", "node").distinct(), "posted"
     )
