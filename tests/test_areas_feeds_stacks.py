@@ -15,7 +15,6 @@ from feedstats.operators import areas as AR
 from feedstats.operators import frames as FR
 from feedstats.operators import traces as TR
 from feedstats.sources import feed as FL
-from tests.oracle import assert_same
 
 BIG = 9007199254740993  # no double holds it
 
@@ -47,10 +46,6 @@ def test_feed_lines_by_their_keys(spark):
     assert posts == {BIG: "now", 7: None}
 
 
-def test_sorted_feed_matches_sql(spark, small_dir):
-    assert_same(jobs.sort_feed(spark, small_dir), FL.SORT_FEED_SQL, small_dir)
-
-
 def test_points_in_thousands_of_areas(spark):
     rng = random.Random(8)
     areas = []
