@@ -40,33 +40,27 @@ def search_posts_archive(pages: DataFrame) -> DataFrame:
 def search_cursors(pages: DataFrame) -> DataFrame:
     """Resume point per search: ``search, next_page, max_id, exhausted``.
 
-    ``next_page`` is the least page number >= 0 with no page file: the candidates are 0
-    and every present page plus one, minus the present pages (an anti-join, so no search
-    is ever sorted or collected as a whole). The ``max_id`` comes from the metadata of the
-    page before the gap; none there means the search is exhausted.
+    ``next_page`` is the least page number >= 0 with no page file. Every page marks its own number as
+    present and the next one as a possible gap, which holds the ``max_id`` of the page before it; so
+    the pages are read once, and no search is sorted or gathered as a whole. A gap without ``max_id``
+    means that the search is exhausted.
     """
-    present = pages.select(
-        search_name(F.col("path")).alias("search"),
-        page_number(F.col("path")).alias("page"),
-        F.col("search_metadata")["next_results"].alias("next_results"),
-    ).filter(F.col("page").isNotNull())
-    keys = present.select("search", "page")
-    candidates = keys.select("search", (F.col("page") + 1).alias("page")).unionByName(
-        keys.select("search", F.lit(0).alias("page"))
-    )
-    gaps = candidates.join(keys, ["search", "page"], "left_anti")
-    first_gap = gaps.groupBy("search").agg(F.min("page").alias("next_page"))
-    before = present.select(
-        "search",
-        (F.col("page") + 1).alias("next_page"),
-        F.regexp_extract(F.col("next_results"), "max_id=(\\d+)", 1).try_cast("bigint").alias("max_id"),
-    )
-    cursors = first_gap.join(before, ["search", "next_page"], "left")
-    return cursors.select(
+    page = page_number(F.col("path")).cast("long")
+    max_id = F.regexp_extract(F.col("search_metadata")["next_results"], "max_id=(\\d+)", 1).try_cast("bigint")
+
+    def mark(number, present: bool, found) -> F.Column:
+        return F.struct(number.cast("long").alias("page"), F.lit(present).alias("present"), found.cast("long").alias("max_id"))
+
+    nothing = F.lit(None)
+    marks = F.explode(F.array(mark(page, True, nothing), mark(page + 1, False, max_id), mark(F.lit(0), False, nothing)))
+    marked = pages.filter(page.isNotNull()).select(search_name(F.col("path")).alias("search"), marks.alias("mark"))
+    numbers = marked.groupBy("search", "mark.page").agg(F.bool_or("mark.present").alias("present"), F.max("mark.max_id").alias("max_id"))
+    gaps = numbers.filter(~F.col("present")).groupBy("search").agg(F.min(F.struct("page", "max_id")).alias("gap"))
+    return gaps.select(
         "search",
-        F.col("next_page").cast("int"),
-        F.when(F.col("next_page") > 0, F.col("max_id")).alias("max_id"),
-        ((F.col("next_page") > 0) & F.col("max_id").isNull()).alias("exhausted"),
+        F.col("gap.page").cast("int").alias("next_page"),
+        F.col("gap.max_id").alias("max_id"),
+        ((F.col("gap.page") > 0) & F.col("gap.max_id").isNull()).alias("exhausted"),
     )
 
 
