@@ -341,6 +341,21 @@ def test_lines_that_repeat_in_any_order(spark):
     assert [r.text for r in sorted(found, key=lambda r: r.doc_id)] == want
 
 
+def test_chunks_are_compared_by_their_text(spark, monkeypatch):
+    texts = [f"a {i}\nb {i}\nc {i}" for i in range(5)]
+    monkeypatch.setattr(line_chunks, "_hash", lambda seed, *lines: F.lit(1).cast("long"))
+    got = line_chunks.remove_repeated_chunks(documents(spark, texts)).collect()
+    assert {r.doc_id: r.text for r in got} == dict(enumerate(texts))
+
+
+def test_long_stretches_are_cut_alike_everywhere(spark):
+    lines = [f"line {i} of a long passage" for i in range(300)]
+    texts = ["\n".join(lines), "\n".join(["own"] + lines[40:250] + ["end"]), "\n".join(lines[100:] + lines[:7])]
+    for every in (1, 3, 16):
+        got = line_chunks.remove_repeated_chunks(documents(spark, texts), chunk_lines=every).collect()
+        assert {r.doc_id: r.text for r in got} == {0: texts[0], 1: "own\nend", 2: ""}
+
+
 def test_chats_parse_back(spark):
     control = ["</turn>", "###", "\\", "\n", "### user:\n", "a", "#", "\n</turn>\n", " ", "%0A", "é"]
     rng = random.Random(5)
