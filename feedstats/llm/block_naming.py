@@ -2,9 +2,8 @@
 
 A text is cut into blocks of a fixed number of characters. The distinct blocks of the whole
 corpus are sorted and numbered; then the distinct pairs of adjacent numbers are numbered in
-turn, until one number is left for each text. Two texts of equally many blocks have the same
-last number exactly when they are identical: numbers are given by comparing contents, and a
-digest only carries them back to the documents.
+turn, until one number is left for each text. Numbers are given and looked up by content, so two
+texts of equally many blocks have the same last number exactly when they are identical.
 """
 
 from __future__ import annotations
@@ -12,30 +11,69 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedstats.llm.common import single_spaced, text_or_empty, written
+from feedstats.llm.common import give_back, single_spaced, text_or_empty, written, written_to
+from feedstats.session import new_output_dir
 from feedstats.sources.tables import load
 
-BLOCK_CHARS = 16384
+BLOCK_CHARS = 512
 NO_BLOCK = -1
 
 
 def _numbered(contents: DataFrame, columns: list[str]) -> DataFrame:
     """The distinct rows, sorted, with an integer name each."""
-    ordered = contents.distinct().sortWithinPartitions(*columns)
-    return ordered.withColumn("name", F.monotonically_increasing_id())
+    return contents.distinct().sortWithinPartitions(*columns).withColumn("name", F.monotonically_increasing_id())
+
+
+def _named_blocks(texts: DataFrame, block_chars: int) -> DataFrame:
+    """row, blocks, position, name for every block of ``texts`` (row, id, digest, text); the first
+    block of a text also carries its id and digest."""
+    blocks = F.when(F.length("text") <= block_chars, F.array("text")).otherwise(
+        F.regexp_extract_all("text", F.lit(f"(?s).{{1,{block_chars}}}"), F.lit(0))
+    )
+    path = new_output_dir(texts.sparkSession, "block-names")
+    names = written_to(_numbered(texts.select(F.explode(blocks).alias("block")), ["block"]), path)
+    cut = texts.select("row", F.struct("id", "digest").alias("of"), blocks.alias("cut")).select(
+        "row", "of", F.size("cut").alias("blocks"), F.posexplode("cut").alias("position", "block")
+    )
+    cut = cut.withColumn("of", F.when(F.col("position") == 0, F.col("of")))
+    named = written(cut.join(names, "block").drop("block"), "named-blocks")
+    give_back(names, path)
+    return named
 
 
 def _named_pairs(parts: DataFrame) -> DataFrame:
     """One naming step: every two adjacent parts of a text become one."""
     at = F.col("position")
-    pairs = parts.groupBy("doc_id", "text_sha256", "copies", "blocks", F.floor(at / 2).alias("position")).agg(
-        F.max(F.when(at % 2 == 0, F.col("name"))).alias("left"),
-        F.coalesce(F.max(F.when(at % 2 == 1, F.col("name"))), F.lit(NO_BLOCK)).alias("right"),
+    pairs = written(
+        parts.groupBy("row", "blocks", F.floor(at / 2).alias("position")).agg(
+            F.max(F.when(at % 2 == 0, F.col("name"))).alias("left"),
+            F.coalesce(F.max(F.when(at % 2 == 1, F.col("name"))), F.lit(NO_BLOCK)).alias("right"),
+        ),
+        "pairs",
     )
     names = written(_numbered(pairs.select("left", "right"), ["left", "right"]), "pair-names")
     return written(pairs.join(names, ["left", "right"]).drop("left", "right"), "named-pairs")
 
 
+def _grouped(texts: DataFrame, block_chars: int) -> DataFrame:
+    """row, id, digest, first (id and row of the one that stays) and group_size of ``texts``."""
+    blocks = _named_blocks(texts, block_chars)
+    most = blocks.agg(F.max("blocks")).first()[0] or 1
+    named, parts, width = blocks.filter("blocks = 1").select("row", "blocks", "name"), blocks, 1
+    while width < most:
+        # Texts that are down to one name wait; only the longer ones go on.
+        parts, width = _named_pairs(parts.filter(F.col("blocks") > width)), 2 * width
+        named = named.unionByName(parts.filter(F.col("blocks") <= width).select("row", "blocks", "name"))
+    heads = blocks.filter("position = 0").select("row", "of.*")
+    named = written(heads.join(named, "row"), "named-texts")
+    place = F.struct(F.col("id").isNull().alias("unnamed"), "id", "row")
+    groups = written(
+        named.groupBy("blocks", "name").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("group_size")),
+        "groups",
+    )
+    return named.join(groups, ["blocks", "name"]).drop("blocks", "name")
+
+
 def group_equal_texts(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", block_chars: int = BLOCK_CHARS
 ) -> DataFrame:
@@ -44,71 +82,32 @@ def group_equal_texts(
     Texts count as equal when they are identical after replacing each run of white space by
     one space; a null text is empty. keep_id is the smallest id of the group. Of rows that
     repeat both id and text, one is kept. Null ids are kept only where a group has no other.
+    The digest is only reported, never compared.
     """
-    normal = docs.select(F.col(id_col).alias("doc_id"), single_spaced(text_or_empty(text_col)).alias("text"))
-    blocks = F.when(F.length("text") <= block_chars, F.array("text")).otherwise(
-        F.regexp_extract_all("text", F.lit(f"(?s).{{1,{block_chars}}}"), F.lit(0))
-    )
-    names = written(
-        _numbered(normal.select(F.explode(blocks).alias("block")), ["block"]).select(
-            F.sha2("block", 256).alias("block_sha256"), "name"
-        ),
-        "block-names",
-    )
-    digest = F.sha2("text", 256)
-    digests = normal.select(
-        "doc_id",
-        digest.alias("text_sha256"),
-        F.when(F.length("text") <= block_chars, F.array(digest))
-        .otherwise(F.transform(blocks, lambda b: F.sha2(b, 256)))
-        .alias("digests"),
-    )
-    texts = digests.groupBy("doc_id", "text_sha256").agg(
-        F.count(F.lit(1)).alias("copies"), F.first("digests").alias("digests")
-    )
-    parts = written(
-        texts.select(
-            "doc_id",
-            "text_sha256",
-            "copies",
-            F.size("digests").alias("blocks"),
-            F.posexplode("digests").alias("position", "block_sha256"),
-        )
-        .join(names, "block_sha256")
-        .drop("block_sha256"),
-        "named-blocks",
-    )
-    named = parts.filter("blocks = 1")
-    longer = parts.filter("blocks > 1")
-    most = longer.agg(F.max("blocks")).first()[0] or 1
-    for _ in range((most - 1).bit_length()):
-        longer = _named_pairs(longer)
-    if most > 1:
-        named = named.unionByName(longer)
-    groups = named.groupBy("blocks", "name").agg(
-        F.min("doc_id").alias("keep_id"), F.sum("copies").alias("group_size")
-    )
-    first = F.col("doc_id").eqNullSafe(F.col("keep_id")) & (F.col("copy") == 1)
-    return (
-        named.join(groups, ["blocks", "name"])
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
-        .select("doc_id", "keep_id", "group_size", first.alias("kept"), "text_sha256")
+    texts = docs.select(
+        F.monotonically_increasing_id().alias("row"),
+        F.col(id_col).alias("id"),
+        single_spaced(text_or_empty(text_col)).alias("text"),
+    ).withColumn("digest", F.sha2("text", 256))
+    kept = F.col("first.row") == F.col("row")
+    return _grouped(texts, block_chars).select(
+        F.col("id").alias("doc_id"), F.col("first.id").alias("keep_id"), "group_size", kept.alias("kept"),
+        F.col("digest").alias("text_sha256"),
     )
 
 
 def drop_equal_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``docs``, all columns, without those whose text another kept row has."""
-    kept = group_equal_texts(docs, id_col, text_col).filter("kept").select(
-        F.col("doc_id").alias("__kept_id"), F.col("text_sha256").alias("__kept_sha256")
-    )
-    digest = F.sha2(single_spaced(text_or_empty(text_col)), 256)
-    rows = docs.withColumn("__sha256", digest)
-    same = rows[id_col].eqNullSafe(kept["__kept_id"]) & (rows["__sha256"] == kept["__kept_sha256"])
-    matched = rows.join(kept, same, "left_semi").withColumn(
-        "__copy",
-        F.expr(f"row_number() over (partition by `{id_col}`, __sha256 order by __sha256)"),
+    whole = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("whole")
+    numbered = written(docs.select(F.monotonically_increasing_id().alias("row"), whole), "numbered-rows")
+    texts = numbered.select(
+        "row",
+        F.col("whole")[id_col].alias("id"),
+        F.lit(None).cast("string").alias("digest"),
+        single_spaced(F.coalesce(F.col("whole")[text_col], F.lit(""))).alias("text"),
     )
-    return matched.filter("__copy = 1").select(*docs.columns)
+    kept = _grouped(texts, BLOCK_CHARS).filter("first.row = row").select("row")
+    return numbered.join(kept, "row", "left_semi").select("whole.*")
 
 
 def equal_texts(spark: SparkSession, tables_dir: str) -> DataFrame:

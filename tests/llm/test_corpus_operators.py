@@ -74,6 +74,13 @@ def test_equal_texts_of_repeated_and_null_ids(spark):
     assert got == {(1, 1, 3, True): 1, (1, 1, 3, False): 1, (None, 1, 3, False): 1, (None, None, 1, True): 1}
 
 
+def test_equal_digests_do_not_make_texts_equal(spark, monkeypatch):
+    texts = ["a" * 600 + "b", "a" * 600 + "c", "a" * 600, "d", "a" * 600 + "c"]
+    monkeypatch.setattr(block_naming.F, "sha2", lambda text, bits: F.lit("same"))
+    got = block_naming.group_equal_texts(documents(spark, texts)).collect()
+    assert {r.doc_id: r.keep_id for r in got} == {0: 0, 1: 1, 2: 2, 3: 3, 4: 1}
+
+
 def shingle_set(text, words):
     split = re.findall(r"[^ \t-\r]+", (text or "").translate({i: i + 32 for i in range(65, 91)}))
     return {tuple(split[i:i + words]) for i in range(max(1, len(split) - words + 1))} if split else set()
