@@ -289,6 +289,24 @@ def test_nearest_vectors(spark):
     assert got[100] == [(0.0, i) for i in range(101, 111)]
 
 
+def test_clustered_vectors_need_few_comparisons(spark):
+    rng = np.random.default_rng(7)
+    centres = rng.normal(size=(60, 16))
+    shares = []
+    for size in (1200, 4000):
+        x = centres[rng.integers(0, 60, size)] + rng.normal(size=(size, 16)) * 0.1
+        index = permutation_index.fit_index(x, 64)
+        shares.append(index.share)
+        assert index.probes < index.prefix
+        vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, vector array<double>")
+        got = defaultdict(set)
+        for r in permutation_index.nearest_vectors(vectors, F.col("vec_id") % 50 == 0).collect():
+            got[r.query_id].add(r.vec_id)
+        hits = sum(len(got[q] & set(np.argsort(((x - x[q]) ** 2).sum(1))[1:11].tolist())) for q in range(0, size, 50))
+        assert hits >= 0.9 * 10 * len(range(0, size, 50))
+    assert max(shares) < 0.2 and shares[1] <= shares[0]
+
+
 def test_urls_are_judged_exactly(spark):
     urls = [None, "", "no scheme", "HTTP://A.B.Example.NET/en/x?y", "http://b.example.net/de/", "http://x.org/fr/?q", "http://x.org"]
     urls += [f"http://h{i % 97}.example.com/p{i}/q#f" for i in range(3000)]
