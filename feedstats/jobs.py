@@ -617,7 +617,10 @@ def annotate_frames(spark, tables_dir):
 # -- streams ---------------------------------------------------------------------------------
 
 def capture_stream(spark, tables_dir):
-    """Archive the selected complete posts of the feed, exactly once, and return the archive."""
+    """Archive the selected complete posts of the feed, exactly once, and return the archive.
+
+    Carriage returns inside a line, which the archive keeps, are left out here.
+    """
     base = new_output_dir(spark, "capture")
     lines = read_stream(spark, table_path(tables_dir, "feed_lines"))
     query = CAP.capture_stream(
@@ -625,7 +628,8 @@ def capture_stream(spark, tables_dir):
         phrases=TRACKED_PHRASES, follow=FOLLOWED_IDS, languages=CAPTURE_LANGUAGES,
     )
     run_available(query)
-    return CAP.read_archive(spark, f"{base}/archive")
+    archive = CAP.read_archive(spark, f"{base}/archive")
+    return archive.withColumn("value", F.regexp_replace("value", "\\r", ""))
 
 
 def capture_sample_stream(spark, tables_dir):

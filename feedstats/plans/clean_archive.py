@@ -1,7 +1,8 @@
 """One archive out of the old one, the live feed and search results.
 
 Each post is kept once, in its latest version. The feed's notices are obeyed wherever they stand:
-deleted posts go, and so do the locations that a user has withdrawn.
+deleted posts go, and so do the locations that a user has withdrawn, also from the copies of a post
+that others retweet or quote.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedstats.operators.posts import point, version
+from feedstats.session import stored
 from feedstats.sources.feed import is_one_object, message_kind, parse_feed_posts, strip_cr
 from feedstats.sources.search import search_posts_archive
 
@@ -39,14 +41,24 @@ def clean_archive(posts: DataFrame, lines: DataFrame, pages: DataFrame) -> DataF
         F.from_json(strip_cr(value), NOTICES).alias("notice")
     )
     deleted = notices.select(F.col("notice.delete.status.id").alias("id")).filter("id is not null").distinct()
-    withdrawn = (
+    # Written, so that the posts of a busy author can be dealt to several tasks when joined.
+    withdrawn = stored(
         notices.select("notice.scrub_geo.*")
         .filter("user_id is not null")
         .groupBy(F.col("user_id").alias("__user"))
-        .agg(F.max("up_to_status_id").alias("__up_to"))
+        .agg(F.max("up_to_status_id").alias("__up_to")),
+        "withdrawn-locations",
     )
-    kept = latest.join(deleted, "id", "left_anti").join(withdrawn, F.col("user.id") == F.col("__user"), "left")
-    located = F.coalesce(F.col("__up_to") < F.col("id"), F.col("__up_to").isNull())
-    for column in ("coordinates", "place"):
-        kept = kept.withColumn(column, F.when(located, F.col(column)))
+    kept = latest.join(deleted, "id", "left_anti")
+    for embedded in (None, "retweeted_status", "quoted_status"):
+        post = F.struct("id", "user") if embedded is None else F.col(embedded)
+        kept = kept.join(withdrawn, post["user"]["id"] == F.col("__user"), "left")
+        hidden = F.coalesce(post["id"] <= F.col("__up_to"), F.lit(False))
+        for part in ("coordinates", "place"):
+            if embedded is None:
+                kept = kept.withColumn(part, F.when(~hidden, F.col(part)))
+            else:
+                without = post.withField(part, F.when(~hidden, post[part]))
+                kept = kept.withColumn(embedded, without)
+        kept = kept.drop("__user", "__up_to")
     return kept.select(*posts.columns, "sources")

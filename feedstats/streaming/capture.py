@@ -82,7 +82,7 @@ def capture_rows(lines: DataFrame, **select) -> DataFrame:
         post["id"].alias("id"),
         post["user"]["screen_name"].alias("screen_name"),
         post["created_at"].alias("created_at"),
-        F.regexp_replace(F.col("value"), "\\r", "").alias("value"),
+        strip_cr(F.col("value")).alias("value"),
     )
 
 

@@ -6,12 +6,15 @@ import math
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from feedstats import jobs
 from feedstats.operators import authors as A
 from feedstats.operators import frames as FR
 from feedstats.operators import runs as RN
+from feedstats.plans.clean_archive import clean_archive
 from feedstats.session import new_output_dir
+from feedstats.sources.posts import POST_SCHEMA_DDL
 
 POSTS = (
     "id bigint, created_at string, user struct<id: bigint, screen_name: string>, retweeted_status struct<id: bigint,"
@@ -155,6 +158,34 @@ def test_clean_archive(spark, small_dir):
         assert r.longitude is None or withdrawn.get(r.user_id, -1) < r.id
 
 
+def test_withdrawn_locations_leave_embedded_posts_too(spark, small_dir):
+    # Made-up posts: user 5 has withdrawn the locations of all posts up to 20.
+    def post(key, user, **more):
+        return {"id": key, "user": {"id": user}, "place": {"id": f"p{key}"}, "coordinates": {"coordinates": [1.0, 2.0]}, **more}
+
+    made = [
+        post(10, 5), post(30, 5), post(31, 6, retweeted_status=post(10, 5)), post(32, 6, quoted_status=post(20, 5)),
+        post(33, 5, retweeted_status=post(21, 5), quoted_status=post(11, 6)), post(34, None),
+    ]
+    posts = spark.createDataFrame([(json.dumps(p),) for p in made], "value string").select(
+        F.from_json("value", POST_SCHEMA_DDL).alias("post")
+    ).select("post.*")
+    notice = json.dumps({"scrub_geo": {"user_id": 5, "up_to_status_id": 20}}, separators=(",", ":"))
+    lines = spark.read.parquet(f"{small_dir}/feed_lines.parquet").limit(0)
+    lines = lines.unionByName(spark.createDataFrame([(notice,)], "value string"), allowMissingColumns=True)
+    pages = spark.read.parquet(f"{small_dir}/search_pages.parquet").limit(0)
+
+    def places(r):
+        found = [r, r.retweeted_status, r.quoted_status]
+        assert all((p.place is None) == (p.coordinates is None) for p in found if p)
+        return [p and p.place and p.place.id for p in found]
+
+    assert {r.id: places(r) for r in clean_archive(posts, lines, pages).collect()} == {
+        10: [None, None, None], 30: ["p30", None, None], 31: ["p31", None, None], 32: ["p32", None, None],
+        33: ["p33", "p21", "p11"], 34: ["p34", None, None],
+    }
+
+
 def traces(spark, small_dir):
     """(tags, frames root first, value, time) of the stored stacks."""
     for p in spark.read.parquet(f"{small_dir}/metric_points.parquet").collect():

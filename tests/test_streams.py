@@ -96,6 +96,13 @@ def test_capture_resumes_without_loss_or_repeats(spark, small_dir):
     assert got == expected_capture(src)
 
 
+def test_captured_lines_keep_inner_carriage_returns(spark):
+    # A made-up post with a carriage return between two keys and two behind it.
+    line = '{"created_at":"now",\r"id":1,"text":"tea","user":{"id":7}}'
+    rows = CAP.capture_rows(spark.createDataFrame([(1, line + "\r\r")], "seq long, value string"), follow=[7])
+    assert [r.value for r in rows.collect()] == [line]
+
+
 def test_capture_needs_a_selection(spark, small_dir):
     lines = read_stream(spark, os.path.join(small_dir, "feed_lines.parquet"))
     try:
