@@ -8,15 +8,20 @@ texts of equally many blocks have the same last number exactly when they are ide
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedstats.llm.common import give_back, single_spaced, text_or_empty, written, written_to
-from feedstats.session import new_output_dir
+from feedstats.llm.common import numbered_rows, single_spaced, text_or_empty, written
 from feedstats.sources.tables import load
 
 BLOCK_CHARS = 512
 NO_BLOCK = -1
+# Blocks that occur once are named by the numbers from here downwards, the others from 0 upwards.
+FIRST_SINGLE = -2
+
+
+def _hash(block: Column) -> Column:
+    return F.xxhash64(block)
 
 
 def _numbered(contents: DataFrame, columns: list[str]) -> DataFrame:
@@ -26,19 +31,35 @@ def _numbered(contents: DataFrame, columns: list[str]) -> DataFrame:
 
 def _named_blocks(texts: DataFrame, block_chars: int) -> DataFrame:
     """row, blocks, position, name for every block of ``texts`` (row, id, digest, text); the first
-    block of a text also carries its id and digest."""
-    blocks = F.when(F.length("text") <= block_chars, F.array("text")).otherwise(
+    block of a text also carries its id and digest.
+
+    A block whose hash no other has is like no other, so it gets a name at once. Only the
+    others are sorted and compared.
+    """
+    cut = F.when(F.length("text") <= block_chars, F.array("text")).otherwise(
         F.regexp_extract_all("text", F.lit(f"(?s).{{1,{block_chars}}}"), F.lit(0))
     )
-    path = new_output_dir(texts.sparkSession, "block-names")
-    names = written_to(_numbered(texts.select(F.explode(blocks).alias("block")), ["block"]), path)
-    cut = texts.select("row", F.struct("id", "digest").alias("of"), blocks.alias("cut")).select(
+    hashes = texts.select(F.explode(F.transform(cut, _hash)).alias("hash"))
+    several = written(hashes.groupBy("hash").count().filter("count > 1").select("hash", F.lit(True).alias("shared")), "shared-blocks")
+    blocks = texts.select("row", F.struct("id", "digest").alias("of"), cut.alias("cut")).select(
         "row", "of", F.size("cut").alias("blocks"), F.posexplode("cut").alias("position", "block")
     )
-    cut = cut.withColumn("of", F.when(F.col("position") == 0, F.col("of")))
-    named = written(cut.join(names, "block").drop("block"), "named-blocks")
-    give_back(names, path)
-    return named
+    blocks = written(
+        blocks.withColumn("hash", _hash(F.col("block"))).join(several, "hash", "left").select(
+            "row",
+            F.when(F.col("position") == 0, F.col("of")).alias("of"),
+            "blocks",
+            "position",
+            F.when(F.col("shared"), F.col("block")).alias("block"),
+            (FIRST_SINGLE - F.monotonically_increasing_id()).alias("single"),
+        ),
+        "blocks",
+    )
+    shared = blocks.filter("block is not null")
+    names = written(_numbered(shared.select("block"), ["block"]), "block-names")
+    columns = ["row", "of", "blocks", "position", "name"]
+    single = blocks.filter("block is null").withColumnRenamed("single", "name")
+    return written(shared.join(names, "block").select(columns).union(single.select(columns)), "named-blocks")
 
 
 def _named_pairs(parts: DataFrame) -> DataFrame:
@@ -96,10 +117,12 @@ def group_equal_texts(
     )
 
 
-def drop_equal_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs``, all columns, without those whose text another kept row has."""
-    whole = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("whole")
-    numbered = written(docs.select(F.monotonically_increasing_id().alias("row"), whole), "numbered-rows")
+def drop_equal_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", from_files: bool = False) -> DataFrame:
+    """The rows of ``docs``, all columns, without those whose text another kept row has.
+
+    For ``from_files`` see numbered_rows.
+    """
+    numbered = numbered_rows(docs, from_files)
     texts = numbered.select(
         "row",
         F.col("whole")[id_col].alias("id"),

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from feedstats.session import new_output_dir
@@ -52,3 +54,25 @@ def written_to(df: DataFrame, path: str) -> DataFrame:
 def give_back(table: DataFrame, path: str) -> None:
     """Leave an empty table where ``written_to`` put a large one in this run that nothing reads any more."""
     table.sparkSession.createDataFrame([], table.schema).write.mode("overwrite").parquet(path)
+
+
+def numbered_rows(docs: DataFrame, from_files: bool = False) -> DataFrame:
+    """row, a number of its own for each row of ``docs``, and whole, the row.
+
+    The numbers stay the same however often the result is read. So the rows are written, unless
+    ``from_files`` says that each is one of a Parquet file, neither joined nor repeated since: then its
+    file and its place there give the number, and nothing is copied.
+    """
+    whole = F.struct(*(docs[f"`{c}`"] for c in docs.columns)).alias("whole")
+    if from_files:
+        try:
+            place = docs.metadataColumn("_metadata")
+            rows = docs.select(place["file_path"].alias("file"), place["row_index"].alias("place"), whole)
+        except AnalysisException:  # not read from files
+            from_files = False
+    if not from_files:
+        return written(docs.select(F.monotonically_increasing_id().alias("row"), whole), "numbered-rows")
+    # One row per file.
+    files = rows.select("file").distinct().withColumn("number", F.row_number().over(W.orderBy("file")))
+    row = F.shiftleft(F.col("number").cast("long"), 36) + F.col("place")
+    return rows.join(written(files, "files"), "file").select(row.alias("row"), "whole")

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 from xxhash import xxh3_64_digest
 
-from feedstats.llm.common import give_back, written, written_to
+from feedstats.llm.common import give_back, numbered_rows, written, written_to
 from feedstats.llm.components import connected_components
 from feedstats.session import new_output_dir
 from feedstats.sources.tables import load
@@ -354,20 +354,18 @@ def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return near_duplicates(load(spark, tables_dir, "documents"))
 
 
-def keep_one_of_each_group(docs: DataFrame, words: int, percent: int) -> DataFrame:
+def keep_one_of_each_group(docs: DataFrame, words: int, percent: int, from_files: bool = False) -> DataFrame:
     """The rows of ``docs`` that are the first of their group of near duplicates, by doc_id.
 
     Rows are told apart by a number of their own, so those without doc_id are compared too, and
-    different texts that share one are judged each by itself.
+    different texts that share one are judged each by itself. For ``from_files`` see numbered_rows.
     """
-    numbered = written(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered")
-    groups = near_duplicates(numbered, "__row", words=words, percent=percent).withColumnRenamed("doc_id", "__row")
-    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "__row")
+    numbered = numbered_rows(docs, from_files)
+    texts = numbered.select("row", F.col("whole")["text"].alias("text"))
+    groups = near_duplicates(texts, "row", words=words, percent=percent).withColumnRenamed("doc_id", "row")
+    ids = numbered.select("row", F.col("whole")["doc_id"].alias("doc_id"))
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
     first = (
-        numbered.select("__row", "doc_id")
-        .join(groups, "__row")
-        .groupBy("component_id")
-        .agg(F.min(place).alias("first"))
-        .select(F.col("first.__row").alias("__row"))
+        ids.join(groups, "row").groupBy("component_id").agg(F.min(place).alias("first")).select(F.col("first.row").alias("row"))
     )
-    return numbered.join(first, "__row", "left_semi").select(*docs.columns)
+    return numbered.join(first, "row", "left_semi").select("whole.*")

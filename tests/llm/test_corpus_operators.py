@@ -81,6 +81,22 @@ def test_equal_digests_do_not_make_texts_equal(spark, monkeypatch):
     assert {r.doc_id: r.keep_id for r in got} == {0: 0, 1: 1, 2: 2, 3: 3, 4: 1}
 
 
+@pytest.mark.parametrize("colliding", [True, False])
+def test_copies_in_files_are_dropped(spark, tmp_path, monkeypatch, colliding):
+    if colliding:
+        monkeypatch.setattr(block_naming, "_hash", lambda block: F.length(block) * 0)
+    long = " ".join(f"w{i}" for i in range(400))
+    rows = [(3, long, 1, "x"), (2, long + " more", 2, "x"), (None, long, 3, "x"), (1, long, 4, None), (1, long, 4, None), (1, None, 5, "x"), (None, "own", 6, "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, row long, file string")
+    docs.repartition(3).write.parquet(f"{tmp_path}/docs")
+    stored = spark.read.parquet(f"{tmp_path}/docs")
+    for read, from_files in ((stored, True), (stored, False), (docs, True)):
+        exact = block_naming.drop_equal_texts(read, from_files=from_files)
+        assert Counter(map(tuple, exact.collect())) == Counter([rows[1], rows[3], rows[5], rows[6]])
+    near = shingle_join.keep_one_of_each_group(stored, 5, 80, from_files=True)
+    assert Counter(map(tuple, near.collect())) == Counter([rows[3], rows[5], rows[6]])
+
+
 def shingle_set(text, words):
     split = re.findall(r"[^ \t-\r]+", (text or "").translate({i: i + 32 for i in range(65, 91)}))
     return {tuple(split[i:i + words]) for i in range(max(1, len(split) - words + 1))} if split else set()
