@@ -671,7 +671,7 @@ def stream_words_by_slice(spark, tables_dir):
     base = new_output_dir(spark, "slice-words")
     posts = read_stream(spark, table_path(tables_dir, "posts"), schema=POST_SCHEMA_DDL)
     run_available(SW.stream_words_by_slice(posts, f"{base}/changes", f"{base}/checkpoint", SLICE_HOURS))
-    return SW.current_words_by_slice(spark, f"{base}/changes")
+    return SW.current_words_by_slice(spark, f"{base}/changes", f"{base}/checkpoint")
 
 
 # -- estimates -------------------------------------------------------------------------------

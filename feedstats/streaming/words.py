@@ -14,8 +14,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedstats.operators.posts import assign_time_slices, post_tokens
+from feedstats.streaming.changelog import WHOLE_EVERY, last_batch, table_as_of, write_batch
 
 SLICE_HOURS = 6
+COUNTS = "time_slice string, word string, count long"
+KEYS = ["time_slice", "word"]
 
 
 def slice_pairs(posts: DataFrame, hours: int = SLICE_HOURS) -> DataFrame:
@@ -26,13 +29,19 @@ def slice_pairs(posts: DataFrame, hours: int = SLICE_HOURS) -> DataFrame:
 
 
 def stream_words_by_slice(
-    posts: DataFrame, out_dir: str, checkpoint_dir: str, hours: int = SLICE_HOURS, available_now: bool = True
+    posts: DataFrame,
+    out_dir: str,
+    checkpoint_dir: str,
+    hours: int = SLICE_HOURS,
+    available_now: bool = True,
+    whole_every: int = WHOLE_EVERY,
 ) -> StreamingQuery:
-    """Start the running counts; batch ``n``'s changed counts go to ``out_dir/batch=n``."""
-    counts = slice_pairs(posts, hours).groupBy("time_slice", "word").agg(F.count(F.lit(1)).alias("count"))
+    """Start the running counts, kept in ``out_dir``; all of them are written every ``whole_every``
+    micro-batches."""
+    counts = slice_pairs(posts, hours).groupBy(*KEYS).agg(F.count(F.lit(1)).alias("count"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")
+        write_batch(batch, out_dir, batch_id, COUNTS, KEYS, whole_every)
 
     writer = (
         counts.writeStream.outputMode("update")
@@ -43,10 +52,11 @@ def stream_words_by_slice(
     return writer.start()
 
 
-def current_words_by_slice(spark: SparkSession, out_dir: str) -> DataFrame:
-    """``(time_slice, word, count, total_tweets)`` from the latest count of every key."""
-    changes = spark.read.parquet(out_dir)
-    latest = changes.groupBy("time_slice", "word").agg(F.max_by("count", "batch").alias("count"))
+def current_words_by_slice(
+    spark: SparkSession, out_dir: str, checkpoint_dir: str, whole_every: int = WHOLE_EVERY
+) -> DataFrame:
+    """``(time_slice, word, count, total_tweets)`` as of the last committed micro-batch."""
+    latest = table_as_of(spark, out_dir, last_batch(spark, checkpoint_dir), COUNTS, KEYS, whole_every)
     totals = latest.filter(F.col("word").isNull()).select("time_slice", F.col("count").alias("total_tweets"))
     words = latest.filter(F.col("word").isNotNull())
     return words.join(totals, "time_slice").select("time_slice", "word", "count", "total_tweets")

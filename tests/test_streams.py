@@ -1,10 +1,13 @@
 """Streaming jobs: equal to an independent batch computation, also across a restart."""
 
+import datetime as dt
 import json
 import os
+import random
 import re
 import tempfile
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
@@ -12,6 +15,7 @@ from feedstats import jobs
 from feedstats.operators.samples import trace_counts
 from feedstats.sources.posts import POST_SCHEMA_DDL
 from feedstats.streaming import capture as CAP
+from feedstats.streaming import changelog as CL
 from feedstats.streaming import profiles as SPR
 from feedstats.streaming import words as SW
 from feedstats.streaming.sources import read_stream, run_available
@@ -216,6 +220,54 @@ def test_counter_rates_follow_table_order_across_restart(spark, small_dir):
     assert sorted(got, key=repr) == sorted(want, key=repr)
 
 
+def test_busy_jvm_is_compared_in_pieces(spark):
+    """One JVM has nearly all rows, out of order and with repeats, in pieces of seven rows."""
+    rng = random.Random(4)
+    start = dt.datetime(2026, 3, 1, tzinfo=dt.UTC)
+    cpu, memory = [], []
+    for i in range(600):
+        ts = start + dt.timedelta(seconds=i * 60 + rng.choice([0, 0, 0, 90, -400, 7200 if i % 97 == 0 else 0]))
+        jvm = "busy" if rng.random() < 0.95 else "calm"
+        uptime, busy = rng.choice([0, i * 1000, i * 1000]), i * rng.randrange(1, 10**9)
+        cpu.append({"jvm": jvm, "ts": ts, "uptime_ms": uptime, "cpu_ns": busy, "processors": 4})
+        collectors = [("old", i * 3 % 500), ("new", i), ("new", i + 1)][: rng.randrange(4)]
+        memory.append({"jvm": jvm, "ts": ts, "collectors": [{"name": n, "time_ms": t} for n, t in collectors]})
+    paths = [f"{_scratch()}/snapshots.parquet" for _ in range(2)]
+    for path, rows in zip(paths, (cpu, memory)):
+        pq.write_table(pa.Table.from_pylist(rows), path)
+    parts = [split_table(p, 3) for p in paths]
+    dirs = [staged(p, 1) for p in parts]
+    out, ck = _scratch() + "/rates", _scratch() + "/ck"
+
+    def run():
+        tables = [read_stream(spark, d, schema=spark.read.parquet(p).schema, max_files=1) for d, p in zip(dirs, paths)]
+        run_available(SPR.stream_counter_rates(*tables, out, ck, piece_rows=7))
+
+    run()
+    for d, p in zip(dirs, parts):
+        grow(d, p, 3)
+    run()
+    got = [
+        (r.kind, r.jvm, r.collector, r.ts.replace(tzinfo=None), None if r.value is None else round(r.value, 9))
+        for r in spark.read.parquet(out).collect()
+    ]
+    want = [(k, j, c, ts.replace(tzinfo=None), v) for k, j, c, ts, v in expected_rates(*paths)]
+    assert len(want) > 500 and sorted(got, key=repr) == sorted(want, key=repr)
+
+
+def test_counters_of_idle_jvms_are_forgotten(spark):
+    schema = "jvm string, ts timestamp, uptime_ms long, cpu_ns long, processors int"
+    memory = spark.createDataFrame([], "jvm string, ts timestamp, collectors array<struct<name: string, time_ms: long>>")
+    folder, none, out, ck = _scratch(), _scratch(), _scratch(), _scratch()
+    memory.write.mode("append").parquet(none)
+    for minute, timeout in ((1, 10**9), (2, 10**9), (3, 0)):
+        row = ("a", dt.datetime(2026, 3, 1, 0, minute), minute * 60000, minute * 10**9, 1)
+        spark.createDataFrame([row], schema).write.mode("append").parquet(folder)
+        cpu = read_stream(spark, folder, schema=spark.read.parquet(folder).schema)
+        run_available(SPR.stream_counter_rates(cpu, read_stream(spark, none, schema=memory.schema), out, ck, idle_timeout_ms=timeout))
+    assert [r.ts.minute for r in spark.read.parquet(out).collect()] == [2]
+
+
 # -- word counts per slice -------------------------------------------------------------------
 
 def test_slice_words_stream_equals_batch_across_restart(spark, data_dir):
@@ -229,13 +281,30 @@ def test_slice_words_stream_equals_batch_across_restart(spark, data_dir):
 
     def run():
         posts = read_stream(spark, folder, schema=POST_SCHEMA_DDL, max_files=1)
-        run_available(SW.stream_words_by_slice(posts, out, ck))
+        run_available(SW.stream_words_by_slice(posts, out, ck, whole_every=2))
 
     run()
     grow(folder, paths, 3)
     run()
     cols = ["time_slice", "word", "count", "total_tweets"]
-    assert _rows(SW.current_words_by_slice(spark, out), cols) == _rows(jobs.words_by_slice(spark, tables), cols)
+    current = SW.current_words_by_slice(spark, out, ck, whole_every=2)
+    assert _rows(current, cols) == _rows(jobs.words_by_slice(spark, tables), cols)
+    assert {f.rsplit("/", 2)[1] for f in current.inputFiles()} == {"2"}  # the whole table only
+
+
+def test_table_of_changes_survives_a_repeated_batch(spark):
+    schema, log, want = "k string, v long", _scratch(), {}
+    for batch in range(8):
+        changed = {f"k{i}": batch * 10 + i for i in range(batch % 3, 6, 2)} if batch != 4 else {}
+        changed[None] = batch
+        want.update(changed)
+        if batch in (3, 6):  # a stop in the middle: other rows were written first
+            CL.write_batch(spark.createDataFrame([("k0", -1)], schema), log, batch, schema, ["k"], every=3)
+        CL.write_batch(spark.createDataFrame(list(changed.items()), schema), log, batch, schema, ["k"], every=3)
+        table = CL.table_as_of(spark, log, batch, schema, ["k"], every=3)
+        assert {r.k: r.v for r in table.collect()} == want
+        assert len(table.inputFiles()) and all(int(f.rsplit("/", 2)[1]) >= batch - batch % 3 for f in table.inputFiles())
+    assert CL.table_as_of(spark, log, None, schema, ["k"]).count() == 0
 
 
 # -- estimates -------------------------------------------------------------------------------
