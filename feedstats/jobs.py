@@ -17,6 +17,7 @@ from feedstats.functions.text import entity_spans as spans_of
 from feedstats.operators import areas as AR
 from feedstats.operators import authors as A
 from feedstats.operators import frames as FR
+from feedstats.operators import history as H
 from feedstats.operators import metrics as M
 from feedstats.operators import posts as P
 from feedstats.operators import reports as R
@@ -24,6 +25,7 @@ from feedstats.operators import runs as RN
 from feedstats.operators import samples as SM
 from feedstats.operators import selection as S
 from feedstats.operators import traces as TR
+from feedstats.operators import trends as TD
 from feedstats.plans.clean_archive import clean_archive
 from feedstats.plans.export import folded_profiles
 from feedstats.plans.post_report import post_report as run_post_report
@@ -782,3 +784,28 @@ def diff_latest_runs(spark, tables_dir):
 def run_resources(spark, tables_dir):
     """JVMs, time span, heap, GC time and CPU load of every run."""
     return RN.run_resources(_points(spark, tables_dir))
+
+
+# -- histories and trends --------------------------------------------------------------------
+
+def roll_up_metrics(spark, tables_dir):
+    """All stored points as one row per series and day, written as a metric table."""
+    days = H.roll_up_metrics(_points(spark, tables_dir))
+    out = new_output_dir(spark, "daily-metrics")
+    MT.write_metric_table(days, out, ts="day")
+    return MT.read_metric_table(spark, out, days.schema)
+
+
+def memory_leaks(spark, tables_dir):
+    """How fast the heap of every JVM grows between restarts, and when it will be full."""
+    return H.memory_leaks(load(spark, tables_dir, "memory_snapshots"))
+
+
+def trending_words(spark, tables_dir):
+    """The 20 words of each 6-hour slice that are used far more than in all slices before it."""
+    return TD.trending_words(_posts(spark, tables_dir), SLICE_HOURS, TOP)
+
+
+def suggest_track_terms(spark, tables_dir):
+    """Terms that posts matching the tracked phrases have more often than others."""
+    return TD.suggest_track_terms(_posts(spark, tables_dir), TRACKED_PHRASES)
