@@ -27,6 +27,8 @@ UNWANTED_WORDS = ("ads", "adult", "bets", "casino", "pills", "porn", "spam")
 
 BITS_PER_KEY = 10
 HASHES = 7
+# Filters are filled in blocks of so many bits, each by one task; hashes spread keys evenly over them.
+BLOCK_BITS = 1 << 20
 # A cascade goes to every task, so the listed keys found in the corpus must fit this size.
 MOST_FILTER_BYTES = 256 << 20
 
@@ -77,15 +79,22 @@ def _filter_of(keys: DataFrame, level: int) -> np.ndarray | None:
     if size * 4 > MOST_FILTER_BYTES:
         raise ValueError(f"{count} listed keys need a filter of more than {MOST_FILTER_BYTES} bytes")
 
-    def words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def places(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            at = _positions(batch["first"].to_numpy(), batch["second"].to_numpy(), level, size * 32).ravel()
-            yield pd.DataFrame({"word": at >> np.uint64(5), "bits": np.int64(1) << (at & np.uint64(31)).astype(np.int64)})
-
-    filled = np.zeros(size, np.uint32)
-    rows = keys.select("first", "second").mapInPandas(words, "word long, bits long").groupBy("word").agg(F.bit_or("bits").alias("bits"))
-    for row in rows.toLocalIterator():
-        filled[row.word] = row.bits
+            at = _positions(batch["first"].to_numpy(), batch["second"].to_numpy(), level, size * 32).ravel().astype(np.int64)
+            yield pd.DataFrame({"block": at // BLOCK_BITS, "bit": at % BLOCK_BITS})
+
+    def fill(key: tuple[int], rows: pd.DataFrame) -> pd.DataFrame:
+        bits = np.zeros(BLOCK_BITS, np.uint8)
+        bits[rows["bit"]] = 1
+        return pd.DataFrame({"block": [key[0]], "bytes": [np.packbits(bits, bitorder="little").tobytes()]})
+
+    filled = np.zeros(-(-size * 32 // BLOCK_BITS) * BLOCK_BITS // 32, np.uint32)
+    bits = keys.select("first", "second").mapInPandas(places, "block long, bit long")
+    for block, data in bits.groupBy("block").applyInPandas(fill, "block long, bytes binary").toLocalIterator():
+        start = block * BLOCK_BITS // 32
+        filled[start : start + BLOCK_BITS // 32] = np.frombuffer(data, "<u4")
+    filled = filled[:size]
     return filled
 
 
@@ -145,7 +154,11 @@ def judge_urls(pages: DataFrame, lists: DataFrame, id_col: str = "page_id", url_
         asked.distinct()
         .unionByName(lists.select("key", "list"))
         .groupBy("key")
-        .agg(*[F.coalesce(F.bool_or(F.col("list") == name), F.lit(False)).alias(name) for name in names])
+        .agg(
+            F.bool_or(F.col("list").isNull()).alias("_asked"),
+            *[F.coalesce(F.bool_or(F.col("list") == name), F.lit(False)).alias(name) for name in names],
+        )
+        .filter("_asked")  # what no URL asks for need not be in a filter
         .select(*hashes, *names),
         "url-keys",
     )
@@ -180,14 +193,19 @@ def unwanted_hosts(pages: DataFrame, url_col: str = "url") -> DataFrame:
     return pages.select(host.alias("key")).filter(host.rlike(word)).distinct()
 
 
-def judged_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every page's host, path, rule and verdict. Where no rule fits, unwanted hosts are blocked."""
+def judged_pages(spark: SparkSession, tables_dir: str, unwanted: DataFrame | None = None) -> DataFrame:
+    """Every page's host, path, rule and verdict. Where no rule fits, unwanted hosts are blocked.
+
+    ``unwanted`` is a blocklist of any length, its first column the hosts (lower case), which stand for
+    their subdomains too. Without one, hosts are unwanted that name an unwanted kind of site.
+    """
     pages = load(spark, tables_dir, "pages")
+    hosts = unwanted_hosts(pages) if unwanted is None else unwanted.select(F.col(unwanted.columns[0]).alias("key")).dropna()
     rules = [("block", key) for key in BLOCK_RULES] + [("allow", key) for key in ALLOW_RULES]
     lists = reduce(
         DataFrame.unionByName,
         [spark.range(1).select(F.lit(name).alias("list"), F.lit(key).alias("key")) for name, key in rules],
-    ).unionByName(unwanted_hosts(pages).select(F.lit("unwanted").alias("list"), "key"))
+    ).unionByName(hosts.select(F.lit("unwanted").alias("list"), "key"))
     allow, block = F.col("allow"), F.col("block")
     if_longer = F.coalesce(F.length(allow), F.lit(0)) > F.coalesce(F.length(block), F.lit(0))
     rule = F.when(if_longer, allow).otherwise(block)

@@ -338,6 +338,16 @@ def test_urls_are_judged_exactly(spark):
             assert r[name] == max(fits, key=len, default=None)
 
 
+def test_blocklist_of_a_million_hosts(spark, tmp_path):
+    """Every third host is listed, four in five listed ones occur nowhere, and filters take several blocks."""
+    url = F.concat(F.lit("http://w.host"), F.col("id"), F.when(F.col("id") % 2 == 0, "/a").otherwise(""))
+    spark.range(600_000).select(F.col("id").alias("page_id"), url.alias("url")).write.parquet(f"{tmp_path}/pages.parquet")
+    hosts = spark.range(1_000_000).select(F.concat(F.lit("host"), F.col("id") * 3).alias("host"))
+    judged = url_filter.judged_pages(spark, str(tmp_path), hosts)
+    wrong = (F.col("verdict") == "block") != (F.col("page_id") % 3 == 0)
+    assert judged.agg(F.count("*"), F.count_if(wrong)).first() == (600_000, 0)
+
+
 def test_unwanted_hosts_are_blocked_with_and_without_a_path(spark, tmp_path):
     urls = ["http://casino.example.com", "http://casino.example.com?x=1", "http://casino.example.com/a", "http://a.casino.example.com#b"]
     urls += ["http://example.com", "http://casinos.example.com", "http://casino.example.net/en/", "", None]
