@@ -163,3 +163,29 @@ def test_suggested_terms_equal_plain_python(spark, tables):
     for term, n in inside.items():
         lift = (n / len(matching)) / (everywhere[term] / len(terms))
         assert got[term] == (n, everywhere[term], pytest.approx(lift))
+
+
+def test_slice_reports_equal_plain_python(spark, tables):
+    """Rankings, hashtags and counts without retweets, counted from each post's tokens."""
+    posts = jobs.P.assign_time_slices(jobs.P.with_tokens(jobs.P.drop_malformed(jobs.load(spark, tables, "posts"))))
+    rows = posts.select("time_slice", "tokens", F.col("retweeted_status").isNotNull().alias("retweet")).collect()
+    words, originals, totals, original_totals = defaultdict(Counter), Counter(), Counter(), Counter()
+    for r in rows:
+        if r.time_slice is not None:
+            words[r.time_slice].update(r.tokens or [])
+            totals[r.time_slice] += 1
+            if not r.retweet:
+                originals.update((r.time_slice, w) for w in r.tokens or [])
+                original_totals[r.time_slice] += 1
+
+    def top(counts, k):
+        ranked = sorted(counts.items(), key=lambda c: (-c[1], c[0]))[:k]
+        return [(rank, word, n) for rank, (word, n) in enumerate(ranked, 1)]
+
+    nested = {r.time_slice: (r.total_tweets, [tuple(w) for w in r.words]) for r in jobs.nest_rankings(spark, tables).collect()}
+    assert nested == {s: (totals[s], top(c, 20)) for s, c in words.items() if c}
+    tags = sorted(tuple(r) for r in jobs.hashtag_trends_per_slice(spark, tables).collect())
+    hashtags = {s: {w: n for w, n in c.items() if w.startswith("#")} for s, c in words.items()}
+    assert tags == sorted((s, *row, totals[s]) for s, c in hashtags.items() for row in top(c, 10))
+    got = {(r.time_slice, r.word): (r["count"], r.total_tweets) for r in jobs.words_by_slice_originals_only(spark, tables).collect()}
+    assert got == {(s, w): (n, original_totals[s]) for (s, w), n in originals.items()}
