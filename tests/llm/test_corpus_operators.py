@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from feedstats.llm import (
     block_naming,
     chat_format,
+    common,
     language_id,
     line_chunks,
     packing,
@@ -74,6 +75,23 @@ def test_equal_texts_of_repeated_and_null_ids(spark):
     assert got == {(1, 1, 3, True): 1, (1, 1, 3, False): 1, (None, 1, 3, False): 1, (None, None, 1, True): 1}
 
 
+def test_only_texts_that_may_have_a_copy_are_cut_and_named(spark, monkeypatch):
+    texts = [f"{i} " + "word " * 300 for i in range(20)] + ["twice " * 300] * 2
+    named, seen = block_naming._named_blocks, []
+    monkeypatch.setattr(block_naming, "_named_blocks", lambda t, n: seen.extend(r.id for r in t.collect()) or named(t, n))
+    got = block_naming.group_equal_texts(documents(spark, texts)).collect()
+    assert sorted(seen) == [20, 21]
+    assert {r.doc_id: r.keep_id for r in got} == {i: min(i, 20) for i in range(22)}
+
+
+def test_marked_rows(spark):
+    numbers = [0, 1, 7, 8, 32767, 32768, (1 << 36) + 5, (3 << 36) + 40_000]
+    numbered = spark.createDataFrame([(n,) for n in numbers], "row long")
+    marked = common.marked_rows(numbered, numbered.filter("row in (0, 8, 32767, 68719476741)"), "among")
+    assert {r.row for r in marked.filter("among").collect()} == {0, 8, 32767, (1 << 36) + 5}
+    assert marked.count() == len(numbers)
+
+
 def test_equal_digests_do_not_make_texts_equal(spark, monkeypatch):
     texts = ["a" * 600 + "b", "a" * 600 + "c", "a" * 600, "d", "a" * 600 + "c"]
     monkeypatch.setattr(block_naming.F, "sha2", lambda text, bits: F.lit("same"))
