@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 from xxhash import xxh3_64_digest
 
-from feedstats.llm.common import give_back, numbered_rows, written, written_to
+from feedstats.llm.common import give_back, marked_rows, numbered_rows, written, written_to
 from feedstats.llm.components import connected_components
 from feedstats.session import new_output_dir
 from feedstats.sources.tables import load
@@ -266,44 +266,72 @@ def _drawn_together(posted: DataFrame, labels: DataFrame, seed: int) -> DataFram
         .select("key", F.explode("leaders").alias("leader"))
     )
     meeting = rows.join(leading, "key").filter("component != leader.component")
-    shared = meeting.groupBy("node", F.col("leader.node").alias("leader")).count()
+    shared = meeting.groupBy("node", F.col("leader.node").alias("leader")).agg(F.sum("keys").alias("count"))
     most = W.partitionBy("node").orderBy(F.desc("count"), "leader")
     best = shared.withColumn("place", F.row_number().over(most)).filter(F.col("place") <= LEADERS)
     return best.select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct()
 
 
-def _remaining_pairs(posted: DataFrame, labels: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
-    """All pairs of nodes of different components that share a key and can be similar.
+def _remaining_links(posted: DataFrame, labels: DataFrame, sketches: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The links between nodes of different components that share a key.
 
     Sketches are compared within the join, which therefore returns few pairs beside the similar
     ones.
     """
     rows = _labelled(posted, labels, "node", "component")
     several = rows.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    rows = written(
-        rows.join(several.filter("low != high").select("key"), "key", "left_semi").join(sketches, "node"), "open-keys"
-    )
+    path = new_output_dir(posted.sparkSession, "open-keys")
+    rows = written_to(rows.join(several.filter("low != high").select("key"), "key", "left_semi").join(sketches, "node"), path)
     apart = (F.col("x.key") == F.col("y.key")) & (F.col("x.component") < F.col("y.component"))
     pairs = rows.alias("x").join(rows.alias("y"), apart & _within_reach("x", "y", percent))
-    return pairs.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
+    links = _links(pairs.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct(), sketches, sets, percent)
+    give_back(rows, path)
+    return links
 
 
-def _shared_keys(keys: DataFrame) -> DataFrame:
+def _shared_keys(keys: DataFrame, reduced: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """The rows (key, doc_id) of the keys under which several documents are posted.
 
     Most keys have one document only. They are sorted out one part of the keys after the other, so
     that only a part is on its way between the tasks at a time. The keys that stay are written before
-    their rows are looked up, so that Spark can split the rows of a very common one.
+    their rows are looked up, so that Spark can split the rows of a very common one. What ``reduced``
+    makes of the rows of a part is kept in their place.
     """
     found = []
     for part in range(KEY_PARTS):
         of_part = keys.filter(F.pmod("key", F.lit(KEY_PARTS)) == part)
         ends = of_part.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
         several = written(ends.filter("low != high").select("key"), "shared-keys")
-        found.append(written(of_part.join(several, "key", "left_semi").select("key", "doc_id"), "shared-rows"))
+        path = new_output_dir(keys.sparkSession, "shared-rows")
+        rows = written_to(of_part.join(several, "key", "left_semi").select("key", "doc_id"), path)
+        found.append(reduced(rows) if reduced else rows)
+        if reduced:
+            give_back(rows, path)
     return reduce(DataFrame.union, found)
 
 
+def _telling_keys(rows: DataFrame, nodes: DataFrame) -> DataFrame:
+    """key, node and keys: of all keys that bring together the same nodes, one, and how many they are.
+
+    ``rows`` has the documents (key, doc_id), ``nodes`` the node of each. Near copies share most of
+    their keys, so few of these are left. Keys of a single node are left out.
+    """
+    path = new_output_dir(rows.sparkSession, "key-nodes")
+    posted = written_to(rows.join(nodes, "doc_id").select("key", "node").distinct(), path)
+    # Each node stands once under a key, so that equal hashes cannot cancel out.
+    together = posted.groupBy("key").agg(
+        F.count(F.lit(1)).alias("size"),
+        F.min("node").alias("low"),
+        F.max("node").alias("high"),
+        F.bit_xor(F.xxhash64("node")).alias("nodes"),
+    )
+    alike = together.filter("size > 1").groupBy("size", "low", "high", "nodes")
+    chosen = written(alike.agg(F.min("key").alias("key"), F.count(F.lit(1)).alias("keys")).select("key", "keys"), "telling-keys")
+    told = written(posted.join(chosen, "key").select("key", "node", "keys"), "posted")
+    give_back(posted, path)
+    return told
+
+
 def near_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = WORDS, percent: int = PERCENT
 ) -> DataFrame:
@@ -328,14 +356,13 @@ def near_duplicates(
 
     keys_path = new_output_dir(docs.sparkSession, "keys")
     keys = written_to(texts.mapInArrow(_post(words, percent), "doc_id long, key long"), keys_path)
-    shared = _shared_keys(keys)
+    node_of = nodes.filter("node is not null").select("doc_id", "node").distinct()
+    posted = _shared_keys(keys, lambda rows: _telling_keys(rows, node_of))
     give_back(keys, keys_path)
-    posted = written(
-        shared.join(nodes.select("doc_id", "node").distinct(), "doc_id").select("key", "node").distinct(), "posted"
-    )
     wanted = posted.select(F.col("node").alias("doc_id")).distinct()
-    sets = written(
-        texts.join(wanted, "doc_id", "left_semi").mapInArrow(_sets(words), "node long, elements binary"), "sets"
+    sets_path = new_output_dir(docs.sparkSession, "sets")
+    sets = written_to(
+        texts.join(wanted, "doc_id", "left_semi").mapInArrow(_sets(words), "node long, elements binary"), sets_path
     )
 
     same_id = nodes.filter("node is not null and node != doc_id").select(F.col("node").alias("a"), F.col("doc_id").alias("b"))
@@ -344,7 +371,8 @@ def near_duplicates(
     for seed in range(ROUNDS):
         links = links.union(_links(_drawn_together(posted, labels, seed), sketches, sets, percent))
         labels = connected_components(links)
-        links = links.union(_links(_remaining_pairs(posted, labels, sketches, percent), sketches, sets, percent))
+        links = links.union(_remaining_links(posted, labels, sketches, sets, percent))
+    give_back(sets, sets_path)
     labels = connected_components(links.union(same_id))
     return _labelled(nodes, labels, "doc_id", "component_id").select("doc_id", "n_shingles", "component_id")
 
@@ -368,4 +396,4 @@ def keep_one_of_each_group(docs: DataFrame, words: int, percent: int, from_files
     first = (
         ids.join(groups, "row").groupBy("component_id").agg(F.min(place).alias("first")).select(F.col("first.row").alias("row"))
     )
-    return numbered.join(first, "row", "left_semi").select("whole.*")
+    return marked_rows(numbered, first, "first").filter("first").select("whole.*")

@@ -149,6 +149,13 @@ def test_keys_of_several_documents(spark):
     assert "Window" not in shared._jdf.queryExecution().toString()
 
 
+def test_of_keys_with_the_same_documents_one_is_kept(spark):
+    nodes = spark.createDataFrame([(1, 1), (2, 2), (3, 3), (4, 1)], "doc_id long, node long")
+    rows = [(key, d) for key in range(50) for d in (1, 2)] + [(60, 1), (60, 2), (60, 3), (70, 1), (70, 4), (80, 4), (80, 2)]
+    told = shingle_join._telling_keys(spark.createDataFrame(rows, "key long, doc_id long"), nodes)
+    assert sorted(map(tuple, told.collect())) == [(0, 1, 51), (0, 2, 51), (60, 1, 1), (60, 2, 1), (60, 3, 1)]
+
+
 def test_similar_sets_share_a_key():
     rng = np.random.default_rng(0)
     for _ in range(3000):
