@@ -11,6 +11,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -92,6 +93,16 @@ def test_marked_rows(spark):
     assert marked.count() == len(numbers)
 
 
+def test_long_texts_reach_python_in_small_batches(spark):
+    texts = common.written(spark.range(0, 12, 1, 1).selectExpr("repeat(cast(id % 10 as string), 1000000) text"), "texts")
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.num_rows])], ["rows"])
+
+    assert max(r.rows for r in texts.mapInArrow(sizes, "rows long").collect()) <= 4
+
+
 def test_equal_digests_do_not_make_texts_equal(spark, monkeypatch):
     texts = ["a" * 600 + "b", "a" * 600 + "c", "a" * 600, "d", "a" * 600 + "c"]
     monkeypatch.setattr(block_naming.F, "sha2", lambda text, bits: F.lit("same"))
