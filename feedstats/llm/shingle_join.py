@@ -40,6 +40,9 @@ WEAK_SEGMENT = 2
 # one is compared with.
 ROUNDS = 2
 LEADERS = 3
+# Near copies share most of their keys. They meet again under a key only if none of so many keys before it
+# has brought them together.
+EARLIER_KEYS = 8
 
 # Parts of the keys that are searched for shared ones one after the other.
 KEY_PARTS = 4
@@ -272,19 +275,28 @@ def _drawn_together(posted: DataFrame, labels: DataFrame, seed: int) -> DataFram
     return best.select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct()
 
 
-def _remaining_links(posted: DataFrame, labels: DataFrame, sketches: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The links between nodes of different components that share a key.
+def _meetings(rows: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) of nodes of different components that share a key and may be similar.
 
-    Sketches are compared within the join, which therefore returns few pairs beside the similar
-    ones.
+    ``rows`` has each node once under a key, with the keys before it (``earlier``). A pair is left out where
+    it also shares one of those, so it stays under the first key that it shares, and under few others. Sketches
+    are compared within the join too, which therefore returns few pairs beside the similar ones.
     """
+    apart = (F.col("x.key") == F.col("y.key")) & (F.col("x.component") < F.col("y.component"))
+    met = F.arrays_overlap("x.earlier", "y.earlier")
+    pairs = rows.alias("x").join(rows.alias("y"), apart & _within_reach("x", "y", percent) & ~met)
+    return pairs.select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
+
+
+def _remaining_links(posted: DataFrame, labels: DataFrame, sketches: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The links between nodes of different components that share a key."""
     rows = _labelled(posted, labels, "node", "component")
     several = rows.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     path = new_output_dir(posted.sparkSession, "open-keys")
-    rows = written_to(rows.join(several.filter("low != high").select("key"), "key", "left_semi").join(sketches, "node"), path)
-    apart = (F.col("x.key") == F.col("y.key")) & (F.col("x.component") < F.col("y.component"))
-    pairs = rows.alias("x").join(rows.alias("y"), apart & _within_reach("x", "y", percent))
-    links = _links(pairs.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct(), sketches, sets, percent)
+    rows = rows.join(several.filter("low != high").select("key"), "key", "left_semi")
+    before = W.partitionBy("node").orderBy("key").rowsBetween(-EARLIER_KEYS, -1)
+    rows = written_to(rows.withColumn("earlier", F.collect_list("key").over(before)).join(sketches, "node"), path)
+    links = _links(_meetings(rows, percent).distinct(), sketches, sets, percent)
     give_back(rows, path)
     return links
 
@@ -371,7 +383,7 @@ def near_duplicates(
     for seed in range(ROUNDS):
         links = links.union(_links(_drawn_together(posted, labels, seed), sketches, sets, percent))
         labels = connected_components(links)
-        links = links.union(_remaining_links(posted, labels, sketches, sets, percent))
+    links = links.union(_remaining_links(posted, labels, sketches, sets, percent))
     give_back(sets, sets_path)
     labels = connected_components(links.union(same_id))
     return _labelled(nodes, labels, "doc_id", "component_id").select("doc_id", "n_shingles", "component_id")

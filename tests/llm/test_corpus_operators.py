@@ -167,6 +167,24 @@ def test_of_keys_with_the_same_documents_one_is_kept(spark):
     assert sorted(map(tuple, told.collect())) == [(0, 1, 51), (0, 2, 51), (60, 1, 1), (60, 2, 1), (60, 3, 1)]
 
 
+def test_near_copies_meet_once(spark, monkeypatch):
+    # Under each of 60 keys, 20 nodes meet that no link has drawn together; one more pair shares a late key only.
+    met = []
+    meetings = shingle_join._meetings
+    monkeypatch.setattr(shingle_join, "_meetings", lambda *args: met.append(shingle_join.written(meetings(*args), "met")) or met[-1])
+    keys = [(key, node, 1) for key in range(60) for node in range(20)] + [(99, 19, 1), (99, 20, 1)]
+    posted = spark.createDataFrame(keys, "key long, node long, keys long")
+    labels = spark.createDataFrame([], "node long, component long")
+    words = [f"0L as word{i}" for i in range(shingle_join.SKETCH)]
+    sketches = spark.range(21).selectExpr("id as node", "100L as size", *words)
+    elements = np.arange(100, dtype=np.uint64).tobytes()
+    sets = spark.createDataFrame([(node, elements) for node in range(21)], "node long, elements binary")
+    links = shingle_join._remaining_links(posted, labels, sketches, sets, 85).collect()
+    pairs = {(a, b) for a in range(20) for b in range(a + 1, 20)} | {(19, 20)}
+    assert {tuple(row) for row in links} == pairs
+    assert sum(frame.count() for frame in met) == len(pairs)
+
+
 def test_similar_sets_share_a_key():
     rng = np.random.default_rng(0)
     for _ in range(3000):
