@@ -1,9 +1,11 @@
 """Phrases whose words occur together more often than apart.
 
-Every word of the corpus starts a window of up to five words. Sorted, the windows form a stream in
-which all occurrences of a phrase are neighbours, because they begin with its words: one pass over
-it counts the phrases of every length. Ranges of the stream are read by different tasks; a phrase
-that reaches over the end of a range is added up afterwards.
+Every word of the corpus starts a window of up to five words, behind the name of its language. Sorted,
+the windows form a stream in which all occurrences of a phrase are neighbours, because they begin with
+its words: one pass over it counts the phrases of every length. Ranges of the stream are read by
+different tasks; a phrase that reaches over the end of a range is added up afterwards. Where the ranges
+end is drawn from the windows of a few documents, so that texts are split into words only once. It
+decides how even the tasks are, not what they count.
 
 The frequent phrases are then kept in two orders, by their first words and by their last words.
 Merging the candidates with these streams gives the counts of the two parts of every cut, and the
@@ -13,8 +15,11 @@ count of the best phrase that is one word longer on either side.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
+from functools import partial
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -34,11 +39,52 @@ PIECE_ENDS = re.compile(rb"[.,;:!?\n-\r]")
 # Different windows that a task counts before it hands them on.
 COUNTED_WINDOWS = 400_000
 
+# Documents for each range of windows, and in all, from which its end is drawn, and one of how many windows counts.
+SAMPLED_DOCUMENTS = 40
+MOST_SAMPLED_DOCUMENTS = 500_000
+SAMPLED_WINDOWS = 100
+
 Batches = Iterator[pa.RecordBatch]
 
 
-def _windows(most: int) -> Callable[[Batches], Batches]:
-    """lang, window, count. A window has LONGEST words with a space between; missing ones are empty.
+def _windows_of(text: str | None) -> Iterator[Iterator[bytes]]:
+    """For each piece of a text, its windows: LONGEST words with a space between, missing ones empty."""
+    for piece in PIECE_ENDS.split((text or "").encode().lower()):
+        words = piece.split()
+        if words:
+            padded = words + [b""] * LONGEST
+            yield map(b" ".join, zip(*(padded[i : len(words) + i] for i in range(LONGEST))))
+
+
+def _language_word(lang: str) -> bytes:
+    """The name of a language as a word without spaces."""
+    return quote(lang).encode() + b" "
+
+
+def _sampled_windows(batches: Batches) -> Batches:
+    """Every so many windows of the texts."""
+    passed = 0
+    for batch in batches:
+        found = []
+        for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            for windows in _windows_of(text.as_py()):
+                for window in windows:
+                    passed += 1
+                    if passed % SAMPLED_WINDOWS == 0:
+                        found.append(_language_word(lang) + window)
+        yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary())], ["window"])
+
+
+def _range_ends(rows: DataFrame, ranges: int) -> list[bytes]:
+    """Windows that divide the sorted windows of all rows into about equal ranges."""
+    sampled = min(SAMPLED_DOCUMENTS * ranges, MOST_SAMPLED_DOCUMENTS) / max(1, rows.count())
+    drawn = rows.sample(min(1.0, sampled), seed=1).mapInArrow(_sampled_windows, "window binary")
+    windows = sorted(bytes(row.window) for row in drawn.collect())
+    return [windows[len(windows) * i // ranges] for i in range(1, ranges)] if windows else []
+
+
+def _windows(most: int, ends: list[bytes]) -> Callable[[Batches], Batches]:
+    """range, window, count. A window is the word of its language and LONGEST words.
 
     Equal windows are counted together until there are ``most`` different ones.
     """
@@ -47,21 +93,18 @@ def _windows(most: int) -> Callable[[Batches], Batches]:
         counts: dict[str, Counter] = defaultdict(Counter)
 
         def counted() -> pa.RecordBatch:
-            langs = [lang for lang, of_lang in counts.items() for _ in range(len(of_lang))]
-            found = pa.array([window for of_lang in counts.values() for window in of_lang], pa.binary())
+            found = [word + window for word, of_lang in ((_language_word(lang), c) for lang, c in counts.items()) for window in of_lang]
             numbers = [number for of_lang in counts.values() for number in of_lang.values()]
             counts.clear()
-            columns = [pa.array(langs, pa.string()), found.cast(pa.string()), pa.array(numbers, pa.int64())]
-            return pa.RecordBatch.from_arrays(columns, ["lang", "window", "count"])
+            ranges = pa.array(list(map(partial(bisect_right, ends), found)), pa.int32())
+            columns = [ranges, pa.array(found, pa.binary()).cast(pa.string()), pa.array(numbers, pa.int64())]
+            return pa.RecordBatch.from_arrays(columns, ["range", "window", "count"])
 
         for batch in batches:
             for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 of_lang = counts[lang]
-                for piece in PIECE_ENDS.split((text.as_py() or "").encode().lower()):
-                    words = piece.split()
-                    if words:
-                        padded = words + [b""] * LONGEST
-                        of_lang.update(map(b" ".join, zip(*(padded[i : len(words) + i] for i in range(LONGEST)))))
+                for found in _windows_of(text.as_py()):
+                    of_lang.update(found)
                 if sum(map(len, counts.values())) > most:
                     yield counted()
         yield counted()
@@ -69,6 +112,14 @@ def _windows(most: int) -> Callable[[Batches], Batches]:
     return windows
 
 
+def _by_language(batches: Batches) -> Batches:
+    """lang, window, count: windows without the word of their language, and that word."""
+    for batch in batches:
+        parts = pc.split_pattern(batch.column(0), " ", max_splits=1)
+        columns = [pc.list_element(parts, 0), pc.list_element(parts, 1), batch.column(1)]
+        yield pa.RecordBatch.from_arrays(columns, ["lang", "window", "count"])
+
+
 def _phrase_counts(least_count: int) -> Callable[[Batches], Batches]:
     """lang, words, phrase, count for the phrases of a sorted range of windows.
 
@@ -147,13 +198,16 @@ def frequent_phrases(
     rows = docs.select(
         F.coalesce(F.col(lang_col).cast("string"), F.lit(UNKNOWN_LANGUAGE)).alias("lang"), F.col(text_col).alias("text")
     )
-    windows = rows.mapInArrow(_windows(COUNTED_WINDOWS), "lang string, window string, count long")
-    stream = windows.repartitionByRange("lang", "window").sortWithinPartitions("lang", "window")
-    counts = stream.mapInArrow(_phrase_counts(least_count), "lang string, words int, phrase string, count long")
+    ranges = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    split = _windows(COUNTED_WINDOWS, _range_ends(rows, ranges))
+    windows = rows.mapInArrow(split, "range int, window string, count long")
+    stream = windows.repartitionById(ranges, "range").select("window", "count").sortWithinPartitions("window")
+    count = _phrase_counts(least_count)
+    counts = stream.mapInArrow(lambda batches: count(_by_language(batches)), "lang string, words int, phrase string, count long")
     # A window that ends early gives its last phrase again for every longer length.
     named = counts.filter("words = 0 or (phrase != '' and not endswith(phrase, ' '))")
     totals = named.groupBy("lang", "words", "phrase").agg(F.sum("count").alias("count"))
-    return totals.filter((F.col("words") == 0) | (F.col("count") >= least_count))
+    return totals.filter((F.col("words") == 0) | (F.col("count") >= least_count)).withColumn("lang", F.url_decode("lang"))
 
 
 def mine_phrases(

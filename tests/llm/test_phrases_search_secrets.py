@@ -72,6 +72,33 @@ def test_phrases(spark, monkeypatch, least, top, counted):
     assert sorted(map(tuple, got)) == want and len(want) > 30
 
 
+def test_texts_are_split_into_words_once(spark, monkeypatch):
+    # Ranges by Spark would read and split all texts once more, to draw their ends from.
+    monkeypatch.setattr(phrase_mining, "SAMPLED_DOCUMENTS", 1)
+    split = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            split.add(batch.num_rows)
+            yield batch
+
+    rows = [(i, "new york city " * 20, "en") for i in range(3000)]
+    texts = spark.createDataFrame(rows, "doc_id long, text string, lang string").repartition(3)
+    found = phrase_mining.frequent_phrases(texts.mapInArrow(counted, texts.schema)).filter("phrase = 'new york'")
+    read = split.value
+    assert [row["count"] for row in found.collect()] == [60_000]
+    assert split.value - read == 3000
+
+
+def test_phrases_of_languages_with_odd_names(spark):
+    langs = ["en", "en us", "en\nus", "", "100%+", "é", None]
+    rows = [(lang, "to be or " * 40) for lang in langs]
+    found = phrase_mining.frequent_phrases(spark.createDataFrame(rows, "lang string, text string"), least_count=40)
+    got = {(row.lang, row.phrase): row["count"] for row in found.filter("words in (0, 3)").collect()}
+    names = [lang if lang is not None else "und" for lang in langs]
+    assert got == {(n, p): c for n in names for p, c in (("", 120), ("to be or", 40))}
+
+
 def test_phrases_over_the_ends_of_ranges_and_batches():
     """The counts of a stream cut anywhere add up to those of the whole."""
     import pyarrow as pa
